@@ -46,3 +46,16 @@ def relabel(df: DataFrame, value: str, labels: DataFrame, label: str) -> DataFra
 def collated_equals(a: Column, b: Column) -> Column:
     """Equality ignoring case, accents and trailing spaces."""
     return F.collate(a, LABEL_COLLATION) == F.collate(b, LABEL_COLLATION)
+
+
+def collated_lookup(df: DataFrame, value: str, dim: DataFrame, dim_value: str) -> DataFrame:
+    """Left-join ``dim`` to ``df`` where ``df[value]`` equals ``dim[dim_value]`` under the collation.
+
+    The collated comparison runs between the distinct spellings of ``value``
+    and the dimension only; rows then pick up the match by an exact join on
+    the raw spelling. A null ``value`` matches nothing.
+    """
+    spellings = df.select(F.col(value).alias("_spelling")).filter(
+        F.col("_spelling").isNotNull()).distinct()
+    matches = spellings.join(dim, collated_equals(spellings["_spelling"], dim[dim_value]))
+    return df.join(matches, df[value] == matches["_spelling"], "left").drop("_spelling")

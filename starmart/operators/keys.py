@@ -74,3 +74,24 @@ def with_small_dense_key(df: DataFrame, order_by: list[str], name: str,
     """
     w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     return df.withColumn(name, F.dense_rank().over(w).cast(key_type))
+
+
+def with_row_number(df: DataFrame, order_by: list[str], name: str, *,
+                    start: int = 1, key_type: str = "long",
+                    num_partitions: int | None = None) -> DataFrame:
+    """Add ``name`` numbering every row from ``start`` in ``order_by`` order.
+
+    Unlike :func:`with_dense_key`, rows sharing a natural key still get
+    distinct numbers (in an unspecified order among themselves). Copies of a
+    key are told apart by a ``_copy`` index from a window over the key; the
+    shuffle that window needs also co-locates the rows for the join that
+    brings the numbers back.
+    """
+    copies = Window.partitionBy(*order_by).orderBy(*order_by)
+    tagged = df.withColumn("_copy", F.row_number().over(copies))
+    numbered = number_distinct(tagged.select(*order_by, "_copy"), [*order_by, "_copy"], name,
+                               start=start, key_type=key_type, num_partitions=num_partitions)
+    cond = reduce(lambda a, b: a & b,
+                  [tagged[c].eqNullSafe(numbered[c]) for c in [*order_by, "_copy"]])
+    return (tagged.join(numbered, cond, "inner")
+            .drop(*[numbered[c] for c in [*order_by, "_copy"]]).drop("_copy"))

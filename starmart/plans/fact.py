@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import date_key
 from starmart.functions.parsing import parse_timestamp
-from starmart.operators.keys import with_dense_key
+from starmart.operators.keys import with_row_number
 
 # Reasons an order item does not reach the fact, in the order they are tested.
 DROP_REASONS = ("unknown_order", "no_purchase_time", "no_status",
@@ -165,7 +165,7 @@ def fact_sales(stg: dict[str, DataFrame], dims: dict[str, DataFrame], *,
                     "delivery_days", "days_late", "review_score"))
     if not number_rows:
         return fact
-    keyed = with_dense_key(fact, ["order_id", "order_item_id"], "sales_key", key_type="long")
+    keyed = with_row_number(fact, ["order_id", "order_item_id"], "sales_key")
     return keyed.select("sales_key", *fact.columns)
 
 
@@ -179,11 +179,12 @@ def fact_drop_report(stg: dict[str, DataFrame], dims: dict[str, DataFrame]) -> D
         "order_id", "customer_id", F.lit(True).alias("_order_found"),
         parse_timestamp("order_purchase_timestamp").isNotNull().alias("_has_time"),
         F.col("order_status").isNotNull().alias("_has_status"))
-    orders = orders.join(dims["dim_customer"].select(
-        "customer_id", F.lit(True).alias("_customer_found")), "customer_id", "left")
+    customers = dims["dim_customer"].select(
+        "customer_id", F.lit(True).alias("_customer_found")).distinct()
+    orders = orders.join(customers, "customer_id", "left")
     products = dims["dim_product"].select("product_id", F.lit(True).alias("_product_found")) \
         .filter(F.col("product_id").isNotNull()).distinct()
-    sellers = dims["dim_seller"].select("seller_id", F.lit(True).alias("_seller_found"))
+    sellers = dims["dim_seller"].select("seller_id", F.lit(True).alias("_seller_found")).distinct()
     items = (stg["order_items"].select("order_id", "product_id", "seller_id")
              .join(orders.drop("customer_id"), "order_id", "left")
              .join(products, "product_id", "left")

@@ -9,6 +9,7 @@ reads, and so skip the range shuffle that numbers the fact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.plans import reports
 from starmart.plans.staging import clean_staging
@@ -126,3 +127,205 @@ def repeat_buyers_job(spark: SparkSession, root: str) -> DataFrame:
 
 def late_order_followup_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.late_order_followup(reporting_warehouse(spark, root))
+
+
+# ---------------------------------------------------------------- staging
+
+def clean_city_names_job(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers with cities trimmed of spaces and lower-cased (every row kept)."""
+    from starmart.plans.staging import clean_city_names
+    return clean_city_names(staging(spark, root)["buyers"])
+
+
+def clean_blank_to_null_job(spark: SparkSession, root: str) -> DataFrame:
+    """Products with empty or spaces-only categories turned into null."""
+    from starmart.plans.staging import clean_blank_to_null
+    return clean_blank_to_null(staging(spark, root)["products"])
+
+
+def clean_fill_labels_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, Portuguese and English category labels with sentinels."""
+    from starmart.plans.dimensions import category_labels, fill_category_labels
+    stg = cleaned_staging(spark, root)
+    products = stg["products"]
+    labelled = fill_category_labels(products, category_labels(products, stg["category_translation"]))
+    return labelled.select("product_id", "category_pt", "category_en")
+
+
+def clean_parse_ints_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, the five text measures parsed to integers."""
+    from starmart.functions.parsing import parse_rounded_int
+    products = staging(spark, root)["products"]
+    return products.select(
+        "product_id",
+        parse_rounded_int("product_photos_qty").alias("photo_count"),
+        parse_rounded_int("product_weight_g").alias("weight_g"),
+        parse_rounded_int("product_length_cm").alias("length_cm"),
+        parse_rounded_int("product_height_cm").alias("height_cm"),
+        parse_rounded_int("product_width_cm").alias("width_cm"))
+
+
+def clean_parse_timestamps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, the five order dates parsed to zone-less timestamps."""
+    from starmart.plans.fact import parse_order_times
+    return parse_order_times(staging(spark, root)["purchases"])
+
+
+def collated_lookup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with the status dimension row its status matches under the collation."""
+    from starmart.operators.conform import collated_lookup
+    from starmart.plans.dimensions import dim_order_status
+    purchases = staging(spark, root)["purchases"]
+    dim = dim_order_status(purchases).select(
+        F.col("status_key").cast("int").alias("status_key"), "status")
+    return (collated_lookup(purchases, "order_status", dim, "status")
+            .select("order_id", "order_status", "status_key", "status"))
+
+
+def surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dense keys for the distinct non-null customer ids, in binary id order."""
+    from starmart.operators.keys import with_dense_key
+    ids = staging(spark, root)["buyers"].select("customer_id").filter(
+        F.col("customer_id").isNotNull()).distinct()
+    return with_dense_key(ids, ["customer_id"], "customer_key").select(
+        "customer_id", "customer_key")
+
+
+# ---------------------------------------------------------------- dimensions and fact
+
+def _dim_job(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return warehouse(spark, root, number_fact=False)[name]
+
+
+def dim_date_job(spark: SparkSession, root: str) -> DataFrame:
+    return _dim_job(spark, root, "dim_date")
+
+
+def dim_customer_job(spark: SparkSession, root: str) -> DataFrame:
+    return _dim_job(spark, root, "dim_customer")
+
+
+def dim_seller_job(spark: SparkSession, root: str) -> DataFrame:
+    return _dim_job(spark, root, "dim_seller")
+
+
+def dim_product_job(spark: SparkSession, root: str) -> DataFrame:
+    return _dim_job(spark, root, "dim_product")
+
+
+def dim_order_status_job(spark: SparkSession, root: str) -> DataFrame:
+    return _dim_job(spark, root, "dim_order_status")
+
+
+def dim_payment_type_job(spark: SparkSession, root: str) -> DataFrame:
+    return _dim_job(spark, root, "dim_payment_type")
+
+
+def dominant_payment_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, the payment type carrying the largest summed value."""
+    from starmart.plans.dimensions import payment_type_labels
+    from starmart.plans.fact import dominant_payment
+    payments = staging(spark, root)["order_payments"]
+    return dominant_payment(payments, payment_type_labels(payments))
+
+
+def best_review_job(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.fact import best_review
+    return best_review(staging(spark, root)["order_reviews"])
+
+
+def delivery_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.fact import delivery_metrics
+    return delivery_metrics(staging(spark, root)["purchases"])
+
+
+def lookup_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order items with customer, product and seller surrogate keys."""
+    from starmart.plans.fact import lookup_keys
+    stg = cleaned_staging(spark, root)
+    wh = build_warehouse(stg, number_fact=False)
+    out = lookup_keys(stg["order_items"], stg["purchases"], wh["dim_customer"],
+                      wh["dim_product"], wh["dim_seller"])
+    return out
+
+
+def fact_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    """The item-grain sales fact with its surrogate key, in declared types."""
+    return warehouse(spark, root)["fact_sales"]
+
+
+def fact_drop_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staged items per outcome: kept, or the first reason they were left out."""
+    from starmart.plans.fact import fact_drop_report
+    from starmart.plans.warehouse import build_warehouse_raw
+    stg = cleaned_staging(spark, root)
+    return fact_drop_report(stg, build_warehouse_raw(stg, number_fact=False))
+
+
+# ---------------------------------------------------------------- quality
+
+def dq_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.quality import dq_row_counts
+    return dq_row_counts(staging(spark, root))
+
+
+def dq_duplicate_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.quality import dq_duplicate_customers
+    return dq_duplicate_customers(staging(spark, root))
+
+
+def dq_duplicate_products_job(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.quality import dq_duplicate_products
+    return dq_duplicate_products(staging(spark, root))
+
+
+def dq_duplicate_items_job(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.quality import dq_duplicate_items
+    return dq_duplicate_items(staging(spark, root))
+
+
+def dq_missing_values_job(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.quality import dq_missing_values
+    return dq_missing_values(staging(spark, root))
+
+
+def dq_orphans_job(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.quality import dq_orphans
+    return dq_orphans(staging(spark, root))
+
+
+def dq_invalid_amounts_job(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.quality import dq_invalid_amounts
+    return dq_invalid_amounts(staging(spark, root))
+
+
+def staging_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.quality import staging_profile
+    return staging_profile(staging(spark, root))
+
+
+def dq_quality_gate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each staged item with the quality rules it fails."""
+    from starmart.plans.quality import quality_gate
+    return quality_gate(staging(spark, root))
+
+
+def check_unique_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.quality import check_unique_keys
+    return check_unique_keys(warehouse(spark, root))
+
+
+def check_foreign_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.quality import check_foreign_keys
+    return check_foreign_keys(warehouse(spark, root, number_fact=False))
+
+
+def check_column_contract_job(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.quality import check_column_contract
+    from starmart.plans.warehouse import build_warehouse_raw
+    return check_column_contract(build_warehouse_raw(cleaned_staging(spark, root)))
+
+
+def orders_by_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and their share per conformed status (null statuses grouped apart)."""
+    return reports.orders_by_status(staging(spark, root)["purchases"])

@@ -336,3 +336,222 @@ FROM fact_sales f JOIN dim_customer c USING (customer_key)
 WHERE f.days_late > 7 AND f.review_score <= 2
 GROUP BY f.order_id, c.customer_unique_id, c.state, f.days_late, f.review_score
 """
+
+
+# ---------------------------------------------------------------- staging and cleaning
+
+CLEAN_CITY_NAMES_SQL = WAREHOUSE_CTES + "SELECT * FROM c_buyers"
+
+CLEAN_BLANK_TO_NULL_SQL = WAREHOUSE_CTES + "SELECT * FROM c_products"
+
+CLEAN_FILL_LABELS_SQL = WAREHOUSE_CTES + "SELECT product_id, category_pt, category_en FROM dim_product"
+
+CLEAN_PARSE_INTS_SQL = f"""
+SELECT product_id, {_int('product_photos_qty')} AS photo_count,
+       {_int('product_weight_g')} AS weight_g, {_int('product_length_cm')} AS length_cm,
+       {_int('product_height_cm')} AS height_cm, {_int('product_width_cm')} AS width_cm
+FROM products
+"""
+
+CLEAN_PARSE_TIMESTAMPS_SQL = f"""
+SELECT order_id, {_ts('order_purchase_timestamp')} AS purchased_at,
+       {_ts('order_approved_at')} AS approved_at,
+       {_ts('order_delivered_carrier_date')} AS carrier_at,
+       {_ts('order_delivered_customer_date')} AS delivered_at,
+       {_ts('order_estimated_delivery_date')} AS estimated_at
+FROM purchases
+"""
+
+COLLATED_LOOKUP_SQL = WAREHOUSE_CTES + f"""
+SELECT p.order_id, p.order_status, d.status_key, d.status
+FROM purchases p LEFT JOIN dim_order_status d ON {_fold('d.status')} = {_fold('p.order_status')}
+"""
+
+SURROGATE_KEYS_SQL = """
+SELECT customer_id, dense_rank() OVER (ORDER BY customer_id) AS customer_key
+FROM (SELECT DISTINCT customer_id FROM buyers WHERE customer_id IS NOT NULL)
+"""
+
+# ---------------------------------------------------------------- dimensions and fact
+
+DIM_DATE_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_date"
+DIM_CUSTOMER_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_customer"
+DIM_SELLER_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_seller"
+DIM_PRODUCT_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_product"
+DIM_ORDER_STATUS_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_order_status"
+DIM_PAYMENT_TYPE_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_payment_type"
+DOMINANT_PAYMENT_SQL = WAREHOUSE_CTES + "SELECT * FROM dominant"
+BEST_REVIEW_SQL = WAREHOUSE_CTES + "SELECT * FROM best_review"
+FACT_SALES_SQL = WAREHOUSE_CTES + "SELECT * FROM fact_sales"
+
+DELIVERY_METRICS_SQL = WAREHOUSE_CTES + """
+SELECT order_id,
+       date_diff('day', CAST(purchased_at AS DATE), CAST(delivered_at AS DATE)) AS delivery_days,
+       date_diff('day', CAST(estimated_at AS DATE), CAST(delivered_at AS DATE)) AS days_late
+FROM orders_parsed
+"""
+
+LOOKUP_KEYS_SQL = WAREHOUSE_CTES + """
+SELECT i.order_id, i.order_item_id, dc.customer_key, dp.product_key, ds.seller_key
+FROM order_items i JOIN purchases o ON o.order_id = i.order_id
+JOIN dim_customer dc ON dc.customer_id = o.customer_id
+JOIN dim_product dp ON dp.product_id = i.product_id
+JOIN dim_seller ds ON ds.seller_id = i.seller_id
+"""
+
+FACT_DROP_REPORT_SQL = WAREHOUSE_CTES + """
+SELECT reason, count(*) AS items FROM (
+  SELECT CASE WHEN o.order_id IS NULL THEN 'unknown_order'
+              WHEN o.purchased_at IS NULL THEN 'no_purchase_time'
+              WHEN o.order_status IS NULL THEN 'no_status'
+              WHEN NOT EXISTS (SELECT 1 FROM dim_customer c WHERE c.customer_id = o.customer_id) THEN 'unknown_customer'
+              WHEN NOT EXISTS (SELECT 1 FROM dim_product p WHERE p.product_id = i.product_id) THEN 'unknown_product'
+              WHEN NOT EXISTS (SELECT 1 FROM dim_seller s WHERE s.seller_id = i.seller_id) THEN 'unknown_seller'
+              ELSE 'kept' END AS reason
+  FROM order_items i LEFT JOIN orders_parsed o ON o.order_id = i.order_id)
+GROUP BY reason
+"""
+
+# ---------------------------------------------------------------- quality
+
+DQ_ROW_COUNTS_SQL = """
+SELECT 'buyers' AS table_name, count(*) AS rows FROM buyers
+UNION ALL SELECT 'purchases', count(*) FROM purchases
+UNION ALL SELECT 'order_items', count(*) FROM order_items
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'sellers', count(*) FROM sellers
+UNION ALL SELECT 'order_payments', count(*) FROM order_payments
+UNION ALL SELECT 'order_reviews', count(*) FROM order_reviews
+"""
+
+DQ_DUPLICATE_CUSTOMERS_SQL = """
+SELECT customer_id, count(*) AS occurrences FROM buyers GROUP BY customer_id HAVING count(*) > 1
+"""
+
+DQ_DUPLICATE_PRODUCTS_SQL = """
+SELECT product_id, count(*) AS occurrences FROM products GROUP BY product_id HAVING count(*) > 1
+"""
+
+DQ_DUPLICATE_ITEMS_SQL = """
+SELECT order_id, order_item_id, count(*) AS occurrences FROM order_items
+GROUP BY order_id, order_item_id HAVING count(*) > 1
+"""
+
+DQ_MISSING_VALUES_SQL = """
+SELECT count(*) AS products_without_category FROM products
+WHERE product_category_name IS NULL OR trim(product_category_name, ' ') = ''
+"""
+
+DQ_ORPHANS_SQL = """
+SELECT count(*) AS items_without_product FROM order_items i
+WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id)
+"""
+
+DQ_INVALID_AMOUNTS_SQL = """
+SELECT count(*) AS invalid_items FROM order_items WHERE price <= 0 OR freight_value < 0
+"""
+
+STAGING_PROFILE_SQL = f"""
+SELECT 'row_count' AS "check", table_name, rows AS value FROM ({DQ_ROW_COUNTS_SQL})
+UNION ALL SELECT 'duplicate_key', 'buyers', count(*) FROM ({DQ_DUPLICATE_CUSTOMERS_SQL})
+UNION ALL SELECT 'duplicate_key', 'products', count(*) FROM ({DQ_DUPLICATE_PRODUCTS_SQL})
+UNION ALL SELECT 'duplicate_key', 'order_items', count(*) FROM ({DQ_DUPLICATE_ITEMS_SQL})
+UNION ALL SELECT 'missing_category', 'products', products_without_category FROM ({DQ_MISSING_VALUES_SQL})
+UNION ALL SELECT 'orphan_item', 'order_items', items_without_product FROM ({DQ_ORPHANS_SQL})
+UNION ALL SELECT 'invalid_amount', 'order_items', invalid_items FROM ({DQ_INVALID_AMOUNTS_SQL})
+"""
+
+DQ_QUALITY_GATE_SQL = f"""
+WITH o AS (
+  SELECT order_id, customer_id, {_ts('order_purchase_timestamp')} IS NOT NULL AS has_time,
+         customer_id IN (SELECT customer_id FROM buyers WHERE customer_id IS NOT NULL) AS has_customer
+  FROM purchases),
+g AS (
+  SELECT i.order_id, i.order_item_id, list_sort(list_filter([
+           CASE WHEN i.price IS NULL OR i.freight_value IS NULL OR i.price <= 0
+                     OR i.freight_value < 0 THEN 'bad_amount' END,
+           CASE WHEN o.order_id IS NOT NULL AND NOT o.has_time THEN 'no_purchase_time' END,
+           CASE WHEN o.order_id IS NOT NULL AND NOT coalesce(o.has_customer, false)
+                THEN 'unknown_customer' END,
+           CASE WHEN o.order_id IS NULL THEN 'unknown_order' END,
+           CASE WHEN i.product_id IS NULL OR i.product_id NOT IN (SELECT product_id FROM products
+                WHERE product_id IS NOT NULL) THEN 'unknown_product' END,
+           CASE WHEN i.seller_id IS NULL OR i.seller_id NOT IN (SELECT seller_id FROM sellers
+                WHERE seller_id IS NOT NULL) THEN 'unknown_seller' END], lambda x: x IS NOT NULL)) AS failed_rules
+  FROM order_items i LEFT JOIN o ON o.order_id = i.order_id)
+SELECT order_id, order_item_id, failed_rules, len(failed_rules) = 0 AS passed FROM g
+"""
+
+ORDERS_BY_STATUS_SQL = WAREHOUSE_CTES + f"""
+SELECT m.status, count(*) AS orders,
+       {_ratio('count(*)', '(SELECT count(*) FROM purchases)', 2, 100)} AS share_pct
+FROM purchases p LEFT JOIN status_map m ON m.order_status = p.order_status
+GROUP BY m.status
+"""
+
+_UNIQUE_RULES = [
+    ("dim_date", "date_key"), ("dim_date", "full_date"),
+    ("dim_customer", "customer_key"), ("dim_customer", "customer_id"),
+    ("dim_seller", "seller_key"), ("dim_seller", "seller_id"),
+    ("dim_product", "product_key"), ("dim_product", "product_id"),
+    ("dim_order_status", "status_key"), ("dim_order_status", "status"),
+    ("dim_payment_type", "payment_key"), ("dim_payment_type", "payment_type"),
+    ("fact_sales", "sales_key"), ("fact_sales", "order_id+order_item_id"),
+]
+
+
+def _unique_rule(table: str, cols: str) -> str:
+    keys = cols.split("+")
+    if cols in ("status", "payment_type"):
+        keys = [_fold(cols)]
+    key_list = ", ".join(keys)
+    any_null = " OR ".join(f"{k} IS NULL" for k in keys)
+    return (f"SELECT '{table}:{cols}' AS rule, "
+            f"(SELECT count(*) FROM {table} WHERE {any_null}) + "
+            f"(SELECT count(*) FROM (SELECT {key_list} FROM {table} WHERE NOT ({any_null}) "
+            f"GROUP BY {key_list} HAVING count(*) > 1)) AS violations")
+
+
+CHECK_UNIQUE_KEYS_SQL = WAREHOUSE_CTES + "\nUNION ALL\n".join(
+    _unique_rule(t, c) for t, c in _UNIQUE_RULES)
+
+_FOREIGN_KEYS = [("date_key", "dim_date"), ("customer_key", "dim_customer"),
+                 ("product_key", "dim_product"), ("seller_key", "dim_seller"),
+                 ("status_key", "dim_order_status"), ("payment_key", "dim_payment_type")]
+
+CHECK_FOREIGN_KEYS_SQL = WAREHOUSE_CTES + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS foreign_key, count(*) AS violations FROM fact_sales f "
+    f"WHERE f.{c} IS NOT NULL AND f.{c} NOT IN (SELECT {c} FROM {t})"
+    for c, t in _FOREIGN_KEYS)
+
+
+def _column_contract_sql() -> str:
+    from pyspark.sql import types as T
+
+    from starmart.sources.schemas import WAREHOUSE_CONTRACTS, WAREHOUSE_TABLES
+
+    def duck_type(dtype) -> str:
+        if isinstance(dtype, T.DecimalType):
+            return f"DECIMAL({dtype.precision},{dtype.scale})"
+        return {T.IntegerType: "INTEGER", T.LongType: "BIGINT", T.ShortType: "SMALLINT",
+                T.ByteType: "TINYINT"}[type(dtype)]
+
+    parts = []
+    for table in WAREHOUSE_TABLES:
+        for rule in WAREHOUSE_CONTRACTS[table]:
+            c = rule.name
+            if rule.not_null:
+                parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                             f"'not_null' AS rule, count(*) FILTER (WHERE {c} IS NULL) "
+                             f"AS violations FROM {table}")
+            if isinstance(rule.dtype, T.StringType) and rule.max_length:
+                parts.append(f"SELECT '{table}', '{c}', 'max_length', count(*) FILTER "
+                             f"(WHERE length({c}) > {rule.max_length}) FROM {table}")
+            if isinstance(rule.dtype, T.NumericType):
+                parts.append(f"SELECT '{table}', '{c}', 'range', count(*) FILTER "
+                             f"(WHERE {c} IS NOT NULL AND try_cast({c} AS "
+                             f"{duck_type(rule.dtype)}) IS NULL) FROM {table}")
+    return WAREHOUSE_CTES + "\nUNION ALL\n".join(parts)
+
+
+CHECK_COLUMN_CONTRACT_SQL = _column_contract_sql()

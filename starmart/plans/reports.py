@@ -424,3 +424,18 @@ def late_order_followup(wh: dict[str, DataFrame], min_days_late: int = 7,
             .select("order_id", "customer_unique_id", "state", "days_late", "review_score",
                     "items", "revenue")
             .orderBy(F.desc("days_late"), F.asc("order_id")))
+
+
+def orders_by_status(purchases: DataFrame) -> DataFrame:
+    """Orders and share per conformed status; null statuses form their own group."""
+    from starmart.operators.conform import label_spellings
+    counts = purchases.groupBy("order_status").agg(_count().alias("_weight"))
+    labels = label_spellings(counts.filter(F.col("order_status").isNotNull()),
+                             "order_status", "status")
+    grouped = (counts.join(labels, "order_status", "left")
+               .groupBy("status").agg(F.sum("_weight").alias("orders")))
+    total = purchases.agg(_count()).scalar()
+    return (grouped.select("status", "orders",
+                           exact_ratio(F.col("orders"), total, 2, factor=100,
+                                       precision=5).alias("share_pct"))
+            .orderBy(F.desc("orders"), F.asc("status")))
