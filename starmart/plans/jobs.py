@@ -329,3 +329,44 @@ def check_column_contract_job(spark: SparkSession, root: str) -> DataFrame:
 def orders_by_status_job(spark: SparkSession, root: str) -> DataFrame:
     """Orders and their share per conformed status (null statuses grouped apart)."""
     return reports.orders_by_status(staging(spark, root)["purchases"])
+
+
+# ---------------------------------------------------------------- analytics
+
+def _geolocation(spark: SparkSession, root: str) -> DataFrame:
+    return read_staging(spark, root, ["geolocation"])["geolocation"]
+
+
+def zip_geolocation_job(spark: SparkSession, root: str) -> DataFrame:
+    """One location per zip prefix from its in-country observations."""
+    from starmart.plans.analytics import zip_geolocation
+    return zip_geolocation(_geolocation(spark, root))
+
+
+def delivery_by_distance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery time and late rate of items by seller-customer distance band."""
+    from starmart.plans.analytics import delivery_by_distance, zip_geolocation
+    return delivery_by_distance(reporting_warehouse(spark, root),
+                                zip_geolocation(_geolocation(spark, root)))
+
+
+def customer_address_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 address history per person from their successive customer ids."""
+    from starmart.plans.analytics import customer_address_history
+    stg = cleaned_staging(spark, root)
+    return customer_address_history(stg["buyers"], stg["purchases"])
+
+
+def approx_distinct_buyers_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.analytics import approx_distinct_buyers_by_month
+    return approx_distinct_buyers_by_month(reporting_warehouse(spark, root))
+
+
+def approx_delivery_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.analytics import approx_delivery_quantiles
+    return approx_delivery_quantiles(reporting_warehouse(spark, root))
+
+
+def approx_top_products_job(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.analytics import approx_top_products
+    return approx_top_products(reporting_warehouse(spark, root))

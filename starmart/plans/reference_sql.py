@@ -555,3 +555,90 @@ def _column_contract_sql() -> str:
 
 
 CHECK_COLUMN_CONTRACT_SQL = _column_contract_sql()
+
+
+# ---------------------------------------------------------------- analytics
+
+ZIP_GEOLOCATION_SQL = """
+SELECT geolocation_zip_code_prefix AS zip_prefix, avg(geolocation_lat) AS lat,
+       avg(geolocation_lng) AS lng, count(*) AS points
+FROM (SELECT DISTINCT * FROM geolocation
+      WHERE geolocation_lat BETWEEN -35 AND 6 AND geolocation_lng BETWEEN -75 AND -33)
+GROUP BY 1
+"""
+
+DELIVERY_BY_DISTANCE_SQL = WAREHOUSE_CTES + f"""
+, loc AS ({ZIP_GEOLOCATION_SQL}),
+d AS (
+  SELECT f.delivery_days, f.days_late,
+         2 * 6371.0 * asin(sqrt(least(1.0,
+             pow(sin(radians(sl.lat - cl.lat) / 2), 2)
+             + cos(radians(cl.lat)) * cos(radians(sl.lat))
+               * pow(sin(radians(sl.lng - cl.lng) / 2), 2)))) AS km
+  FROM fact_sales f JOIN dim_customer c USING (customer_key) JOIN dim_seller s USING (seller_key)
+  JOIN loc cl ON cl.zip_prefix = c.zip_prefix JOIN loc sl ON sl.zip_prefix = s.zip_prefix
+  WHERE f.delivery_days IS NOT NULL)
+SELECT CASE WHEN km < 100 THEN '0-100' WHEN km < 500 THEN '100-500'
+            WHEN km < 1000 THEN '500-1000' WHEN km < 2000 THEN '1000-2000' ELSE '2000+' END AS band,
+       count(*) AS items, avg(km) AS avg_distance_km,
+       {_ratio('sum(delivery_days)', 'count(*)', 1)} AS avg_delivery_days,
+       {_ratio('count(*) FILTER (WHERE days_late > 0)', 'count(*)', 2, 100)} AS late_pct
+FROM d GROUP BY band
+"""
+
+CUSTOMER_ADDRESS_HISTORY_SQL = WAREHOUSE_CTES + f"""
+, firsts AS (
+  SELECT customer_id, min({_ts('order_purchase_timestamp')}) AS t FROM purchases
+  WHERE customer_id IS NOT NULL AND {_ts('order_purchase_timestamp')} IS NOT NULL
+  GROUP BY customer_id),
+addr AS (
+  SELECT customer_id, arg_min([customer_unique_id, customer_zip_code_prefix, customer_city,
+                               customer_state],
+                              ((customer_unique_id IS NULL)::INT + (customer_zip_code_prefix IS NULL)::INT
+                               + (customer_city IS NULL)::INT + (customer_state IS NULL)::INT,
+                               coalesce(customer_unique_id, ''), coalesce(customer_zip_code_prefix, ''),
+                               coalesce(customer_city, ''), coalesce(customer_state, ''))) AS a
+  FROM c_buyers WHERE customer_id IS NOT NULL GROUP BY customer_id),
+ev AS (
+  SELECT a.a[1] AS uid, a.a[2] AS zip_prefix, a.a[3] AS city, a.a[4] AS state, f.t, f.customer_id
+  FROM addr a JOIN firsts f USING (customer_id)),
+flagged AS (
+  SELECT *, CASE WHEN lag(zip_prefix) OVER w IS NOT DISTINCT FROM zip_prefix
+                  AND lag(city) OVER w IS NOT DISTINCT FROM city
+                  AND lag(state) OVER w IS NOT DISTINCT FROM state
+                  AND lag(customer_id) OVER w IS NOT NULL THEN 0 ELSE 1 END AS is_start
+  FROM ev WINDOW w AS (PARTITION BY uid ORDER BY t, customer_id)),
+starts AS (
+  SELECT uid, zip_prefix, city, state, t,
+         row_number() OVER (PARTITION BY uid ORDER BY t, customer_id) AS version,
+         lead(t) OVER (PARTITION BY uid ORDER BY t, customer_id) AS valid_to
+  FROM flagged WHERE is_start = 1)
+SELECT uid AS customer_unique_id, version, zip_prefix, city, state, t AS valid_from, valid_to,
+       valid_to IS NULL AS is_current
+FROM starts
+"""
+
+APPROX_TOP_PRODUCTS_SQL = WAREHOUSE_CTES + """
+SELECT p.product_id, CAST(count(*) AS DOUBLE) AS items_estimate
+FROM fact_sales f JOIN dim_product p USING (product_key)
+GROUP BY p.product_id HAVING count(*) >= 0.005 * (SELECT count(*) FROM fact_sales)
+"""
+
+# Exact distinct people per month, the quantity the estimate targets.
+EXACT_DISTINCT_BUYERS_BY_MONTH_SQL = WAREHOUSE_CTES + """
+SELECT year, month, CAST(count(DISTINCT customer_unique_id) AS DOUBLE) AS persons_estimate
+FROM fd JOIN dim_customer c USING (customer_key) GROUP BY year, month
+"""
+
+# Exact quantiles: the value of rank ceil(q * n) per state.
+EXACT_DELIVERY_QUANTILES_SQL = WAREHOUSE_CTES + """
+, r AS (SELECT state, delivery_days,
+               row_number() OVER (PARTITION BY state ORDER BY delivery_days) AS rk,
+               count(*) OVER (PARTITION BY state) AS n
+        FROM fc WHERE delivery_days IS NOT NULL)
+SELECT state, any_value(n) AS items,
+       CAST(max(delivery_days) FILTER (WHERE rk = ceil(0.5 * n)) AS INTEGER) AS p50,
+       CAST(max(delivery_days) FILTER (WHERE rk = ceil(0.9 * n)) AS INTEGER) AS p90,
+       CAST(max(delivery_days) FILTER (WHERE rk = ceil(0.99 * n)) AS INTEGER) AS p99
+FROM r GROUP BY state
+"""
