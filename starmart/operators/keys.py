@@ -24,6 +24,25 @@ from pyspark.sql import functions as F
 
 _ROW_ID_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
+# Tables proven (by an exact row count of their input) to hold at most this
+# many rows are numbered by one window in a single task; larger ones take the
+# distributed range-partitioned path.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+# Tables proven to hold at most this many rows may be broadcast to every task.
+BROADCAST_ROWS = 200_000
+
+
+def fits_single_task(row_bound: int | None) -> bool:
+    """Whether a table with at most ``row_bound`` rows may be numbered in one task."""
+    return row_bound is not None and row_bound <= SINGLE_TASK_ROWS
+
+
+def broadcast_if_bounded(df: DataFrame, row_bound: int | None) -> DataFrame:
+    """Mark ``df`` for broadcast when its proven row bound is small, else leave it to a shuffle join."""
+    return F.broadcast(df) if row_bound is not None and row_bound <= BROADCAST_ROWS else df
+
 
 def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -55,8 +74,17 @@ def number_distinct(keys: DataFrame, order_by: list[str], name: str, *,
 
 def with_dense_key(df: DataFrame, order_by: list[str], name: str, *,
                    start: int = 1, key_type: str = "int",
-                   num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``, the dense rank from ``start`` of ``order_by`` in binary order."""
+                   num_partitions: int | None = None,
+                   row_bound: int | None = None) -> DataFrame:
+    """Add ``name``, the dense rank from ``start`` of ``order_by`` in binary order.
+
+    ``row_bound`` is a proven upper bound on the rows of ``df`` (for example
+    the exact row count of the table it was built from); when it is small
+    enough, one window numbers the rows and the distributed path is skipped.
+    """
+    if fits_single_task(row_bound):
+        w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+        return df.withColumn(name, (F.dense_rank().over(w) + (start - 1)).cast(key_type))
     keys = df.select(*order_by).distinct()
     numbered = number_distinct(keys, order_by, name, start=start, key_type=key_type,
                                num_partitions=num_partitions)
@@ -65,28 +93,22 @@ def with_dense_key(df: DataFrame, order_by: list[str], name: str, *,
     return df.join(numbered, cond, "inner").drop(*[numbered[c] for c in order_by])
 
 
-def with_small_dense_key(df: DataFrame, order_by: list[str], name: str,
-                         key_type: str = "int") -> DataFrame:
-    """Dense keys via a global window, for tables bounded by construction.
-
-    Only for tables that hold a handful of rows whatever the data volume, such
-    as the conformed order statuses or payment types.
-    """
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    return df.withColumn(name, F.dense_rank().over(w).cast(key_type))
-
-
 def with_row_number(df: DataFrame, order_by: list[str], name: str, *,
                     start: int = 1, key_type: str = "long",
-                    num_partitions: int | None = None) -> DataFrame:
+                    num_partitions: int | None = None,
+                    row_bound: int | None = None) -> DataFrame:
     """Add ``name`` numbering every row from ``start`` in ``order_by`` order.
 
     Unlike :func:`with_dense_key`, rows sharing a natural key still get
     distinct numbers (in an unspecified order among themselves). Copies of a
     key are told apart by a ``_copy`` index from a window over the key; the
     shuffle that window needs also co-locates the rows for the join that
-    brings the numbers back.
+    brings the numbers back. With a small proven ``row_bound`` one window
+    numbers the rows instead.
     """
+    if fits_single_task(row_bound):
+        w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+        return df.withColumn(name, (F.row_number().over(w) + (start - 1)).cast(key_type))
     copies = Window.partitionBy(*order_by).orderBy(*order_by)
     tagged = df.withColumn("_copy", F.row_number().over(copies))
     numbered = number_distinct(tagged.select(*order_by, "_copy"), [*order_by, "_copy"], name,

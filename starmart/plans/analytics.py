@@ -129,7 +129,7 @@ def approx_top_products(wh: dict[str, DataFrame], share: float = TOP_PRODUCT_SHA
     """
     fact = wh["fact_sales"]
     per_product = fact.groupBy("product_key").agg(F.count(F.lit(1)).alias("n"))
-    total = fact.agg(F.count(F.lit(1))).scalar()
+    total = per_product.agg(F.sum("n")).scalar()
     top = per_product.filter(F.col("n") >= F.lit(share) * total)
     return (top.join(wh["dim_product"].select("product_key", "product_id"), "product_key")
             .select("product_id", F.col("n").cast("double").alias("items_estimate"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import date_key
 from starmart.functions.parsing import parse_timestamp
-from starmart.operators.keys import with_row_number
+from starmart.operators.keys import broadcast_if_bounded, with_row_number
 
 # Reasons an order item does not reach the fact, in the order they are tested.
 DROP_REASONS = ("unknown_order", "no_purchase_time", "no_status",
@@ -135,15 +135,24 @@ def lookup_keys(items: DataFrame, purchases: DataFrame, dim_customer: DataFrame,
 
 def fact_sales(stg: dict[str, DataFrame], dims: dict[str, DataFrame], *,
                status_labels: DataFrame, payment_labels: DataFrame,
-               number_rows: bool = True) -> DataFrame:
+               number_rows: bool = True,
+               row_bounds: dict[str, int] | None = None) -> DataFrame:
     """The sales fact, one row per kept order item, as built (before casts).
 
     ``sales_key`` numbers rows from 1 in ``(order_id, order_item_id)`` order;
     with ``number_rows=False`` it is left out, which saves a range shuffle
-    for callers that only aggregate the fact.
+    for callers that only aggregate the fact. ``row_bounds`` are exact row
+    counts of the staging inputs: dimensions proven small are broadcast into
+    the joins, larger ones are joined by shuffle, and the item count bounds
+    the fact for numbering.
     """
+    bounds = row_bounds or {}
+
+    def dim(name: str, table: str, *cols: str) -> DataFrame:
+        return broadcast_if_bounded(dims[name].select(*cols), bounds.get(table))
+
     orders = order_level(stg["purchases"], status_labels, dims["dim_order_status"])
-    orders = orders.join(dims["dim_customer"].select("customer_id", "customer_key"),
+    orders = orders.join(dim("dim_customer", "buyers", "customer_id", "customer_key"),
                          "customer_id")
     payment = dominant_payment(stg["order_payments"], payment_labels,
                                dims["dim_payment_type"]).select("order_id", "payment_key")
@@ -154,8 +163,8 @@ def fact_sales(stg: dict[str, DataFrame], dims: dict[str, DataFrame], *,
             .join(orders, "order_id")
             .join(payment, "order_id", "left")
             .join(review, "order_id", "left")
-            .join(dims["dim_product"].select("product_id", "product_key"), "product_id")
-            .join(dims["dim_seller"].select("seller_id", "seller_key"), "seller_id")
+            .join(dim("dim_product", "products", "product_id", "product_key"), "product_id")
+            .join(dim("dim_seller", "sellers", "seller_id", "seller_key"), "seller_id")
             .select("order_id", "order_item_id", "date_key", "customer_key",
                     "product_key", "seller_key", "status_key", "payment_key",
                     F.lit(1).alias("quantity"),
@@ -165,7 +174,8 @@ def fact_sales(stg: dict[str, DataFrame], dims: dict[str, DataFrame], *,
                     "delivery_days", "days_late", "review_score"))
     if not number_rows:
         return fact
-    keyed = with_row_number(fact, ["order_id", "order_item_id"], "sales_key")
+    keyed = with_row_number(fact, ["order_id", "order_item_id"], "sales_key",
+                            row_bound=bounds.get("order_items"))
     return keyed.select("sales_key", *fact.columns)
 
 

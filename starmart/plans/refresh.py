@@ -23,7 +23,7 @@ from starmart.plans import reports
 from starmart.plans.fact import fact_drop_report, fact_sales
 from starmart.plans.quality import ValidationError, staging_profile, validation_report
 from starmart.plans.staging import clean_staging, cleaning_changes
-from starmart.plans.warehouse import conform
+from starmart.plans.warehouse import conform, row_bounds
 from starmart.session import require_checkpoint_root
 from starmart.sources.csv import MULTILINE_TABLES, read_csv, split_corrupt
 from starmart.sources.schemas import STAGING_SCHEMAS, STAGING_TABLES, WAREHOUSE_TABLES
@@ -114,18 +114,23 @@ def build_pinned_warehouse(stg: dict[str, DataFrame], *,
     """
     spark = stg["purchases"].sparkSession
     require_checkpoint_root(spark)
+    bound = row_bounds(stg)
     status_labels = D.status_labels(stg["purchases"]).checkpoint()
     payment_labels = D.payment_type_labels(stg["order_payments"]).checkpoint()
     dims = {
         "dim_date": D.dim_date(spark, *calendar),
-        "dim_customer": D.dim_customer(stg["buyers"]),
-        "dim_seller": D.dim_seller(stg["sellers"]),
-        "dim_product": D.dim_product(stg["products"], stg["category_translation"]),
-        "dim_order_status": D.dim_order_status(stg["purchases"], status_labels),
-        "dim_payment_type": D.dim_payment_type(stg["order_payments"], payment_labels),
+        "dim_customer": D.dim_customer(stg["buyers"], bound["buyers"]),
+        "dim_seller": D.dim_seller(stg["sellers"], bound["sellers"]),
+        "dim_product": D.dim_product(stg["products"], stg["category_translation"],
+                                     bound["products"]),
+        "dim_order_status": D.dim_order_status(stg["purchases"], status_labels,
+                                               bound["purchases"]),
+        "dim_payment_type": D.dim_payment_type(stg["order_payments"], payment_labels,
+                                               bound["order_payments"]),
     }
     dims = {n: df.checkpoint() for n, df in dims.items()}
-    fact = fact_sales(stg, dims, status_labels=status_labels, payment_labels=payment_labels)
+    fact = fact_sales(stg, dims, status_labels=status_labels, payment_labels=payment_labels,
+                      row_bounds=bound)
     return {**dims, "fact_sales": fact.checkpoint()}
 
 

@@ -155,7 +155,10 @@ def review_by_lateness(wh: dict[str, DataFrame]) -> DataFrame:
 
 
 def payment_mix(wh: dict[str, DataFrame]) -> DataFrame:
-    """Items, revenue and revenue share per dominant payment type, largest first."""
+    """Items, revenue and revenue share per dominant payment type, largest first.
+
+    The grand total is summed over the grouped rows, one per payment type.
+    """
     fact = wh["fact_sales"]
     per_key = (fact.groupBy("payment_key")
                .agg(_count().alias("items"), F.sum("total_amount").alias("revenue")))
@@ -164,7 +167,8 @@ def payment_mix(wh: dict[str, DataFrame]) -> DataFrame:
         .otherwise(F.col("payment_type")).alias("payment_type"), "items", "revenue")
     grouped = labelled.groupBy("payment_type").agg(
         F.sum("items").alias("items"), F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
-    total = fact.agg(F.sum("total_amount")).scalar()
+    # One row per payment type: the grand total is a window over those few rows.
+    total = F.sum("revenue").over(Window.partitionBy())
     return (grouped.select("payment_type", "items", "revenue",
                            money_ratio_pct(F.col("revenue"), total, precision=5).alias("share_pct"))
             .orderBy(F.desc("revenue"), F.asc("payment_type")))
@@ -182,6 +186,16 @@ def _top_sellers_ordered(wh: dict[str, DataFrame], n: int) -> DataFrame:
             .limit(n))
 
 
+def _seller_revenue_total(wh: dict[str, DataFrame]) -> F.Column:
+    """Whole-fact revenue as a scalar subquery over the per-seller aggregate.
+
+    Summing the per-seller rows lets Spark reuse the shuffle of the main
+    per-seller aggregate instead of scanning the fact again.
+    """
+    per_key = wh["fact_sales"].groupBy("seller_key").agg(F.sum("total_amount").alias("revenue"))
+    return per_key.agg(F.sum("revenue")).scalar()
+
+
 def top_sellers(wh: dict[str, DataFrame], n: int = TOP_N) -> DataFrame:
     """The ``n`` sellers with the highest revenue and their revenue rank.
 
@@ -198,7 +212,7 @@ def top_sellers(wh: dict[str, DataFrame], n: int = TOP_N) -> DataFrame:
 def seller_cumulative_share(wh: dict[str, DataFrame], n: int = TOP_N) -> DataFrame:
     """Top ``n`` sellers with their running share of the whole fact's revenue."""
     top = _top_sellers_ordered(wh, n)
-    total = wh["fact_sales"].agg(F.sum("total_amount")).scalar()
+    total = _seller_revenue_total(wh)
     running = Window.orderBy(F.desc("revenue"), F.asc("seller_id")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (top.select(
@@ -434,7 +448,8 @@ def orders_by_status(purchases: DataFrame) -> DataFrame:
                              "order_status", "status")
     grouped = (counts.join(labels, "order_status", "left")
                .groupBy("status").agg(F.sum("_weight").alias("orders")))
-    total = purchases.agg(_count()).scalar()
+    # One row per status group: the grand total is a window over those rows.
+    total = F.sum("orders").over(Window.partitionBy())
     return (grouped.select("status", "orders",
                            exact_ratio(F.col("orders"), total, 2, factor=100,
                                        precision=5).alias("share_pct"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans import dimensions as D
+from starmart.operators.quality import union_all
 from starmart.plans.fact import fact_sales
 from starmart.sources.schemas import WAREHOUSE_CONTRACTS, WAREHOUSE_TABLES
 
@@ -29,23 +30,40 @@ def conform(df: DataFrame, table: str) -> DataFrame:
                        for c in WAREHOUSE_CONTRACTS[table] if c.name in present])
 
 
+def row_bounds(stg: dict[str, DataFrame]) -> dict[str, int]:
+    """Exact row counts of the staging inputs, upper bounds for the tables built from them.
+
+    Counting a staging scan reads only Parquet metadata, so the bounds are
+    cheap; they let small tables be keyed in one task (see
+    :func:`starmart.operators.keys.fits_single_task`).
+    """
+    names = ("buyers", "sellers", "products", "purchases", "order_payments", "order_items")
+    counts = union_all([stg[n].agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(n).alias("t"), "n") for n in names]).collect()
+    return {r["t"]: int(r["n"]) for r in counts}
+
+
 def build_warehouse_raw(stg: dict[str, DataFrame], *,
                         calendar: tuple[dt.date | str, dt.date | str] = D.DEFAULT_CALENDAR,
                         number_fact: bool = True) -> dict[str, DataFrame]:
     """The seven warehouse tables as built, before the casts to declared types."""
     spark = stg["purchases"].sparkSession
+    bound = row_bounds(stg)
     status_labels = D.status_labels(stg["purchases"])
     payment_labels = D.payment_type_labels(stg["order_payments"])
     dims = {
         "dim_date": D.dim_date(spark, *calendar),
-        "dim_customer": D.dim_customer(stg["buyers"]),
-        "dim_seller": D.dim_seller(stg["sellers"]),
-        "dim_product": D.dim_product(stg["products"], stg["category_translation"]),
-        "dim_order_status": D.dim_order_status(stg["purchases"], status_labels),
-        "dim_payment_type": D.dim_payment_type(stg["order_payments"], payment_labels),
+        "dim_customer": D.dim_customer(stg["buyers"], bound["buyers"]),
+        "dim_seller": D.dim_seller(stg["sellers"], bound["sellers"]),
+        "dim_product": D.dim_product(stg["products"], stg["category_translation"],
+                                     bound["products"]),
+        "dim_order_status": D.dim_order_status(stg["purchases"], status_labels,
+                                               bound["purchases"]),
+        "dim_payment_type": D.dim_payment_type(stg["order_payments"], payment_labels,
+                                               bound["order_payments"]),
     }
-    fact = fact_sales(stg, dims, status_labels=status_labels,
-                      payment_labels=payment_labels, number_rows=number_fact)
+    fact = fact_sales(stg, dims, status_labels=status_labels, payment_labels=payment_labels,
+                      number_rows=number_fact, row_bounds=bound)
     return {**dims, "fact_sales": fact}
 
 
