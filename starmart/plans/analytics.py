@@ -134,3 +134,59 @@ def approx_top_products(wh: dict[str, DataFrame], share: float = TOP_PRODUCT_SHA
     return (top.join(wh["dim_product"].select("product_key", "product_id"), "product_key")
             .select("product_id", F.col("n").cast("double").alias("items_estimate"))
             .orderBy(F.desc("items_estimate"), F.asc("product_id")))
+
+
+def customer_cohorts(wh: dict[str, DataFrame]) -> DataFrame:
+    """Monthly cohorts of first-time buyers and the share active in each later month.
+
+    A person (``customer_unique_id``) belongs to the cohort of the month of
+    their first purchase in the fact; ``months_after`` counts calendar months
+    from it. ``persons`` is the number of the cohort's people who bought in
+    that month and ``retention_pct`` their share of the cohort. The fact is
+    reduced to distinct (person, month) pairs first, so a very active person
+    never weighs on one task.
+    """
+    active = (wh["fact_sales"].select("customer_key", "date_key")
+              .join(wh["dim_customer"].select("customer_key", "customer_unique_id"), "customer_key")
+              .join(wh["dim_date"].select("date_key", "year", "month"), "date_key")
+              .select("customer_unique_id",
+                      (F.col("year") * 12 + F.col("month") - 1).alias("m"))
+              .distinct())
+    first = active.groupBy("customer_unique_id").agg(F.min("m").alias("cohort"))
+    counted = (active.join(first, "customer_unique_id")
+               .groupBy("cohort", (F.col("m") - F.col("cohort")).alias("months_after"))
+               .agg(F.count(F.lit(1)).alias("persons")))
+    sizes = counted.filter(F.col("months_after") == 0).select(
+        "cohort", F.col("persons").alias("cohort_size"))
+    return (counted.join(sizes, "cohort")
+            .select(F.floor(F.col("cohort") / 12).cast("smallint").alias("cohort_year"),
+                    (F.col("cohort") % 12 + 1).cast("tinyint").alias("cohort_month"),
+                    F.col("months_after").cast("int").alias("months_after"),
+                    "persons", "cohort_size",
+                    exact_ratio(F.col("persons"), F.col("cohort_size"), 2, factor=100,
+                                precision=5).alias("retention_pct"))
+            .orderBy("cohort_year", "cohort_month", "months_after"))
+
+
+def seller_delivery_sla(stg: dict[str, DataFrame]) -> DataFrame:
+    """Per seller and month of the shipping limit: items handed to the carrier late.
+
+    Counts staged items whose order has a parseable carrier hand-over time
+    and whose shipping limit parses; ``late_items`` were handed over after
+    the limit. Ids compare exactly.
+    """
+    handover = stg["purchases"].select(
+        "order_id", parse_timestamp("order_delivered_carrier_date").alias("carrier_at"))
+    items = (stg["order_items"]
+             .select("order_id", "seller_id",
+                     parse_timestamp("shipping_limit_date").alias("limit_at"))
+             .join(handover, "order_id")
+             .filter(F.col("carrier_at").isNotNull() & F.col("limit_at").isNotNull()))
+    grouped = (items.groupBy("seller_id",
+                             F.year("limit_at").cast("smallint").alias("year"),
+                             F.month("limit_at").cast("tinyint").alias("month"))
+               .agg(F.count(F.lit(1)).alias("items"),
+                    F.count_if(F.col("carrier_at") > F.col("limit_at")).alias("late_items")))
+    return grouped.select("seller_id", "year", "month", "items", "late_items",
+                          exact_ratio(F.col("late_items"), F.col("items"), 2, factor=100,
+                                      precision=5).alias("late_pct"))

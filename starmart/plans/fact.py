@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import date_key
 from starmart.functions.parsing import parse_timestamp
+from starmart.operators.aggregates import dominant_value
 from starmart.operators.keys import broadcast_if_bounded, with_row_number
 
 # Reasons an order item does not reach the fact, in the order they are tested.
@@ -68,19 +69,8 @@ def dominant_payment(payments: DataFrame, type_labels: DataFrame,
     is given, its ``payment_key`` is attached.
     """
     labelled = payments.join(type_labels, "payment_type", "left")
-    per_type = (labelled.groupBy("order_id", "label")
-                .agg(F.sum("payment_value").alias("type_value")))
-    # min over (sum missing?, -sum, label missing?, label) picks the winner.
-    best = (per_type
-            .groupBy("order_id")
-            .agg(F.min(F.struct(
-                F.col("type_value").isNull().alias("v_null"),
-                (-F.col("type_value")).alias("neg_value"),
-                F.col("label").isNull().alias("l_null"),
-                F.col("label").alias("label"),
-                F.col("type_value").alias("type_value"))).alias("w"))
-            .select("order_id", F.col("w.label").alias("payment_type"),
-                    F.col("w.type_value").alias("type_value")))
+    best = dominant_value(labelled, "order_id", "label", "payment_value", "type_value") \
+        .withColumnRenamed("label", "payment_type")
     if dim_payment is not None:
         best = best.join(dim_payment.select("payment_type", "payment_key"),
                          "payment_type", "left")
@@ -151,6 +141,9 @@ def fact_sales(stg: dict[str, DataFrame], dims: dict[str, DataFrame], *,
     def dim(name: str, table: str, *cols: str) -> DataFrame:
         return broadcast_if_bounded(dims[name].select(*cols), bounds.get(table))
 
+    # Label maps hold one row per distinct spelling, at most one per input row.
+    status_labels = broadcast_if_bounded(status_labels, bounds.get("purchases"))
+    payment_labels = broadcast_if_bounded(payment_labels, bounds.get("order_payments"))
     orders = order_level(stg["purchases"], status_labels, dims["dim_order_status"])
     orders = orders.join(dim("dim_customer", "buyers", "customer_id", "customer_key"),
                          "customer_id")

@@ -370,3 +370,15 @@ def approx_delivery_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_products_job(spark: SparkSession, root: str) -> DataFrame:
     from starmart.plans.analytics import approx_top_products
     return approx_top_products(reporting_warehouse(spark, root))
+
+
+def customer_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly buyer cohorts and their share buying again in later months."""
+    from starmart.plans.analytics import customer_cohorts
+    return customer_cohorts(reporting_warehouse(spark, root))
+
+
+def seller_delivery_sla_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller and month, items handed to the carrier after the shipping limit."""
+    from starmart.plans.analytics import seller_delivery_sla
+    return seller_delivery_sla(staging(spark, root))

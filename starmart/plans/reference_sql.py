@@ -22,8 +22,9 @@ def _ratio(num: str, den: str, places: int, factor: int = 1) -> str:
     """round(factor * num / den, places) half away from zero; num, den integral."""
     a = f"(CAST({num} AS HUGEINT) * {factor * 10 ** places})"
     b = f"CAST({den} AS HUGEINT)"
-    return (f"(CASE WHEN {b} <> 0 THEN sign({a}) * sign({b}) * "
-            f"((2 * abs({a}) + abs({b})) // (2 * abs({b}))) / {10 ** places}.0 END)")
+    step = "1" if places == 0 else "0." + "0" * (places - 1) + "1"
+    return (f"(CASE WHEN {b} <> 0 THEN CAST(sign({a}) * sign({b}) * "
+            f"((2 * abs({a}) + abs({b})) // (2 * abs({b}))) AS DECIMAL(38,0)) * {step} END)")
 
 
 def _cents(x: str) -> str:
@@ -642,3 +643,27 @@ SELECT state, any_value(n) AS items,
        CAST(max(delivery_days) FILTER (WHERE rk = ceil(0.99 * n)) AS INTEGER) AS p99
 FROM r GROUP BY state
 """
+
+CUSTOMER_COHORTS_SQL = WAREHOUSE_CTES + f"""
+, act AS (SELECT DISTINCT c.customer_unique_id AS uid, year * 12 + month - 1 AS m
+          FROM fd JOIN dim_customer c USING (customer_key)),
+firsts AS (SELECT uid, min(m) AS cohort FROM act GROUP BY uid),
+counted AS (SELECT cohort, m - cohort AS months_after, count(*) AS persons
+            FROM act JOIN firsts USING (uid) GROUP BY cohort, m - cohort),
+sizes AS (SELECT cohort, persons AS cohort_size FROM counted WHERE months_after = 0)
+SELECT cohort // 12 AS cohort_year, cohort % 12 + 1 AS cohort_month, months_after, persons,
+       cohort_size, {_ratio('persons', 'cohort_size', 2, 100)} AS retention_pct
+FROM counted JOIN sizes USING (cohort)
+ORDER BY 1, 2, 3
+"""
+
+SELLER_DELIVERY_SLA_SQL = f"""
+WITH h AS (SELECT order_id, {_ts('order_delivered_carrier_date')} AS carrier_at FROM purchases),
+i AS (SELECT i.seller_id, {_ts('i.shipping_limit_date')} AS limit_at, h.carrier_at
+      FROM order_items i JOIN h ON h.order_id = i.order_id)
+SELECT seller_id, year(limit_at) AS year, month(limit_at) AS month, count(*) AS items,
+       count(*) FILTER (WHERE carrier_at > limit_at) AS late_items,
+       {_ratio('count(*) FILTER (WHERE carrier_at > limit_at)', 'count(*)', 2, 100)} AS late_pct
+FROM i WHERE carrier_at IS NOT NULL AND limit_at IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -98,15 +98,15 @@ def _customer_state_rows(wh: dict[str, DataFrame]) -> DataFrame:
 
 
 def _per_customer_state(wh: dict[str, DataFrame]) -> DataFrame:
-    """Fact measures per raw customer state, labelled by the conformed state."""
-    per_state = (_customer_state_rows(wh).groupBy("state")
-                 .agg(F.sum("items").alias("items"), F.sum("revenue").alias("revenue"),
-                      _count().alias("customers"),
-                      F.sum("delivered").alias("delivered"),
-                      F.sum("delivery_days_sum").alias("delivery_days_sum"),
-                      F.sum("late").alias("late")))
+    """Customer-level fact measures, labelled by the conformed customer state.
+
+    The label map is built from the per-spelling row counts (a small table)
+    and attached by an exact join on the raw spelling.
+    """
+    rows = _customer_state_rows(wh)
+    per_state = rows.groupBy("state").agg(F.sum("items").alias("items"))
     labels = state_labels(per_state.filter(F.col("state").isNotNull()), "state", "_label")
-    return per_state.join(labels, "state", "left").withColumn(
+    return rows.join(labels, "state", "left").withColumn(
         "state", F.col("_label")).drop("_label")
 
 
@@ -117,7 +117,7 @@ def revenue_by_state(wh: dict[str, DataFrame]) -> DataFrame:
     their most frequent spelling among the fact rows.
     """
     return (_per_customer_state(wh).groupBy("state")
-            .agg(F.sum("customers").alias("customers"),
+            .agg(F.count_distinct("customer_key").alias("customers"),
                  F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
             .orderBy(F.desc("revenue"), F.asc("state")))
 
@@ -412,8 +412,9 @@ def order_summary(wh: dict[str, DataFrame]) -> DataFrame:
 def repeat_buyers(wh: dict[str, DataFrame]) -> DataFrame:
     """People by number of distinct orders, with their revenue.
 
-    People are counted by ``customer_unique_id``. Each order belongs to one
-    customer id, so the fact is first reduced to orders, then to people.
+    People are counted by ``customer_unique_id``. The fact is first reduced
+    to one row per (order, customer key), then to people; orders are counted
+    distinct, so an id listed twice in the dimension cannot double them.
     """
     per_order = (wh["fact_sales"].groupBy("order_id", "customer_key")
                  .agg(F.sum("total_amount").alias("revenue")))

@@ -9,6 +9,7 @@ shared by the dimensions and the fact.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,33 +44,64 @@ def row_bounds(stg: dict[str, DataFrame]) -> dict[str, int]:
     return {r["t"]: int(r["n"]) for r in counts}
 
 
+class LazyTables(Mapping):
+    """Tables built on first access and kept, in a fixed name order.
+
+    Building a DataFrame costs driver-side analysis even when a job never
+    reads it, so a report only pays for the tables it uses.
+    """
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = dict(builders)
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
 def build_warehouse_raw(stg: dict[str, DataFrame], *,
                         calendar: tuple[dt.date | str, dt.date | str] = D.DEFAULT_CALENDAR,
-                        number_fact: bool = True) -> dict[str, DataFrame]:
+                        number_fact: bool = True) -> Mapping[str, DataFrame]:
     """The seven warehouse tables as built, before the casts to declared types."""
     spark = stg["purchases"].sparkSession
     bound = row_bounds(stg)
-    status_labels = D.status_labels(stg["purchases"])
-    payment_labels = D.payment_type_labels(stg["order_payments"])
-    dims = {
-        "dim_date": D.dim_date(spark, *calendar),
-        "dim_customer": D.dim_customer(stg["buyers"], bound["buyers"]),
-        "dim_seller": D.dim_seller(stg["sellers"], bound["sellers"]),
-        "dim_product": D.dim_product(stg["products"], stg["category_translation"],
-                                     bound["products"]),
-        "dim_order_status": D.dim_order_status(stg["purchases"], status_labels,
-                                               bound["purchases"]),
-        "dim_payment_type": D.dim_payment_type(stg["order_payments"], payment_labels,
-                                               bound["order_payments"]),
-    }
-    fact = fact_sales(stg, dims, status_labels=status_labels, payment_labels=payment_labels,
-                      number_rows=number_fact, row_bounds=bound)
-    return {**dims, "fact_sales": fact}
+    labels = LazyTables({
+        "status": lambda: D.status_labels(stg["purchases"]),
+        "payment": lambda: D.payment_type_labels(stg["order_payments"]),
+    })
+    tables: LazyTables
+
+    def fact() -> DataFrame:
+        return fact_sales(stg, tables, status_labels=labels["status"],
+                          payment_labels=labels["payment"], number_rows=number_fact,
+                          row_bounds=bound)
+
+    tables = LazyTables({
+        "dim_date": lambda: D.dim_date(spark, *calendar),
+        "dim_customer": lambda: D.dim_customer(stg["buyers"], bound["buyers"]),
+        "dim_seller": lambda: D.dim_seller(stg["sellers"], bound["sellers"]),
+        "dim_product": lambda: D.dim_product(stg["products"], stg["category_translation"],
+                                             bound["products"]),
+        "dim_order_status": lambda: D.dim_order_status(stg["purchases"], labels["status"],
+                                                       bound["purchases"]),
+        "dim_payment_type": lambda: D.dim_payment_type(stg["order_payments"], labels["payment"],
+                                                       bound["order_payments"]),
+        "fact_sales": fact,
+    })
+    return tables
 
 
 def build_warehouse(stg: dict[str, DataFrame], *,
                     calendar: tuple[dt.date | str, dt.date | str] = D.DEFAULT_CALENDAR,
-                    number_fact: bool = True) -> dict[str, DataFrame]:
-    """The seven warehouse tables in their declared types."""
+                    number_fact: bool = True) -> Mapping[str, DataFrame]:
+    """The seven warehouse tables in their declared types (each built on first use)."""
     raw = build_warehouse_raw(stg, calendar=calendar, number_fact=number_fact)
-    return {name: conform(raw[name], name) for name in WAREHOUSE_TABLES}
+    return LazyTables({name: (lambda n=name: conform(raw[n], n)) for name in WAREHOUSE_TABLES})

@@ -14,6 +14,8 @@ EXACT = {
     "customer_address_history": R.CUSTOMER_ADDRESS_HISTORY_SQL,
     "approx_top_products": R.APPROX_TOP_PRODUCTS_SQL,
     "approx_delivery_quantiles": R.EXACT_DELIVERY_QUANTILES_SQL,
+    "customer_cohorts": R.CUSTOMER_COHORTS_SQL,
+    "seller_delivery_sla": R.SELLER_DELIVERY_SLA_SQL,
 }
 
 

@@ -103,6 +103,7 @@ def test_exact_ratio_matches_decimal_rounding(spark):
 
 
 def test_text_cleaning(spark):
+    # Made-up city spellings.
     rows = [("  São Tarima ",), ("SAO TARIMA",), ("\tx ",), ("",), ("   ",), (None,)]
     df = spark.createDataFrame(rows, "c string")
     out = df.select(normalize_text("c").alias("n"), blank_to_null("c").alias("b")).collect()

@@ -41,6 +41,9 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_reference(spark, sf_medium, name):
-    df = getattr(jobs, f"{name}_job")(spark, sf_medium)
-    assert_same_rows(df, duckdb_rows(CASES[name], sf_medium), ordered=name in ORDERED)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_matches_reference(spark, data_dir, name, folder):
+    # The odd copy holds nulls, repeated rows and ids with conflicting rows.
+    root = f"{data_dir}/{folder}"
+    df = getattr(jobs, f"{name}_job")(spark, root)
+    assert_same_rows(df, duckdb_rows(CASES[name], root), ordered=name in ORDERED)
