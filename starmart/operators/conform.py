@@ -38,11 +38,6 @@ def conformed_labels(df: DataFrame, value: str, label: str,
     return label_spellings(spelling_counts(df, value, weight), value, label)
 
 
-def relabel(df: DataFrame, value: str, labels: DataFrame, label: str) -> DataFrame:
-    """Attach ``label`` to ``df`` by an exact join on the raw spelling (null stays null)."""
-    return df.join(labels.select(value, label), value, "left")
-
-
 def collated_equals(a: Column, b: Column) -> Column:
     """Equality ignoring case, accents and trailing spaces."""
     return F.collate(a, LABEL_COLLATION) == F.collate(b, LABEL_COLLATION)

@@ -25,9 +25,6 @@ from starmart.operators.keys import with_dense_key
 
 DEFAULT_CALENDAR = (dt.date(2016, 1, 1), dt.date(2019, 12, 31))
 
-# Calendars longer than this are not broadcast (about 2,700 years of days).
-MAX_BROADCAST_CALENDAR_DAYS = 1_000_000
-
 
 def _as_date(d: dt.date | str) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
@@ -52,11 +49,6 @@ def dim_date(spark: SparkSession, start: dt.date | str = DEFAULT_CALENDAR[0],
     return date_spine(spark, start, end).select(*[c.alias(n) for n, c in cols.items()])
 
 
-def calendar_is_broadcastable(start: dt.date | str, end: dt.date | str) -> bool:
-    """Whether the calendar between the bounds is small enough to broadcast."""
-    return (_as_date(end) - _as_date(start)).days + 1 <= MAX_BROADCAST_CALENDAR_DAYS
-
-
 def dim_customer(buyers: DataFrame, row_bound: int | None = None) -> DataFrame:
     """One row per distinct (id, unique id, zip, city, state); null ids left out.
 

@@ -307,7 +307,8 @@ def staging_profile_job(spark: SparkSession, root: str) -> DataFrame:
 def dq_quality_gate_job(spark: SparkSession, root: str) -> DataFrame:
     """Each staged item with the quality rules it fails."""
     from starmart.plans.quality import quality_gate
-    return quality_gate(staging(spark, root))
+    return quality_gate(staging(spark, root)).select(
+        "order_id", "order_item_id", "failed_rules", "passed")
 
 
 def check_unique_keys_job(spark: SparkSession, root: str) -> DataFrame:
@@ -382,3 +383,8 @@ def seller_delivery_sla_job(spark: SparkSession, root: str) -> DataFrame:
     """Per seller and month, items handed to the carrier after the shipping limit."""
     from starmart.plans.analytics import seller_delivery_sla
     return seller_delivery_sla(staging(spark, root))
+
+
+def category_review_drivers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean review per English category for on-time and late deliveries."""
+    return reports.category_review_drivers(reporting_warehouse(spark, root))

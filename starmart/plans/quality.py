@@ -115,7 +115,7 @@ def check_column_contract(wh_raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def quality_gate(raw: dict[str, DataFrame]) -> DataFrame:
-    """Each staged item with the rules it fails and whether it passes.
+    """Each staged item (all its columns) with the rules it fails and whether it passes.
 
     Rules: ``unknown_order``; ``no_purchase_time`` and ``unknown_customer``
     (only for known orders); ``unknown_product``; ``unknown_seller``;
@@ -144,7 +144,7 @@ def quality_gate(raw: dict[str, DataFrame]) -> DataFrame:
         "unknown_product": F.col("_product").isNull(),
         "unknown_seller": F.col("_seller").isNull(),
     })
-    return items.select("order_id", "order_item_id", failed.alias("failed_rules"),
+    return items.select(*raw["order_items"].columns, failed.alias("failed_rules"),
                         (F.size(failed) == 0).alias("passed"))
 
 

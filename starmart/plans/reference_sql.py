@@ -667,3 +667,11 @@ SELECT seller_id, year(limit_at) AS year, month(limit_at) AS month, count(*) AS
 FROM i WHERE carrier_at IS NOT NULL AND limit_at IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+CATEGORY_REVIEW_DRIVERS_SQL = WAREHOUSE_CTES + f"""
+SELECT p.category_en, CASE WHEN days_late <= 0 THEN 'on_time' ELSE 'late' END AS delivery,
+       count(*) AS items, {_ratio('sum(review_score)', 'count(*)', 2)} AS avg_review
+FROM fact_sales JOIN dim_product p USING (product_key)
+WHERE review_score IS NOT NULL AND days_late IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

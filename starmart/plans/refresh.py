@@ -21,7 +21,8 @@ from starmart.operators.quality import row_counts, union_all
 from starmart.plans import dimensions as D
 from starmart.plans import reports
 from starmart.plans.fact import fact_drop_report, fact_sales
-from starmart.plans.quality import ValidationError, staging_profile, validation_report
+from starmart.plans.quality import (ValidationError, quality_gate, staging_profile,
+                                    validation_report)
 from starmart.plans.staging import clean_staging, cleaning_changes
 from starmart.plans.warehouse import conform, row_bounds
 from starmart.session import require_checkpoint_root
@@ -103,6 +104,28 @@ def read_clean_staging(spark: SparkSession, raw: dict[str, DataFrame], clean_roo
     return out
 
 
+def route_items(spark: SparkSession, raw: dict[str, DataFrame], gate_root: str) -> DataFrame:
+    """Send each staged item onward or to the anomaly log, naming the rules it fails.
+
+    Publishes ``passed_items`` (items that pass every rule, with their
+    columns) and ``anomaly_log`` (the others, with ``failed_rules``) as one
+    version under ``gate_root``; every item row lands in exactly one of them.
+    Returns ``(order_id, order_item_id, failed_rules, passed)`` read back
+    from both tables.
+    """
+    gate = quality_gate(raw)
+    folder = TableStore(spark, gate_root).publish({
+        "passed_items": gate.filter(F.col("passed")).drop("failed_rules", "passed"),
+        "anomaly_log": gate.filter(~F.col("passed")).drop("passed"),
+    })
+    passed = spark.read.parquet(table_path(folder, "passed_items")).select(
+        "order_id", "order_item_id", F.array().cast("array<string>").alias("failed_rules"),
+        F.lit(True).alias("passed"))
+    rejected = spark.read.parquet(table_path(folder, "anomaly_log")).select(
+        "order_id", "order_item_id", "failed_rules", F.lit(False).alias("passed"))
+    return passed.unionByName(rejected)
+
+
 # ---------------------------------------------------------------- warehouse
 
 def build_pinned_warehouse(stg: dict[str, DataFrame], *,

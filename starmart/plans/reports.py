@@ -455,3 +455,25 @@ def orders_by_status(purchases: DataFrame) -> DataFrame:
                            exact_ratio(F.col("orders"), total, 2, factor=100,
                                        precision=5).alias("share_pct"))
             .orderBy(F.desc("orders"), F.asc("status")))
+
+
+def category_review_drivers(wh: dict[str, DataFrame]) -> DataFrame:
+    """Mean review per English category, for items delivered on time and late.
+
+    Over fact rows with a review score and a lateness value; ``delivery`` is
+    ``on_time`` for ``days_late <= 0``, else ``late``. The fact is aggregated
+    per product first and joined to the product dimension afterwards.
+    """
+    rows = wh["fact_sales"].filter(F.col("review_score").isNotNull()
+                                   & F.col("days_late").isNotNull())
+    outcome = F.when(F.col("days_late") <= 0, "on_time").otherwise("late")
+    per_product = (rows.groupBy("product_key", outcome.alias("delivery"))
+                   .agg(_count().alias("items"), F.sum("review_score").alias("score_sum")))
+    grouped = (per_product.join(wh["dim_product"].select("product_key", "category_en"),
+                                "product_key")
+               .groupBy("category_en", "delivery")
+               .agg(F.sum("items").alias("items"), F.sum("score_sum").alias("score_sum")))
+    return (grouped.select("category_en", "delivery", "items",
+                           mean(F.col("score_sum"), F.col("items"), 2,
+                                precision=6).alias("avg_review"))
+            .orderBy("category_en", "delivery"))

@@ -11,7 +11,7 @@ from tests.frames import assert_same_rows, duckdb_rows
 ORDERED = {"revenue_by_month", "top_categories", "revenue_by_state", "delivery_by_state",
            "payment_mix", "top_sellers", "monthly_growth", "seller_cumulative_share",
            "year_over_year", "order_trend", "revenue_by_day", "revenue_by_weekday",
-           "revenue_by_quarter", "repeat_buyers"}
+           "revenue_by_quarter", "repeat_buyers", "category_review_drivers"}
 
 CASES = {
     "fact_totals": R.FACT_TOTALS_SQL,
@@ -37,6 +37,7 @@ CASES = {
     "order_summary": R.ORDER_SUMMARY_SQL,
     "repeat_buyers": R.REPEAT_BUYERS_SQL,
     "late_order_followup": R.LATE_ORDER_FOLLOWUP_SQL,
+    "category_review_drivers": R.CATEGORY_REVIEW_DRIVERS_SQL,
 }
 
 
