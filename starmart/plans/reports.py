@@ -97,36 +97,40 @@ def _customer_state_rows(wh: dict[str, DataFrame]) -> DataFrame:
     return per_customer.join(wh["dim_customer"].select("customer_key", "state"), "customer_key")
 
 
-def _per_customer_state(wh: dict[str, DataFrame]) -> DataFrame:
-    """Customer-level fact measures, labelled by the conformed customer state.
-
-    The label map is built from the per-spelling row counts (a small table)
-    and attached by an exact join on the raw spelling.
-    """
-    rows = _customer_state_rows(wh)
+def _customer_state_labels(rows: DataFrame) -> DataFrame:
+    """Raw state spelling -> conformed label, weighted by fact rows per spelling."""
     per_state = rows.groupBy("state").agg(F.sum("items").alias("items"))
-    labels = state_labels(per_state.filter(F.col("state").isNotNull()), "state", "_label")
-    return rows.join(labels, "state", "left").withColumn(
-        "state", F.col("_label")).drop("_label")
+    return state_labels(per_state.filter(F.col("state").isNotNull()), "state", "_label")
 
 
 def revenue_by_state(wh: dict[str, DataFrame]) -> DataFrame:
     """Revenue and distinct customers per customer state, largest revenue first.
 
     States are grouped ignoring case, accents and trailing spaces and named by
-    their most frequent spelling among the fact rows.
+    their most frequent spelling among the fact rows. Customers are counted
+    distinct per group, so a key listed under two spellings counts once.
     """
-    return (_per_customer_state(wh).groupBy("state")
+    rows = _customer_state_rows(wh)
+    labelled = rows.join(_customer_state_labels(rows), "state", "left")
+    return (labelled.groupBy(F.col("_label").alias("state"))
             .agg(F.count_distinct("customer_key").alias("customers"),
                  F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
             .orderBy(F.desc("revenue"), F.asc("state")))
 
 
 def delivery_by_state(wh: dict[str, DataFrame]) -> DataFrame:
-    """Mean delivery days and late percentage per state over delivered items."""
-    grouped = (_per_customer_state(wh).groupBy("state")
-               .agg(F.sum("delivered").alias("n"), F.sum("delivery_days_sum").alias("dd"),
-                    F.sum("late").alias("late"))
+    """Mean delivery days and late percentage per state over delivered items.
+
+    Measures are summed per raw spelling first; the few spelling rows then
+    take their conformed label.
+    """
+    rows = _customer_state_rows(wh)
+    per_spelling = rows.groupBy("state").agg(
+        F.sum("delivered").alias("n"), F.sum("delivery_days_sum").alias("dd"),
+        F.sum("late").alias("late"))
+    grouped = (per_spelling.join(_customer_state_labels(rows), "state", "left")
+               .groupBy(F.col("_label").alias("state"))
+               .agg(F.sum("n").alias("n"), F.sum("dd").alias("dd"), F.sum("late").alias("late"))
                .filter(F.col("n") > 0))
     return (grouped.select(
                 "state",
