@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numeric import exact_ratio, mean, money_ratio_pct
+from starmart.functions.text import fold
 from starmart.operators.conform import label_spellings
 
 # Labels of the delivery segments and of items without a payment.
@@ -79,6 +80,18 @@ def top_categories(wh: dict[str, DataFrame], n: int = TOP_N) -> DataFrame:
             .limit(n))
 
 
+def label_in_place(df: DataFrame, value: str, weight: str, label: str) -> F.Column:
+    """The conformed label of ``value`` computed over the rows of ``df`` itself.
+
+    ``weight`` must already be the total per spelling (constant across a
+    spelling's rows). For small aggregated tables only (one row per spelling
+    or per pair of spellings): the window keeps the plan to one branch, so
+    the fact below is computed once.
+    """
+    group = Window.partitionBy(fold(value)).orderBy(F.desc(weight), F.col(value).asc())
+    return F.first(value).over(group).alias(label)
+
+
 def state_labels(per_state: DataFrame, value: str, label: str) -> DataFrame:
     """Label each raw state spelling of ``per_state`` (weighted by ``items``)."""
     return label_spellings(per_state.select(value, F.col("items").alias("_weight")),
@@ -122,14 +135,14 @@ def delivery_by_state(wh: dict[str, DataFrame]) -> DataFrame:
     """Mean delivery days and late percentage per state over delivered items.
 
     Measures are summed per raw spelling first; the few spelling rows then
-    take their conformed label.
+    take their conformed label from a window over that small table.
     """
-    rows = _customer_state_rows(wh)
-    per_spelling = rows.groupBy("state").agg(
-        F.sum("delivered").alias("n"), F.sum("delivery_days_sum").alias("dd"),
-        F.sum("late").alias("late"))
-    grouped = (per_spelling.join(_customer_state_labels(rows), "state", "left")
-               .groupBy(F.col("_label").alias("state"))
+    per_spelling = (_customer_state_rows(wh).groupBy("state")
+                    .agg(F.sum("items").alias("items"), F.sum("delivered").alias("n"),
+                         F.sum("delivery_days_sum").alias("dd"), F.sum("late").alias("late")))
+    labelled = per_spelling.select(label_in_place(per_spelling, "state", "items", "label"),
+                                   "n", "dd", "late")
+    grouped = (labelled.groupBy(F.col("label").alias("state"))
                .agg(F.sum("n").alias("n"), F.sum("dd").alias("dd"), F.sum("late").alias("late"))
                .filter(F.col("n") > 0))
     return (grouped.select(
@@ -366,7 +379,12 @@ def seller_scorecard(wh: dict[str, DataFrame]) -> DataFrame:
 
 
 def state_flow(wh: dict[str, DataFrame]) -> DataFrame:
-    """Items, revenue and mean delivery days per (seller state, customer state)."""
+    """Items, revenue and mean delivery days per (seller state, customer state).
+
+    The fact is reduced to (seller, customer) key pairs, then to pairs of raw
+    state spellings (a table of at most spellings x spellings rows); seller
+    and customer labels come from windows over that small table.
+    """
     fact = wh["fact_sales"]
     per_pair_keys = (fact.groupBy("seller_key", "customer_key")
                      .agg(_count().alias("items"), F.sum("total_amount").alias("revenue"),
@@ -378,14 +396,13 @@ def state_flow(wh: dict[str, DataFrame]) -> DataFrame:
                .groupBy("seller_raw", "customer_raw")
                .agg(F.sum("items").alias("items"), F.sum("revenue").alias("revenue"),
                     F.sum("n_dd").alias("n_dd"), F.sum("sum_dd").alias("sum_dd")))
-    seller_labels = state_labels(
-        per_raw.filter(F.col("seller_raw").isNotNull()).groupBy("seller_raw")
-        .agg(F.sum("items").alias("items")), "seller_raw", "seller_state")
-    customer_labels = state_labels(
-        per_raw.filter(F.col("customer_raw").isNotNull()).groupBy("customer_raw")
-        .agg(F.sum("items").alias("items")), "customer_raw", "customer_state")
-    labelled = (per_raw.join(seller_labels, "seller_raw", "left")
-                .join(customer_labels, "customer_raw", "left"))
+    weighted = per_raw.select(
+        "*", F.sum("items").over(Window.partitionBy("seller_raw")).alias("_s_items"),
+        F.sum("items").over(Window.partitionBy("customer_raw")).alias("_c_items"))
+    labelled = weighted.select(
+        label_in_place(weighted, "seller_raw", "_s_items", "seller_state"),
+        label_in_place(weighted, "customer_raw", "_c_items", "customer_state"),
+        "items", "revenue", "n_dd", "sum_dd")
     grouped = (labelled.groupBy("seller_state", "customer_state")
                .agg(F.sum("items").alias("items"),
                     F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
