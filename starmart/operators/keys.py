@@ -10,6 +10,8 @@ count, not by the data. The numbered keys are then joined back to the rows.
 The sizes and the numbering read the very same range-partitioned key table,
 so Spark plans the range shuffle once and reuses it: both sides see the same
 sampled range bounds, also when a lost executor forces a stage to re-run.
+(Where exchange reuse is switched off, the numbered table is checkpointed
+instead.)
 Keys are dense ranks from ``start`` in ascending binary order of the natural
 key, so they depend only on the set of keys, not on how the input is split or
 ordered. Equal natural keys (including nulls, which sort first) share a key.
@@ -22,6 +24,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import require_checkpoint_root
+
 _ROW_ID_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 # Tables proven (by an exact row count of their input) to hold at most this
@@ -63,6 +67,11 @@ def number_distinct(keys: DataFrame, order_by: list[str], name: str, *,
               .withColumn("_row_id", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_row_id", _ROW_ID_BITS))
               .withColumn("_pos", F.col("_row_id").bitwiseAND((1 << _ROW_ID_BITS) - 1)))
+    if keys.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        # Without exchange reuse the two uses below would each sample their own
+        # range bounds; pin one numbering in the shared checkpoint folder.
+        require_checkpoint_root(keys.sparkSession)
+        ranged = ranged.checkpoint()
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

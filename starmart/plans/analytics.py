@@ -1,21 +1,21 @@
 """Analyses beyond the standard reports: geography, address history, estimates.
 
-Estimates use Spark's sketches (HyperLogLog++ for distinct counts, the
-Greenwald-Khanna summary behind ``percentile_approx`` for quantiles), which
-merge partial results map-side, so their cost stays flat per group however
-large it grows.
+Distinct people are estimated with Spark's HyperLogLog++ sketch, which
+merges partial results map-side, so its cost stays flat per group however
+large the group grows. Delivery-time quantiles are exact: they come from a
+histogram whose size is bounded by the distinct day values, not the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numeric import exact_ratio, mean
 from starmart.functions.parsing import parse_timestamp
 from starmart.operators.geo import haversine_km, zip_locations
 from starmart.operators.history import versions
-from starmart.plans.reports import state_labels
+from starmart.plans.reports import label_in_place
 
 DISTANCE_BANDS = ((100, "0-100"), (500, "100-500"), (1000, "500-1000"), (2000, "1000-2000"))
 TOP_PRODUCT_SHARE = 0.005
@@ -103,20 +103,36 @@ def approx_distinct_buyers_by_month(wh: dict[str, DataFrame], rsd: float = 0.01)
             .orderBy("year", "month"))
 
 
-def approx_delivery_quantiles(wh: dict[str, DataFrame], accuracy: int = 10000) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of delivery days per customer state."""
-    fact = wh["fact_sales"]
-    per_state = (fact.join(wh["dim_customer"].select("customer_key", "state"), "customer_key")
-                 .groupBy("state").agg(F.count(F.lit(1)).alias("items")))
-    labels = state_labels(per_state.filter(F.col("state").isNotNull()), "state", "label")
-    rows = (fact.filter(F.col("delivery_days").isNotNull())
-            .join(wh["dim_customer"].select("customer_key", "state"), "customer_key")
-            .join(labels, "state", "left"))
-    q = F.percentile_approx("delivery_days", [0.5, 0.9, 0.99], accuracy)
-    return (rows.groupBy(F.col("label").alias("state"))
-            .agg(F.count(F.lit(1)).alias("items"), q.alias("q"))
-            .select("state", "items", F.col("q")[0].cast("int").alias("p50"),
-                    F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99")))
+def approx_delivery_quantiles(wh: dict[str, DataFrame],
+                              quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Median, 90th and 99th percentile of delivery days per customer state.
+
+    The fact is reduced to a histogram of (state spelling, delivery days)
+    counts, whose size is bounded by the spellings times the distinct day
+    values, not by the data. State labels, per-state cumulative counts and
+    the value of rank ``ceil(q * n)`` all come from windows over that small
+    table, so the answer is exact at the cost of an estimate, and the fact is
+    built once.
+    """
+    per_customer = (wh["fact_sales"].groupBy("customer_key", "delivery_days")
+                    .agg(F.count(F.lit(1)).alias("n")))
+    hist = (per_customer.join(wh["dim_customer"].select("customer_key", "state"), "customer_key")
+            .groupBy("state", "delivery_days").agg(F.sum("n").alias("n")))
+    weighted = hist.select("*", F.sum("n").over(Window.partitionBy("state")).alias("_spelling_n"))
+    labelled = weighted.select(label_in_place(weighted, "state", "_spelling_n", "label"),
+                               "delivery_days", "n")
+    values = (labelled.filter(F.col("delivery_days").isNotNull())
+              .groupBy("label", "delivery_days").agg(F.sum("n").alias("n")))
+    by_value = Window.partitionBy("label").orderBy("delivery_days").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = values.select("label", "delivery_days",
+                           F.sum("n").over(by_value).alias("_cum"),
+                           F.sum("n").over(Window.partitionBy("label")).alias("_total"))
+    picks = [F.min(F.when(F.col("_cum") >= F.ceil(F.lit(q) * F.col("_total")),
+                          F.col("delivery_days"))).cast("int").alias(f"p{round(q * 100)}")
+             for q in quantiles]
+    return (ranked.groupBy(F.col("label").alias("state"))
+            .agg(F.max("_total").cast("long").alias("items"), *picks))
 
 
 def approx_top_products(wh: dict[str, DataFrame], share: float = TOP_PRODUCT_SHARE) -> DataFrame:

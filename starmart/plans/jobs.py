@@ -11,9 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.parsing import parse_rounded_int
+from starmart.operators.conform import collated_lookup
+from starmart.operators.keys import with_dense_key
 from starmart.plans import reports
-from starmart.plans.staging import clean_staging
-from starmart.plans.warehouse import build_warehouse
+from starmart.plans.analytics import (
+    approx_delivery_quantiles, approx_distinct_buyers_by_month, approx_top_products,
+    customer_address_history, customer_cohorts, delivery_by_distance, seller_delivery_sla,
+    zip_geolocation)
+from starmart.plans.dimensions import (
+    category_labels, dim_order_status, fill_category_labels, payment_type_labels)
+from starmart.plans.fact import (
+    best_review, delivery_metrics, dominant_payment, fact_drop_report, lookup_keys,
+    parse_order_times)
+from starmart.plans.quality import (
+    check_column_contract, check_foreign_keys, check_unique_keys, dq_duplicate_customers,
+    dq_duplicate_items, dq_duplicate_products, dq_invalid_amounts, dq_missing_values,
+    dq_orphans, dq_row_counts, quality_gate, staging_profile)
+from starmart.plans.staging import clean_blank_to_null, clean_city_names, clean_staging
+from starmart.plans.warehouse import build_warehouse, build_warehouse_raw
 from starmart.sources.tables import read_staging
 
 
@@ -133,19 +149,16 @@ def late_order_followup_job(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_city_names_job(spark: SparkSession, root: str) -> DataFrame:
     """Buyers with cities trimmed of spaces and lower-cased (every row kept)."""
-    from starmart.plans.staging import clean_city_names
     return clean_city_names(staging(spark, root)["buyers"])
 
 
 def clean_blank_to_null_job(spark: SparkSession, root: str) -> DataFrame:
     """Products with empty or spaces-only categories turned into null."""
-    from starmart.plans.staging import clean_blank_to_null
     return clean_blank_to_null(staging(spark, root)["products"])
 
 
 def clean_fill_labels_job(spark: SparkSession, root: str) -> DataFrame:
     """Per product, Portuguese and English category labels with sentinels."""
-    from starmart.plans.dimensions import category_labels, fill_category_labels
     stg = cleaned_staging(spark, root)
     products = stg["products"]
     labelled = fill_category_labels(products, category_labels(products, stg["category_translation"]))
@@ -154,7 +167,6 @@ def clean_fill_labels_job(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_parse_ints_job(spark: SparkSession, root: str) -> DataFrame:
     """Per product, the five text measures parsed to integers."""
-    from starmart.functions.parsing import parse_rounded_int
     products = staging(spark, root)["products"]
     return products.select(
         "product_id",
@@ -167,14 +179,11 @@ def clean_parse_ints_job(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_parse_timestamps_job(spark: SparkSession, root: str) -> DataFrame:
     """Per order, the five order dates parsed to zone-less timestamps."""
-    from starmart.plans.fact import parse_order_times
     return parse_order_times(staging(spark, root)["purchases"])
 
 
 def collated_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     """Each order with the status dimension row its status matches under the collation."""
-    from starmart.operators.conform import collated_lookup
-    from starmart.plans.dimensions import dim_order_status
     purchases = staging(spark, root)["purchases"]
     dim = dim_order_status(purchases).select(
         F.col("status_key").cast("int").alias("status_key"), "status")
@@ -184,7 +193,6 @@ def collated_lookup_job(spark: SparkSession, root: str) -> DataFrame:
 
 def surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:
     """Dense keys for the distinct non-null customer ids, in binary id order."""
-    from starmart.operators.keys import with_dense_key
     ids = staging(spark, root)["buyers"].select("customer_id").filter(
         F.col("customer_id").isNotNull()).distinct()
     return with_dense_key(ids, ["customer_id"], "customer_key").select(
@@ -223,25 +231,20 @@ def dim_payment_type_job(spark: SparkSession, root: str) -> DataFrame:
 
 def dominant_payment_job(spark: SparkSession, root: str) -> DataFrame:
     """Per order, the payment type carrying the largest summed value."""
-    from starmart.plans.dimensions import payment_type_labels
-    from starmart.plans.fact import dominant_payment
     payments = staging(spark, root)["order_payments"]
     return dominant_payment(payments, payment_type_labels(payments))
 
 
 def best_review_job(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.fact import best_review
     return best_review(staging(spark, root)["order_reviews"])
 
 
 def delivery_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.fact import delivery_metrics
     return delivery_metrics(staging(spark, root)["purchases"])
 
 
 def lookup_keys_job(spark: SparkSession, root: str) -> DataFrame:
     """Order items with customer, product and seller surrogate keys."""
-    from starmart.plans.fact import lookup_keys
     stg = cleaned_staging(spark, root)
     wh = build_warehouse(stg, number_fact=False)
     out = lookup_keys(stg["order_items"], stg["purchases"], wh["dim_customer"],
@@ -256,8 +259,6 @@ def fact_sales_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_drop_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Staged items per outcome: kept, or the first reason they were left out."""
-    from starmart.plans.fact import fact_drop_report
-    from starmart.plans.warehouse import build_warehouse_raw
     stg = cleaned_staging(spark, root)
     return fact_drop_report(stg, build_warehouse_raw(stg, number_fact=False))
 
@@ -265,65 +266,52 @@ def fact_drop_report_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 def dq_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.quality import dq_row_counts
     return dq_row_counts(staging(spark, root))
 
 
 def dq_duplicate_customers_job(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.quality import dq_duplicate_customers
     return dq_duplicate_customers(staging(spark, root))
 
 
 def dq_duplicate_products_job(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.quality import dq_duplicate_products
     return dq_duplicate_products(staging(spark, root))
 
 
 def dq_duplicate_items_job(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.quality import dq_duplicate_items
     return dq_duplicate_items(staging(spark, root))
 
 
 def dq_missing_values_job(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.quality import dq_missing_values
     return dq_missing_values(staging(spark, root))
 
 
 def dq_orphans_job(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.quality import dq_orphans
     return dq_orphans(staging(spark, root))
 
 
 def dq_invalid_amounts_job(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.quality import dq_invalid_amounts
     return dq_invalid_amounts(staging(spark, root))
 
 
 def staging_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.quality import staging_profile
     return staging_profile(staging(spark, root))
 
 
 def dq_quality_gate_job(spark: SparkSession, root: str) -> DataFrame:
     """Each staged item with the quality rules it fails."""
-    from starmart.plans.quality import quality_gate
     return quality_gate(staging(spark, root)).select(
         "order_id", "order_item_id", "failed_rules", "passed")
 
 
 def check_unique_keys_job(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.quality import check_unique_keys
     return check_unique_keys(warehouse(spark, root))
 
 
 def check_foreign_keys_job(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.quality import check_foreign_keys
     return check_foreign_keys(warehouse(spark, root, number_fact=False))
 
 
 def check_column_contract_job(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.quality import check_column_contract
-    from starmart.plans.warehouse import build_warehouse_raw
     return check_column_contract(build_warehouse_raw(cleaned_staging(spark, root)))
 
 
@@ -340,48 +328,40 @@ def _geolocation(spark: SparkSession, root: str) -> DataFrame:
 
 def zip_geolocation_job(spark: SparkSession, root: str) -> DataFrame:
     """One location per zip prefix from its in-country observations."""
-    from starmart.plans.analytics import zip_geolocation
     return zip_geolocation(_geolocation(spark, root))
 
 
 def delivery_by_distance_job(spark: SparkSession, root: str) -> DataFrame:
     """Delivery time and late rate of items by seller-customer distance band."""
-    from starmart.plans.analytics import delivery_by_distance, zip_geolocation
     return delivery_by_distance(reporting_warehouse(spark, root),
                                 zip_geolocation(_geolocation(spark, root)))
 
 
 def customer_address_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Type 2 address history per person from their successive customer ids."""
-    from starmart.plans.analytics import customer_address_history
     stg = cleaned_staging(spark, root)
     return customer_address_history(stg["buyers"], stg["purchases"])
 
 
 def approx_distinct_buyers_by_month_job(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.analytics import approx_distinct_buyers_by_month
     return approx_distinct_buyers_by_month(reporting_warehouse(spark, root))
 
 
 def approx_delivery_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.analytics import approx_delivery_quantiles
     return approx_delivery_quantiles(reporting_warehouse(spark, root))
 
 
 def approx_top_products_job(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.analytics import approx_top_products
     return approx_top_products(reporting_warehouse(spark, root))
 
 
 def customer_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
     """Monthly buyer cohorts and their share buying again in later months."""
-    from starmart.plans.analytics import customer_cohorts
     return customer_cohorts(reporting_warehouse(spark, root))
 
 
 def seller_delivery_sla_job(spark: SparkSession, root: str) -> DataFrame:
     """Per seller and month, items handed to the carrier after the shipping limit."""
-    from starmart.plans.analytics import seller_delivery_sla
     return seller_delivery_sla(staging(spark, root))
 
 

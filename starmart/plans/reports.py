@@ -463,13 +463,15 @@ def late_order_followup(wh: dict[str, DataFrame], min_days_late: int = 7,
 
 
 def orders_by_status(purchases: DataFrame) -> DataFrame:
-    """Orders and share per conformed status; null statuses form their own group."""
-    from starmart.operators.conform import label_spellings
+    """Orders and share per conformed status; null statuses form their own group.
+
+    Orders are counted per raw spelling first; the spelling rows take their
+    label from a window over that small table.
+    """
     counts = purchases.groupBy("order_status").agg(_count().alias("_weight"))
-    labels = label_spellings(counts.filter(F.col("order_status").isNotNull()),
-                             "order_status", "status")
-    grouped = (counts.join(labels, "order_status", "left")
-               .groupBy("status").agg(F.sum("_weight").alias("orders")))
+    labelled = counts.select(label_in_place(counts, "order_status", "_weight", "status"),
+                             "_weight")
+    grouped = labelled.groupBy("status").agg(F.sum("_weight").alias("orders"))
     # One row per status group: the grand total is a window over those rows.
     total = F.sum("orders").over(Window.partitionBy())
     return (grouped.select("status", "orders",

@@ -158,3 +158,15 @@ def test_failed_rules_sorted_without_nulls(spark):
     out = df.select(failed_rules({"z_rule": F.col("a") == 1, "a_rule": F.col("b") > 1,
                                   "m_rule": F.col("a").isNull()}).alias("f")).collect()
     assert [r["f"] for r in out] == [["z_rule"], ["a_rule"], ["m_rule"]]
+
+
+def test_dense_keys_without_exchange_reuse(spark, distributed):
+    df = _ids(spark)
+    want = {(r["k"], r["key"]) for r in K.with_dense_key(df, ["k"], "key", num_partitions=4).collect()}
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {(r["k"], r["key"]) for r in
+               K.with_dense_key(df, ["k"], "key", num_partitions=4).collect()}
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert got == want
