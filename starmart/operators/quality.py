@@ -69,7 +69,8 @@ def unique_violations(df: DataFrame, keys: Sequence[str], *, folded: bool = Fals
 
     A non-null key value held by more than one row counts once; a row with a
     null in the key counts once per row. With ``folded`` the (single) key is
-    compared ignoring case, accents and trailing spaces.
+    compared ignoring case, accents and trailing spaces. One partial
+    aggregate per key value, then one global sum.
     """
     if folded:
         assert len(keys) == 1
@@ -78,11 +79,10 @@ def unique_violations(df: DataFrame, keys: Sequence[str], *, folded: bool = Fals
         key_cols = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
     names = [f"_k{i}" for i in range(len(keys))]
     has_null = reduce(lambda a, b: a | b, [F.col(n).isNull() for n in names])
-    keyed = df.select(*key_cols)
-    nulls = keyed.filter(has_null).agg(F.count(F.lit(1)).alias("n"))
-    dupes = (keyed.filter(~has_null).groupBy(*names).agg(F.count(F.lit(1)).alias("c"))
-             .filter(F.col("c") > 1).agg(F.count(F.lit(1)).alias("n")))
-    return nulls.unionByName(dupes).agg(F.sum("n").cast("long").alias("violations"))
+    counts = df.select(*key_cols).groupBy(*names).agg(F.count(F.lit(1)).alias("c"))
+    return counts.agg(
+        (F.coalesce(F.sum(F.when(has_null, F.col("c"))), F.lit(0))
+         + F.count_if(~has_null & (F.col("c") > 1))).cast("long").alias("violations"))
 
 
 def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame,

@@ -138,8 +138,10 @@ def build_pinned_warehouse(stg: dict[str, DataFrame], *,
     spark = stg["purchases"].sparkSession
     require_checkpoint_root(spark)
     bound = row_bounds(stg)
-    status_labels = D.status_labels(stg["purchases"]).checkpoint()
-    payment_labels = D.payment_type_labels(stg["order_payments"]).checkpoint()
+    # The label maps and the calendar are small and deterministic: recomputing
+    # them is cheaper than pinning them.
+    status_labels = D.status_labels(stg["purchases"])
+    payment_labels = D.payment_type_labels(stg["order_payments"])
     dims = {
         "dim_date": D.dim_date(spark, *calendar),
         "dim_customer": D.dim_customer(stg["buyers"], bound["buyers"]),
@@ -151,7 +153,7 @@ def build_pinned_warehouse(stg: dict[str, DataFrame], *,
         "dim_payment_type": D.dim_payment_type(stg["order_payments"], payment_labels,
                                                bound["order_payments"]),
     }
-    dims = {n: df.checkpoint() for n, df in dims.items()}
+    dims = {n: df if n == "dim_date" else df.checkpoint() for n, df in dims.items()}
     fact = fact_sales(stg, dims, status_labels=status_labels, payment_labels=payment_labels,
                       row_bounds=bound)
     return {**dims, "fact_sales": fact.checkpoint()}

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,10 @@ from starmart.sources.tables import table_path
 class TableStore:
     """Tables under ``root``, published as atomic, versioned sets."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parallel_writes: int = 4):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parallel_writes = parallel_writes
 
     @property
     def _commits(self) -> str:
@@ -60,8 +62,15 @@ class TableStore:
         """Write ``tables`` as a new version and commit it; returns its folder."""
         version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.root}/{version}"
-        for name, df in tables.items():
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            name, df = item
             df.write.mode("overwrite").parquet(table_path(folder, name))
+
+        # The tables are independent jobs: submit them together so small ones
+        # share the cluster with large ones; the commit waits for all.
+        with ThreadPoolExecutor(max_workers=max(1, min(self.parallel_writes, len(tables)))) as pool:
+            list(pool.map(write, tables.items()))
         self.spark.createDataFrame(
             [(version, int(time.time() * 1000))], "version string, committed_at long"
         ).coalesce(1).write.mode("append").parquet(self._commits)
