@@ -12,8 +12,12 @@ Plan notes:
 * Windows without a partition key only ever run over aggregated rows whose
   number is bounded by the calendar (months) or by a top-k cut, never over
   the fact.
-* Grand totals are scalar subqueries (``DataFrame.scalar()``), planned in
-  the same query.
+* Grand totals are windows over the grouped rows where the groups are few
+  (payment types, statuses), or scalar subqueries (``DataFrame.scalar()``)
+  over the grouped frame, whose shuffle Spark then reuses.
+* Conformed state labels come from windows over small per-spelling tables,
+  so the fact below a report is built once; ``revenue_by_state``, which
+  counts customers distinct per label, joins its label map back instead.
 * Means and percentages are rounded half away from zero from the exact
   quotient (:mod:`starmart.functions.numeric`).
 """
