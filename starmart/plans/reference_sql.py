@@ -675,3 +675,37 @@ FROM fact_sales JOIN dim_product p USING (product_key)
 WHERE review_score IS NOT NULL AND days_late IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- writing runs
+
+STAGING_CLEAN_SQL = """
+SELECT 'buyers' AS table_name, 'customer_city' AS column_name,
+       count(*) FILTER (WHERE customer_city IS DISTINCT FROM lower(trim(customer_city, ' '))) AS changed
+FROM buyers
+UNION ALL
+SELECT 'sellers', 'seller_city',
+       count(*) FILTER (WHERE seller_city IS DISTINCT FROM lower(trim(seller_city, ' ')))
+FROM sellers
+UNION ALL
+SELECT 'products', 'product_category_name',
+       count(*) FILTER (WHERE product_category_name IS NOT NULL
+                        AND trim(product_category_name, ' ') = '')
+FROM products
+"""
+
+WAREHOUSE_FULL_REFRESH_SQL = WAREHOUSE_ROW_COUNTS_SQL
+
+WAREHOUSE_ROUNDTRIP_SQL = FACT_SALES_SQL
+
+_STANDARD_REPORTS = {
+    "fact_totals": FACT_TOTALS_SQL, "revenue_by_month": REVENUE_BY_MONTH_SQL,
+    "top_categories": TOP_CATEGORIES_SQL, "revenue_by_state": REVENUE_BY_STATE_SQL,
+    "delivery_by_state": DELIVERY_BY_STATE_SQL, "review_by_lateness": REVIEW_BY_LATENESS_SQL,
+    "payment_mix": PAYMENT_MIX_SQL, "top_sellers": TOP_SELLERS_SQL,
+    "monthly_growth": MONTHLY_GROWTH_SQL,
+}
+
+REPORT_REFRESH_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({sql})) AS rows"
+    for name, sql in _STANDARD_REPORTS.items())

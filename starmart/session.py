@@ -43,6 +43,27 @@ def checkpoint_root(spark: SparkSession) -> str | None:
         return None
 
 
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set beneath the SQL warehouse folder if unset.
+
+    The warehouse folder (``spark.sql.warehouse.dir``) is where the session
+    keeps managed tables, so on a cluster it is shared storage; a checkpoint
+    folder is only set there when the session names none of its own.
+    """
+    root = checkpoint_root(spark)
+    if root:
+        return root
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    spark.sparkContext.setCheckpointDir(f"{warehouse}/_starmart_checkpoints")
+    return checkpoint_root(spark)
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for the outputs of one self-contained run of ``job``."""
+    import uuid
+    return f"{ensure_checkpoint_root(spark).rstrip('/')}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
 def require_checkpoint_root(spark: SparkSession) -> str:
     """Like :func:`checkpoint_root`, but fail when nothing is configured."""
     root = checkpoint_root(spark)
