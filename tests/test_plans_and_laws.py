@@ -61,3 +61,47 @@ def test_keys_do_not_depend_on_input_partitioning(spark, sf_medium):
     b = dim_customer(stg["buyers"].repartition(7, "customer_city")).select(
         "customer_id", F.col("customer_key").cast("int").alias("customer_key"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_drop_report_accounts_for_every_item(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        root = f"{data_dir}/{folder}"
+        drops = {r["reason"]: r["items"] for r in jobs.fact_drop_report_job(spark, root).collect()}
+        assert sum(drops.values()) == jobs.staging(spark, root)["order_items"].count()
+    # Kept items equal fact rows when the dimensions hold each id once (the
+    # odd copy's repeated customer ids multiply fact rows and fail the key checks).
+    root = f"{data_dir}/sf0.01"
+    drops = {r["reason"]: r["items"] for r in jobs.fact_drop_report_job(spark, root).collect()}
+    assert drops["kept"] == jobs.fact_sales_job(spark, root).count()
+
+
+def test_order_and_month_laws(spark, sf_medium):
+    wh = jobs.reporting_warehouse(spark, sf_medium)
+    fact = wh["fact_sales"]
+    orders = fact.select("order_id").distinct().count()
+    buyers = reports.repeat_buyers(wh).collect()
+    assert sum(r["orders_per_person"] * r["persons"] for r in buyers) == orders
+    months = {(r["year"], r["month"]): r["revenue"] for r in reports.revenue_by_month(wh).collect()}
+    by_category = {}
+    for r in reports.category_month_revenue(wh).collect():
+        by_category[(r["year"], r["month"])] = by_category.get((r["year"], r["month"]), 0) + r["revenue"]
+    assert by_category == months
+    by_day = {}
+    for r in reports.revenue_by_day(wh).collect():
+        key = (r["full_date"].year, r["full_date"].month)
+        by_day[key] = by_day.get(key, 0) + r["revenue"]
+    assert by_day == months
+    summary = reports.order_summary(wh).agg(F.sum("revenue"), F.sum("items")).first()
+    totals = reports.fact_totals(wh).first()
+    assert (summary[0], summary[1]) == (totals["revenue"], totals["fact_rows"])
+
+
+def test_cohort_sizes_count_every_buyer_once(spark, sf_medium):
+    from starmart.plans.analytics import customer_cohorts
+    wh = jobs.reporting_warehouse(spark, sf_medium)
+    cohorts = customer_cohorts(wh)
+    first_month = cohorts.filter(F.col("months_after") == 0)
+    people = (wh["fact_sales"].join(wh["dim_customer"], "customer_key")
+              .select("customer_unique_id").distinct().count())
+    assert first_month.agg(F.sum("persons")).first()[0] == people
+    assert first_month.filter(F.col("retention_pct") != 100).count() == 0
