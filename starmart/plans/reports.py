@@ -16,8 +16,7 @@ Plan notes:
   (payment types, statuses), or scalar subqueries (``DataFrame.scalar()``)
   over the grouped frame, whose shuffle Spark then reuses.
 * Conformed state labels come from windows over small per-spelling tables,
-  so the fact below a report is built once; ``revenue_by_state``, which
-  counts customers distinct per label, joins its label map back instead.
+  so the fact below a report is built once.
 * Means and percentages are rounded half away from zero from the exact
   quotient (:mod:`starmart.functions.numeric`).
 """
@@ -29,7 +28,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numeric import exact_ratio, mean, money_ratio_pct
 from starmart.functions.text import fold
-from starmart.operators.conform import label_spellings
 
 # Labels of the delivery segments and of items without a payment.
 ON_TIME, LATE_1_7, LATE_OVER_7 = "A l heure", "Retard 1-7j", "Retard > 7j"
@@ -96,12 +94,6 @@ def label_in_place(df: DataFrame, value: str, weight: str, label: str) -> F.Colu
     return F.first(value).over(group).alias(label)
 
 
-def state_labels(per_state: DataFrame, value: str, label: str) -> DataFrame:
-    """Label each raw state spelling of ``per_state`` (weighted by ``items``)."""
-    return label_spellings(per_state.select(value, F.col("items").alias("_weight")),
-                           value, label)
-
-
 def _customer_state_rows(wh: dict[str, DataFrame]) -> DataFrame:
     """Fact aggregated per customer (one state each), with the raw state."""
     per_customer = (wh["fact_sales"].groupBy("customer_key")
@@ -114,23 +106,27 @@ def _customer_state_rows(wh: dict[str, DataFrame]) -> DataFrame:
     return per_customer.join(wh["dim_customer"].select("customer_key", "state"), "customer_key")
 
 
-def _customer_state_labels(rows: DataFrame) -> DataFrame:
-    """Raw state spelling -> conformed label, weighted by fact rows per spelling."""
-    per_state = rows.groupBy("state").agg(F.sum("items").alias("items"))
-    return state_labels(per_state.filter(F.col("state").isNotNull()), "state", "_label")
-
-
 def revenue_by_state(wh: dict[str, DataFrame]) -> DataFrame:
     """Revenue and distinct customers per customer state, largest revenue first.
 
     States are grouped ignoring case, accents and trailing spaces and named by
     their most frequent spelling among the fact rows. Customers are counted
-    distinct per group, so a key listed under two spellings counts once.
+    distinct per group: each customer-level row carries a share of one over
+    the number of rows its key has in the same group (a window over tiny
+    per-key groups), so the shares of a group sum to its distinct keys. The
+    shares travel through the small per-spelling table with the other sums,
+    and the fact below is built once.
     """
     rows = _customer_state_rows(wh)
-    labelled = rows.join(_customer_state_labels(rows), "state", "left")
-    return (labelled.groupBy(F.col("_label").alias("state"))
-            .agg(F.count_distinct("customer_key").alias("customers"),
+    per_key_group = Window.partitionBy("customer_key", fold("state"))
+    shared = rows.withColumn("_share", F.lit(1.0) / F.count(F.lit(1)).over(per_key_group))
+    per_spelling = (shared.groupBy("state")
+                    .agg(F.sum("items").alias("items"), F.sum("revenue").alias("revenue"),
+                         F.sum("_share").alias("customers")))
+    labelled = per_spelling.select(label_in_place(per_spelling, "state", "items", "label"),
+                                   "revenue", "customers")
+    return (labelled.groupBy(F.col("label").alias("state"))
+            .agg(F.round(F.sum("customers")).cast("long").alias("customers"),
                  F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
             .orderBy(F.desc("revenue"), F.asc("state")))
 
