@@ -59,3 +59,30 @@ def test_store_publishes_whole_versions(spark, scratch):
     second = store.publish({"t": spark.range(5)})
     assert first != second and store.current_version() == second
     assert store.read("t").count() == 5
+
+
+def test_checkpoint_folder_falls_back_to_the_warehouse_folder(tmp_path):
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    warehouse = tmp_path / "warehouse"
+    code = (
+        "from pyspark.sql import SparkSession\n"
+        "from starmart.session import ensure_checkpoint_root, run_folder\n"
+        "s = (SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false')\n"
+        f"     .config('spark.sql.warehouse.dir', {str(warehouse)!r}).getOrCreate())\n"
+        "root = ensure_checkpoint_root(s)\n"
+        "folder = run_folder(s, 'probe')\n"
+        "s.range(3).write.parquet(folder)\n"
+        "print(root)\n"
+        "print(folder)\n")
+    conf = tmp_path / "conf"
+    conf.mkdir()
+    # An empty configuration folder: the session starts without a checkpoint folder.
+    env = {**os.environ, "PYTHONPATH": repo, "SPARK_CONF_DIR": str(conf)}
+    out = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True,
+                         text=True, timeout=300, check=True).stdout.split()
+    root, folder = out[-2], out[-1]
+    assert str(warehouse) in root and "_starmart_checkpoints" in root
+    assert folder.startswith(root) and os.path.isdir(folder.removeprefix("file:"))
