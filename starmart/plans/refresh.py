@@ -12,6 +12,8 @@ lost executors.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,7 +155,11 @@ def build_pinned_warehouse(stg: dict[str, DataFrame], *,
         "dim_payment_type": D.dim_payment_type(stg["order_payments"], payment_labels,
                                                bound["order_payments"]),
     }
-    dims = {n: df if n == "dim_date" else df.checkpoint() for n, df in dims.items()}
+    # The dimensions are independent: pin them concurrently.
+    pinned = [n for n in dims if n != "dim_date"]
+    with ThreadPoolExecutor(max_workers=len(pinned)) as pool:
+        for name, df in zip(pinned, pool.map(lambda n: dims[n].checkpoint(), pinned)):
+            dims[name] = df
     fact = fact_sales(stg, dims, status_labels=status_labels, payment_labels=payment_labels,
                       row_bounds=bound)
     return {**dims, "fact_sales": fact.checkpoint()}
