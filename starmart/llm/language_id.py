@@ -16,7 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
+from starmart.llm.pins import with_columns
 from starmart.llm.words import row_chunks
 
 UNKNOWN = "und"
@@ -127,4 +129,4 @@ def identify_languages(texts: DataFrame, profiles: DataFrame, length: int = 400)
                 [*batch.schema.names, "lang_pred", "score"])
 
     texts = texts.drop("lang_pred", "score")
-    return texts.mapInArrow(predict, texts.schema.add("lang_pred", "string").add("score", "double"))
+    return texts.mapInArrow(predict, with_columns(texts, lang_pred=StringType(), score=DoubleType()))

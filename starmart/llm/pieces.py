@@ -19,8 +19,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
+from starmart.llm.pins import with_columns
 from starmart.llm.words import mix, row_chunks
 
 _WORD = re.compile(" +[^ ]*")
@@ -179,8 +180,7 @@ def encode_texts(texts: DataFrame, model_path: str, dropout: float = 0.1, seed:
 
     texts.sparkSession.sparkContext.addFile(model_path)
     texts = texts.drop("pieces")
-    schema = texts.schema.add("pieces", "array<int>")
-    return texts.mapInArrow(encode, schema)
+    return texts.mapInArrow(encode, with_columns(texts, pieces=ArrayType(IntegerType())))
 
 
 def _encode(model: PieceModel, texts: list[str | None], ids: np.ndarray, dropout: float, seed: int,
@@ -242,4 +242,4 @@ def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
 
     encoded.sparkSession.sparkContext.addFile(model_path)
     encoded = encoded.drop("decoded")
-    return encoded.mapInArrow(decode, encoded.schema.add("decoded", "string"))
+    return encoded.mapInArrow(decode, with_columns(encoded, decoded=StringType()))

@@ -1,8 +1,9 @@
-"""Intermediate tables in the cluster's shared checkpoint folder."""
+"""Intermediate tables in the cluster's shared checkpoint folder, and schemas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructField, StructType
 
 from starmart.session import run_folder
 
@@ -16,3 +17,8 @@ def pin(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_columns(df: DataFrame, **columns: DataType) -> StructType:
+    """The schema of ``df`` followed by new columns."""
+    return StructType([*df.schema.fields, *(StructField(name, kind) for name, kind in columns.items())])
