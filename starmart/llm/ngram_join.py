@@ -11,7 +11,7 @@ Two texts link when their sets of distinct word n-grams (shingles) satisfy
 * every remaining pair is verified once on the whole sets.
 
 Groups of near copies are not expanded into all pairs. First each text meets
-one pivot per prefix shingle; then texts meet directly only where a shingle
+one pivot per prefix shingle, of few per group; then texts meet directly only where a shingle
 still joins different components. The links found this way connect exactly
 the texts that all links would connect.
 """
@@ -31,6 +31,7 @@ from starmart.llm.pins import pin
 from starmart.llm.words import distinct, mix, text_chunks
 
 SUFFIX_PARTS = 64
+PIVOT_ORDERS = 8
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -186,23 +187,34 @@ def similar_text_groups(documents: DataFrame, id_col: str = "doc_id", text_col:
     classes = info.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("doc").alias("first"))
     members = pin(info.where("n > 0").select("doc", "n", "h1", "h2").join(classes, ["n", "h1", "h2"])
                   .select("doc", "first"), "members")
-    alone = info.where("n > 0").join(members.where("doc = first").select("doc").distinct(), "doc", "left_semi")
-    tokens = alone.select("doc", "n", F.posexplode("prefix").alias("i", "token"))
-    # One pivot for each shingle that at least two classes hold in their prefixes.
-    pivots = (tokens.groupBy("token").agg(F.min(F.struct("doc", "n", "i")).alias("p"), F.max("doc").alias("last"))
-              .where("p.doc <> last").select("token", "p"))
-    shared = pin(tokens.join(pivots, "token"), "shared")
+    copies = pin(members.where("doc <> first"), "copies")
+    alone = info.where("n > 0").join(copies.select("doc"), "doc", "left_anti")
+    # Set size and place share a column, as these rows are the bulk of what is shuffled.
+    tokens = alone.select("doc", "n", F.posexplode("prefix").alias("i", "token")).select(
+        "token", "doc", (F.shiftleft("n", 32) + F.col("i")).alias("spot"))
+    several = tokens.groupBy("token").count().where("count > 1").select("token")
+    shared = pin(tokens.join(several, "token").select(
+        "token", "doc", F.shiftright("spot", 32).alias("n"), F.expr("spot & 4294967295L").alias("i")), "shared")
+    # One pivot for each shingle, the first of its texts in one of several random orders.
+    # A large group thus meets a few pivots, and hardly any text of it links with none.
+    shuffled = F.xxhash64("doc", F.pmod("token", F.lit(PIVOT_ORDERS)))
+    pivots = shared.groupBy("token").agg(F.min(F.struct(shuffled.alias("h"), "doc", "n", "i")).alias("p"))
+    starred = shared.join(pivots, "token")
 
     def possible(n, i, m, j):
-        """Length and positional filters for a shingle at places i and j of sets of n and m."""
-        reach = F.least(i, j) + 1 + F.least(n - i - 1, m - j - 1)
+        """Length and positional filters for a shingle at places i and j of sets of n and m.
+
+        From the first shingle that linking sets share on, both must still
+        hold the whole overlap, ``t / (1 + t) * (n + m)``.
+        """
         return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
-                & (reach * (100 + percent) >= percent * (n + m)))
+                & ((100 + percent) * F.least(n - i, m - j) >= percent * (n + m)))
 
     at = F.col
-    stars = (shared.where(at("doc") != at("p.doc"))
+    stars = (starred.where(at("doc") != at("p.doc"))
              .where(possible(at("n"), at("i"), at("p.n"), at("p.i")))
-             .select(at("p.doc").alias("a"), at("doc").alias("b")).distinct())
+             .select(F.least("p.doc", "doc").alias("a"), F.greatest("p.doc", "doc").alias("b")).distinct())
+    stars = pin(stars, "stars")
     near = pin(_verified(_suffix_filter(stars, info, percent), docs, width, percent), "links")
     found = connected_components(near)
 
@@ -213,15 +225,15 @@ def similar_text_groups(documents: DataFrame, id_col: str = "doc_id", text_col:
              .where("lo <> hi").select("token"))
     open_rows = pin(labelled.join(mixed, "token", "left_semi"), "open")
     x, y = open_rows.alias("x"), open_rows.alias("y")
-    direct = (x.join(y, (at("x.token") == at("y.token")) & (at("x.doc") < at("y.doc"))
+    direct = pin(x.join(y, (at("x.token") == at("y.token")) & (at("x.doc") < at("y.doc"))
                      & (at("x.component") != at("y.component"))
                      & possible(at("x.n"), at("x.i"), at("y.n"), at("y.i")))
               .select(at("x.doc").alias("a"), at("y.doc").alias("b")).distinct()
-              .join(stars, ["a", "b"], "left_anti"))
+              .join(stars, ["a", "b"], "left_anti"), "direct")
     rest = pin(_verified(_suffix_filter(direct, info, percent), docs, width, percent), "links")
 
-    copies = members.where("doc <> first").select(F.col("first").alias("a"), F.col("doc").alias("b"))
-    groups = connected_components(reduce(DataFrame.unionByName, [near, rest, copies]))
+    equal = copies.select(F.col("first").alias("a"), F.col("doc").alias("b"))
+    groups = connected_components(reduce(DataFrame.unionByName, [near, rest, equal]))
     return (info.select("doc", "n").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
             .select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "doc").alias("component_id")))
