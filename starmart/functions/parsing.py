@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, optionally followed by a space and HH:mm:ss.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 # Optional sign, digits, optional fraction (after trimming spaces).
-DECIMAL_PATTERN = r"^([+-]?)([0-9]+)(\.([0-9]+))?$"
+DECIMAL_PATTERN = r"^([+-]?)([0-9]+)(\.([0-9]+))?\z"
 
 INT_MAX = 2147483647
 INT_MIN = -2147483648

@@ -24,29 +24,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import require_checkpoint_root
+from starmart.session import ensure_checkpoint_root
 
 _ROW_ID_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
-# Tables proven (by an exact row count of their input) to hold at most this
-# many rows are numbered by one window in a single task; larger ones take the
-# distributed range-partitioned path.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-# Tables proven to hold at most this many rows may be broadcast to every task.
-BROADCAST_ROWS = 200_000
-
-
-def fits_single_task(row_bound: int | None) -> bool:
-    """Whether a table with at most ``row_bound`` rows may be numbered in one task."""
-    return row_bound is not None and row_bound <= SINGLE_TASK_ROWS
-
-
-def broadcast_if_bounded(df: DataFrame, row_bound: int | None) -> DataFrame:
-    """Mark ``df`` for broadcast when its proven row bound is small, else leave it to a shuffle join."""
-    return F.broadcast(df) if row_bound is not None and row_bound <= BROADCAST_ROWS else df
-
 
 def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -61,39 +42,39 @@ def number_distinct(keys: DataFrame, order_by: list[str], name: str, *,
 
     ``keys`` must hold each value of ``order_by`` once and nothing else.
     """
-    n = _partition_count(keys, num_partitions)
-    ranged = (keys.repartitionByRange(n, *order_by)
-              .sortWithinPartitions(*order_by)
-              .withColumn("_row_id", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_row_id", _ROW_ID_BITS))
-              .withColumn("_pos", F.col("_row_id").bitwiseAND((1 << _ROW_ID_BITS) - 1)))
+    ranged = _ranged(keys, order_by, num_partitions)
     if keys.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
         # Without exchange reuse the two uses below would each sample their own
         # range bounds; pin one numbering in the shared checkpoint folder.
-        require_checkpoint_root(keys.sparkSession)
+        ensure_checkpoint_root(keys.sparkSession)
         ranged = ranged.checkpoint()
+    return _numbered(ranged, name, start, key_type).select(*order_by, name)
+
+
+def _ranged(df: DataFrame, order_by: list[str], num_partitions: int | None) -> DataFrame:
+    """``df`` sorted over range partitions, with each row's partition and place in it."""
+    return (df.repartitionByRange(_partition_count(df, num_partitions), *order_by)
+            .sortWithinPartitions(*order_by)
+            .withColumn("_row_id", F.monotonically_increasing_id())
+            .withColumn("_part", F.shiftright("_row_id", _ROW_ID_BITS))
+            .withColumn("_pos", F.col("_row_id").bitwiseAND((1 << _ROW_ID_BITS) - 1)))
+
+
+def _numbered(ranged: DataFrame, name: str, start: int, key_type: str) -> DataFrame:
+    """Number ranged rows by adding the sizes of all earlier partitions."""
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
         (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .select(*order_by,
-                    (F.lit(start) + F.col("_offset") + F.col("_pos")).cast(key_type).alias(name)))
+    return ranged.join(F.broadcast(offsets), "_part").withColumn(
+        name, (F.lit(start) + F.col("_offset") + F.col("_pos")).cast(key_type))
 
 
 def with_dense_key(df: DataFrame, order_by: list[str], name: str, *,
                    start: int = 1, key_type: str = "int",
-                   num_partitions: int | None = None,
-                   row_bound: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None) -> DataFrame:
     """Add ``name``, the dense rank from ``start`` of ``order_by`` in binary order.
-
-    ``row_bound`` is a proven upper bound on the rows of ``df`` (for example
-    the exact row count of the table it was built from); when it is small
-    enough, one window numbers the rows and the distributed path is skipped.
     """
-    if fits_single_task(row_bound):
-        w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-        return df.withColumn(name, (F.dense_rank().over(w) + (start - 1)).cast(key_type))
     keys = df.select(*order_by).distinct()
     numbered = number_distinct(keys, order_by, name, start=start, key_type=key_type,
                                num_partitions=num_partitions)
@@ -102,27 +83,24 @@ def with_dense_key(df: DataFrame, order_by: list[str], name: str, *,
     return df.join(numbered, cond, "inner").drop(*[numbered[c] for c in order_by])
 
 
+def with_vocabulary_key(df: DataFrame, label: str, name: str) -> DataFrame:
+    """Add ``name``, the rank from 1 of ``label``, to a table of a few known labels.
+
+    One window numbers all rows, so this is for vocabularies (statuses,
+    payment types), whose size does not follow the data.
+    """
+    return df.withColumn(name, F.dense_rank().over(Window.orderBy(F.col(label).asc_nulls_first())).cast("long"))
+
+
 def with_row_number(df: DataFrame, order_by: list[str], name: str, *,
                     start: int = 1, key_type: str = "long",
-                    num_partitions: int | None = None,
-                    row_bound: int | None = None) -> DataFrame:
+                    num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` numbering every row from ``start`` in ``order_by`` order.
 
     Unlike :func:`with_dense_key`, rows sharing a natural key still get
-    distinct numbers (in an unspecified order among themselves). Copies of a
-    key are told apart by a ``_copy`` index from a window over the key; the
-    shuffle that window needs also co-locates the rows for the join that
-    brings the numbers back. With a small proven ``row_bound`` one window
-    numbers the rows instead.
+    distinct numbers (in an unspecified order among themselves). The rows are
+    range-partitioned once and checkpointed, then numbered in place.
     """
-    if fits_single_task(row_bound):
-        w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-        return df.withColumn(name, (F.row_number().over(w) + (start - 1)).cast(key_type))
-    copies = Window.partitionBy(*order_by).orderBy(*order_by)
-    tagged = df.withColumn("_copy", F.row_number().over(copies))
-    numbered = number_distinct(tagged.select(*order_by, "_copy"), [*order_by, "_copy"], name,
-                               start=start, key_type=key_type, num_partitions=num_partitions)
-    cond = reduce(lambda a, b: a & b,
-                  [tagged[c].eqNullSafe(numbered[c]) for c in [*order_by, "_copy"]])
-    return (tagged.join(numbered, cond, "inner")
-            .drop(*[numbered[c] for c in [*order_by, "_copy"]]).drop("_copy"))
+    ensure_checkpoint_root(df.sparkSession)
+    ranged = _ranged(df, order_by, num_partitions).checkpoint()
+    return _numbered(ranged, name, start, key_type).select(*df.columns, name)

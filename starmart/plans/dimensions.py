@@ -6,8 +6,7 @@ casts to the declared types once the column checks have run.
 
 Surrogate keys are dense ranks in ascending binary order of the natural key
 (see :mod:`starmart.operators.keys`), so a rebuild from the same input gives
-the same keys. ``row_bound``, an exact row count of the staging input, lets a
-small dimension be numbered in one task.
+the same keys.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from starmart.functions.calendar import calendar_columns
 from starmart.functions.parsing import parse_rounded_int
 from starmart.functions.text import UNKNOWN_CATEGORY_EN, UNKNOWN_CATEGORY_PT
 from starmart.operators.conform import collated_equals, conformed_labels
-from starmart.operators.keys import with_dense_key
+from starmart.operators.keys import with_dense_key, with_vocabulary_key
 
 DEFAULT_CALENDAR = (dt.date(2016, 1, 1), dt.date(2019, 12, 31))
 
@@ -49,7 +48,7 @@ def dim_date(spark: SparkSession, start: dt.date | str = DEFAULT_CALENDAR[0],
     return date_spine(spark, start, end).select(*[c.alias(n) for n, c in cols.items()])
 
 
-def dim_customer(buyers: DataFrame, row_bound: int | None = None) -> DataFrame:
+def dim_customer(buyers: DataFrame) -> DataFrame:
     """One row per distinct (id, unique id, zip, city, state); null ids left out.
 
     Distinctness is over all five columns, so an id carrying two attribute
@@ -62,13 +61,12 @@ def dim_customer(buyers: DataFrame, row_bound: int | None = None) -> DataFrame:
                     F.col("customer_city").alias("city"),
                     F.col("customer_state").alias("state"))
             .distinct())
-    keyed = with_dense_key(rows, ["customer_id"], "customer_key", key_type="long",
-                           row_bound=row_bound)
+    keyed = with_dense_key(rows, ["customer_id"], "customer_key", key_type="long")
     return keyed.select("customer_key", "customer_id", "customer_unique_id",
                         "zip_prefix", "city", "state")
 
 
-def dim_seller(sellers: DataFrame, row_bound: int | None = None) -> DataFrame:
+def dim_seller(sellers: DataFrame) -> DataFrame:
     """One row per distinct (id, zip, city, state); null ids left out."""
     rows = (sellers.filter(F.col("seller_id").isNotNull())
             .select("seller_id",
@@ -76,8 +74,7 @@ def dim_seller(sellers: DataFrame, row_bound: int | None = None) -> DataFrame:
                     F.col("seller_city").alias("city"),
                     F.col("seller_state").alias("state"))
             .distinct())
-    keyed = with_dense_key(rows, ["seller_id"], "seller_key", key_type="long",
-                           row_bound=row_bound)
+    keyed = with_dense_key(rows, ["seller_id"], "seller_key", key_type="long")
     return keyed.select("seller_key", "seller_id", "zip_prefix", "city", "state")
 
 
@@ -110,8 +107,7 @@ def fill_category_labels(products: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("category_en", F.coalesce("category_en", F.lit(UNKNOWN_CATEGORY_EN))))
 
 
-def dim_product(products: DataFrame, translation: DataFrame,
-                row_bound: int | None = None) -> DataFrame:
+def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
     """One row per products row, with labels, parsed measures and a key.
 
     There is no de-duplication and no null-id filter: a repeated or null
@@ -125,8 +121,7 @@ def dim_product(products: DataFrame, translation: DataFrame,
         parse_rounded_int("product_height_cm").alias("height_cm"),
         parse_rounded_int("product_width_cm").alias("width_cm"),
         parse_rounded_int("product_photos_qty").alias("photo_count"))
-    keyed = with_dense_key(rows, ["product_id"], "product_key", key_type="long",
-                           row_bound=row_bound)
+    keyed = with_dense_key(rows, ["product_id"], "product_key", key_type="long")
     return keyed.select("product_key", "product_id", "category_pt", "category_en",
                         "weight_g", "length_cm", "height_cm", "width_cm", "photo_count")
 
@@ -141,26 +136,22 @@ def payment_type_labels(payments: DataFrame) -> DataFrame:
     return conformed_labels(payments, "payment_type", "label")
 
 
-def dim_order_status(purchases: DataFrame, labels: DataFrame | None = None,
-                     row_bound: int | None = None) -> DataFrame:
+def dim_order_status(purchases: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """One row per status group, named by its most frequent spelling.
 
     ``is_delivered`` is 1 for the group of ``delivered``.
     """
     labels = status_labels(purchases) if labels is None else labels
     statuses = labels.select("status").distinct()
-    keyed = with_dense_key(statuses, ["status"], "status_key", key_type="long",
-                           row_bound=row_bound)
+    keyed = with_vocabulary_key(statuses, "status", "status_key")
     delivered = collated_equals(F.col("status"), F.lit("delivered"))
     return keyed.select("status_key", "status",
                         F.when(delivered, 1).otherwise(0).alias("is_delivered"))
 
 
-def dim_payment_type(payments: DataFrame, labels: DataFrame | None = None,
-                     row_bound: int | None = None) -> DataFrame:
+def dim_payment_type(payments: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """One row per payment type group, named by its most frequent spelling."""
     labels = payment_type_labels(payments) if labels is None else labels
     types = labels.select(F.col("label").alias("payment_type")).distinct()
-    keyed = with_dense_key(types, ["payment_type"], "payment_key", key_type="long",
-                           row_bound=row_bound)
+    keyed = with_vocabulary_key(types, "payment_type", "payment_key")
     return keyed.select("payment_key", "payment_type")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import date_key
 from starmart.functions.parsing import parse_timestamp
 from starmart.operators.aggregates import dominant_value
-from starmart.operators.keys import broadcast_if_bounded, with_row_number
+from starmart.operators.keys import with_row_number
 
 # Reasons an order item does not reach the fact, in the order they are tested.
 DROP_REASONS = ("unknown_order", "no_purchase_time", "no_status",
@@ -100,7 +100,7 @@ def order_level(purchases: DataFrame, status_labels: DataFrame,
     orders = orders.filter(F.col("purchased_at").isNotNull() & F.col("order_status").isNotNull())
     status_keys = (status_labels.join(dim_status.select("status", "status_key"), "status")
                    .select("order_status", "status_key"))
-    return (orders.join(status_keys, "order_status")
+    return (orders.join(F.broadcast(status_keys), "order_status")
             .select("order_id", "customer_id", "status_key",
                     date_key(F.to_date("purchased_at")).alias("date_key"),
                     "delivery_days", "days_late"))
@@ -125,30 +125,19 @@ def lookup_keys(items: DataFrame, purchases: DataFrame, dim_customer: DataFrame,
 
 def fact_sales(stg: dict[str, DataFrame], dims: dict[str, DataFrame], *,
                status_labels: DataFrame, payment_labels: DataFrame,
-               number_rows: bool = True,
-               row_bounds: dict[str, int] | None = None) -> DataFrame:
+               number_rows: bool = True) -> DataFrame:
     """The sales fact, one row per kept order item, as built (before casts).
 
     ``sales_key`` numbers rows from 1 in ``(order_id, order_item_id)`` order;
     with ``number_rows=False`` it is left out, which saves a range shuffle
-    for callers that only aggregate the fact. ``row_bounds`` are exact row
-    counts of the staging inputs: dimensions proven small are broadcast into
-    the joins, larger ones are joined by shuffle, and the item count bounds
-    the fact for numbering.
+    for callers that only aggregate the fact. The maps of statuses and payment
+    types are vocabularies and are broadcast, as most orders share one status;
+    how customers, products and sellers are joined is left to Spark.
     """
-    bounds = row_bounds or {}
-
-    def dim(name: str, table: str, *cols: str) -> DataFrame:
-        return broadcast_if_bounded(dims[name].select(*cols), bounds.get(table))
-
-    # Label maps hold one row per distinct spelling, at most one per input row.
-    status_labels = broadcast_if_bounded(status_labels, bounds.get("purchases"))
-    payment_labels = broadcast_if_bounded(payment_labels, bounds.get("order_payments"))
     orders = order_level(stg["purchases"], status_labels, dims["dim_order_status"])
-    orders = orders.join(dim("dim_customer", "buyers", "customer_id", "customer_key"),
-                         "customer_id")
-    payment = dominant_payment(stg["order_payments"], payment_labels,
-                               dims["dim_payment_type"]).select("order_id", "payment_key")
+    orders = orders.join(dims["dim_customer"].select("customer_id", "customer_key"), "customer_id")
+    payment = dominant_payment(stg["order_payments"], F.broadcast(payment_labels),
+                               F.broadcast(dims["dim_payment_type"])).select("order_id", "payment_key")
     review = best_review(stg["order_reviews"])
     items = stg["order_items"].select("order_id", "order_item_id", "product_id",
                                       "seller_id", "price", "freight_value")
@@ -156,8 +145,8 @@ def fact_sales(stg: dict[str, DataFrame], dims: dict[str, DataFrame], *,
             .join(orders, "order_id")
             .join(payment, "order_id", "left")
             .join(review, "order_id", "left")
-            .join(dim("dim_product", "products", "product_id", "product_key"), "product_id")
-            .join(dim("dim_seller", "sellers", "seller_id", "seller_key"), "seller_id")
+            .join(dims["dim_product"].select("product_id", "product_key"), "product_id")
+            .join(dims["dim_seller"].select("seller_id", "seller_key"), "seller_id")
             .select("order_id", "order_item_id", "date_key", "customer_key",
                     "product_key", "seller_key", "status_key", "payment_key",
                     F.lit(1).alias("quantity"),
@@ -167,8 +156,7 @@ def fact_sales(stg: dict[str, DataFrame], dims: dict[str, DataFrame], *,
                     "delivery_days", "days_late", "review_score"))
     if not number_rows:
         return fact
-    keyed = with_row_number(fact, ["order_id", "order_item_id"], "sales_key",
-                            row_bound=bounds.get("order_items"))
+    keyed = with_row_number(fact, ["order_id", "order_item_id"], "sales_key")
     return keyed.select("sales_key", *fact.columns)
 
 

@@ -26,9 +26,9 @@ from starmart.plans.fact import fact_drop_report, fact_sales
 from starmart.plans.quality import (ValidationError, quality_gate, staging_profile,
                                     validation_report)
 from starmart.plans.staging import clean_staging, cleaning_changes
-from starmart.plans.warehouse import conform, row_bounds
-from starmart.session import require_checkpoint_root
-from starmart.sources.csv import MULTILINE_TABLES, read_csv, split_corrupt
+from starmart.plans.warehouse import conform
+from starmart.session import ensure_checkpoint_root
+from starmart.sources.csv import read_csv, split_corrupt
 from starmart.sources.schemas import STAGING_SCHEMAS, STAGING_TABLES, WAREHOUSE_TABLES
 from starmart.sources.store import TableStore
 from starmart.sources.tables import table_path, write_table
@@ -65,10 +65,11 @@ def land_staging(spark: SparkSession, csv_root: str, staging_root: str,
     the schema go to ``<table>__malformed`` with their raw text. Returns
     ``(table_name, rows_loaded, rows_malformed)`` read back from storage.
     """
+    ensure_checkpoint_root(spark)
     tables = {}
     for name in names:
-        landed = read_csv(spark, f"{csv_root.rstrip('/')}/{name}", STAGING_SCHEMAS[name],
-                          multiline=name in MULTILINE_TABLES)
+        # Parsed once: both tables below are written from the checkpointed rows.
+        landed = read_csv(spark, f"{csv_root.rstrip('/')}/{name}", STAGING_SCHEMAS[name]).checkpoint()
         good, bad = split_corrupt(landed)
         tables[name] = good
         tables[f"{name}__malformed"] = bad
@@ -138,30 +139,25 @@ def build_pinned_warehouse(stg: dict[str, DataFrame], *,
     dimensions, so its keys are exactly those stored in the dimensions.
     """
     spark = stg["purchases"].sparkSession
-    require_checkpoint_root(spark)
-    bound = row_bounds(stg)
+    ensure_checkpoint_root(spark)
     # The label maps and the calendar are small and deterministic: recomputing
     # them is cheaper than pinning them.
     status_labels = D.status_labels(stg["purchases"])
     payment_labels = D.payment_type_labels(stg["order_payments"])
     dims = {
         "dim_date": D.dim_date(spark, *calendar),
-        "dim_customer": D.dim_customer(stg["buyers"], bound["buyers"]),
-        "dim_seller": D.dim_seller(stg["sellers"], bound["sellers"]),
-        "dim_product": D.dim_product(stg["products"], stg["category_translation"],
-                                     bound["products"]),
-        "dim_order_status": D.dim_order_status(stg["purchases"], status_labels,
-                                               bound["purchases"]),
-        "dim_payment_type": D.dim_payment_type(stg["order_payments"], payment_labels,
-                                               bound["order_payments"]),
+        "dim_customer": D.dim_customer(stg["buyers"]),
+        "dim_seller": D.dim_seller(stg["sellers"]),
+        "dim_product": D.dim_product(stg["products"], stg["category_translation"]),
+        "dim_order_status": D.dim_order_status(stg["purchases"], status_labels),
+        "dim_payment_type": D.dim_payment_type(stg["order_payments"], payment_labels),
     }
     # The dimensions are independent: pin them concurrently.
     pinned = [n for n in dims if n != "dim_date"]
     with ThreadPoolExecutor(max_workers=len(pinned)) as pool:
         for name, df in zip(pinned, pool.map(lambda n: dims[n].checkpoint(), pinned)):
             dims[name] = df
-    fact = fact_sales(stg, dims, status_labels=status_labels, payment_labels=payment_labels,
-                      row_bounds=bound)
+    fact = fact_sales(stg, dims, status_labels=status_labels, payment_labels=payment_labels)
     return {**dims, "fact_sales": fact.checkpoint()}
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans import dimensions as D
-from starmart.operators.quality import union_all
 from starmart.plans.fact import fact_sales
 from starmart.sources.schemas import WAREHOUSE_CONTRACTS, WAREHOUSE_TABLES
 
@@ -23,25 +22,13 @@ from starmart.sources.schemas import WAREHOUSE_CONTRACTS, WAREHOUSE_TABLES
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Cast a built table to its declared column types, in declared order.
 
-    Columns missing from ``df`` (such as ``sales_key`` of an unnumbered fact)
-    are skipped.
+    A column missing from ``df`` takes its declared default; without one it is
+    skipped (such as ``sales_key`` of an unnumbered fact). Nulls are kept, for
+    the column checks to find.
     """
     present = set(df.columns)
-    return df.select(*[F.col(c.name).cast(c.dtype).alias(c.name)
-                       for c in WAREHOUSE_CONTRACTS[table] if c.name in present])
-
-
-def row_bounds(stg: dict[str, DataFrame]) -> dict[str, int]:
-    """Exact row counts of the staging inputs, upper bounds for the tables built from them.
-
-    Counting a staging scan reads only Parquet metadata, so the bounds are
-    cheap; they let small tables be keyed in one task (see
-    :func:`starmart.operators.keys.fits_single_task`).
-    """
-    names = ("buyers", "sellers", "products", "purchases", "order_payments", "order_items")
-    counts = union_all([stg[n].agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit(n).alias("t"), "n") for n in names]).collect()
-    return {r["t"]: int(r["n"]) for r in counts}
+    return df.select(*[(F.col(c.name) if c.name in present else F.lit(c.default)).cast(c.dtype).alias(c.name)
+                       for c in WAREHOUSE_CONTRACTS[table] if c.name in present or c.default is not None])
 
 
 class LazyTables(Mapping):
@@ -72,7 +59,6 @@ def build_warehouse_raw(stg: dict[str, DataFrame], *,
                         number_fact: bool = True) -> Mapping[str, DataFrame]:
     """The seven warehouse tables as built, before the casts to declared types."""
     spark = stg["purchases"].sparkSession
-    bound = row_bounds(stg)
     labels = LazyTables({
         "status": lambda: D.status_labels(stg["purchases"]),
         "payment": lambda: D.payment_type_labels(stg["order_payments"]),
@@ -81,19 +67,15 @@ def build_warehouse_raw(stg: dict[str, DataFrame], *,
 
     def fact() -> DataFrame:
         return fact_sales(stg, tables, status_labels=labels["status"],
-                          payment_labels=labels["payment"], number_rows=number_fact,
-                          row_bounds=bound)
+                          payment_labels=labels["payment"], number_rows=number_fact)
 
     tables = LazyTables({
         "dim_date": lambda: D.dim_date(spark, *calendar),
-        "dim_customer": lambda: D.dim_customer(stg["buyers"], bound["buyers"]),
-        "dim_seller": lambda: D.dim_seller(stg["sellers"], bound["sellers"]),
-        "dim_product": lambda: D.dim_product(stg["products"], stg["category_translation"],
-                                             bound["products"]),
-        "dim_order_status": lambda: D.dim_order_status(stg["purchases"], labels["status"],
-                                                       bound["purchases"]),
-        "dim_payment_type": lambda: D.dim_payment_type(stg["order_payments"], labels["payment"],
-                                                       bound["order_payments"]),
+        "dim_customer": lambda: D.dim_customer(stg["buyers"]),
+        "dim_seller": lambda: D.dim_seller(stg["sellers"]),
+        "dim_product": lambda: D.dim_product(stg["products"], stg["category_translation"]),
+        "dim_order_status": lambda: D.dim_order_status(stg["purchases"], labels["status"]),
+        "dim_payment_type": lambda: D.dim_payment_type(stg["order_payments"], labels["payment"]),
         "fact_sales": fact,
     })
     return tables

@@ -82,16 +82,20 @@ PROFILED_TABLES = ("buyers", "purchases", "order_items", "products", "sellers",
 
 @dataclass(frozen=True)
 class ColumnRule:
-    """Declared type of a warehouse column, its nullability and text length."""
+    """Declared type of a warehouse column, its nullability, text length and default.
+
+    The default fills a column that the source leaves out, never a null.
+    """
 
     name: str
     dtype: T.DataType
     not_null: bool = False
     max_length: int | None = None
+    default: int | None = None
 
 
-def _col(name, dtype, not_null=False, max_length=None) -> ColumnRule:
-    return ColumnRule(name, dtype, not_null, max_length)
+def _col(name, dtype, not_null=False, max_length=None, default=None) -> ColumnRule:
+    return ColumnRule(name, dtype, not_null, max_length, default)
 
 
 INT, BIGINT, SMALLINT, TINYINT = T.IntegerType(), T.LongType(), T.ShortType(), T.ByteType()
@@ -140,7 +144,7 @@ WAREHOUSE_CONTRACTS: dict[str, tuple[ColumnRule, ...]] = {
     "dim_order_status": (
         _col("status_key", INT, True),
         _col("status", STRING, True, 30),
-        _col("is_delivered", TINYINT, True),
+        _col("is_delivered", TINYINT, True, default=0),
     ),
     "dim_payment_type": (
         _col("payment_key", INT, True),
@@ -156,9 +160,9 @@ WAREHOUSE_CONTRACTS: dict[str, tuple[ColumnRule, ...]] = {
         _col("seller_key", INT, True),
         _col("status_key", INT, True),
         _col("payment_key", INT),
-        _col("quantity", INT, True),
+        _col("quantity", INT, True, default=1),
         _col("unit_price", MONEY, True),
-        _col("freight", MONEY, True),
+        _col("freight", MONEY, True, default=0),
         _col("total_amount", MONEY, True),
         _col("delivery_days", INT),
         _col("days_late", INT),

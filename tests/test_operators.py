@@ -18,12 +18,6 @@ from starmart.operators.history import versions
 from starmart.operators.quality import failed_rules, unique_violations
 
 
-@pytest.fixture()
-def distributed(monkeypatch):
-    """Force the range-partitioned key path whatever the table size."""
-    monkeypatch.setattr(K, "fits_single_task", lambda bound: False)
-
-
 def _ids(spark, n=300, seed=7):
     rnd = random.Random(seed)
     ids = [f"{rnd.getrandbits(64):016x}" for _ in range(n)]
@@ -32,7 +26,7 @@ def _ids(spark, n=300, seed=7):
     return spark.createDataFrame(rows, "k string").repartition(5)
 
 
-def test_dense_key_paths_agree_with_brute_force(spark, distributed):
+def test_dense_keys_agree_with_brute_force(spark):
     df = _ids(spark)
     keyed = K.with_dense_key(df, ["k"], "key", num_partitions=4).collect()
     distinct = sorted({r["k"] for r in keyed}, key=lambda v: (v is not None, (v or "").encode()))
@@ -41,19 +35,7 @@ def test_dense_key_paths_agree_with_brute_force(spark, distributed):
     assert all(r["key"] == want[r["k"]] for r in keyed)
 
 
-def test_dense_key_single_window_path(spark):
-    df = _ids(spark)
-    a = {(r["k"], r["key"]) for r in K.with_dense_key(df, ["k"], "key", row_bound=10).collect()}
-    K_fits = K.fits_single_task
-    try:
-        K.fits_single_task = lambda bound: False
-        b = {(r["k"], r["key"]) for r in K.with_dense_key(df, ["k"], "key").collect()}
-    finally:
-        K.fits_single_task = K_fits
-    assert a == b
-
-
-def test_row_number_gives_distinct_ordered_numbers(spark, distributed):
+def test_row_number_gives_distinct_ordered_numbers(spark):
     rows = [("o1", 1), ("o1", 2), ("o1", 2), ("o2", 1), ("o0", 5), ("o2", 1), ("o2", 1)]
     df = spark.createDataFrame(rows, "order_id string, item int").repartition(3)
     out = K.with_row_number(df, ["order_id", "item"], "n", start=11).collect()
@@ -69,7 +51,7 @@ def test_parse_timestamp_is_strict(spark):
         "2017-10-01": dt.datetime(2017, 10, 1),
         "2017/08/13 05:38:50": None, "17/08/2017 18:42:20": None,
         "2017-09-31 10:00:00": None, "2017-02-29 01:00:00": None,
-        " 2017-10-01 00:00:00": None, "2017-10-01T10:00:00": None, "": None, None: None,
+        " 2017-10-01 00:00:00": None, "2017-10-01T10:00:00": None, "2017-01-01\n": None, "": None, None: None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r["s"]: r["t"] for r in df.select("s", parse_timestamp("s").alias("t")).collect()}
@@ -80,7 +62,7 @@ def test_parse_rounded_int(spark):
     cases = {"1250.5": 1251, "-2.5": -3, " 42 ": 42, "007": 7, "2.4999999999": 2,
              "+3.50": 4, "2147483647": 2147483647, "2147483648": None, "-2147483648": -2147483648,
              "99999999999999999999": None, "1e3": None, "abc": None, "": None, "  ": None,
-             "1.": None, ".5": None, None: None}
+             "1.": None, ".5": None, "12\n": None, "12\r": None, None: None}
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r["s"]: r["v"] for r in df.select("s", parse_rounded_int("s").alias("v")).collect()}
     assert got == cases
@@ -125,7 +107,7 @@ def test_conformed_labels_and_lookup(spark):
                      " canceled": None, None: None}
 
 
-def test_history_versions_match_brute_force(spark, distributed):
+def test_history_versions_match_brute_force(spark):
     rnd = random.Random(11)
     events = []
     for person in range(30):
@@ -160,7 +142,7 @@ def test_failed_rules_sorted_without_nulls(spark):
     assert [r["f"] for r in out] == [["z_rule"], ["a_rule"], ["m_rule"]]
 
 
-def test_dense_keys_without_exchange_reuse(spark, distributed):
+def test_dense_keys_without_exchange_reuse(spark):
     df = _ids(spark)
     want = {(r["k"], r["key"]) for r in K.with_dense_key(df, ["k"], "key", num_partitions=4).collect()}
     spark.conf.set("spark.sql.exchange.reuse", "false")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starmart.operators import keys as K
 from starmart.plans import jobs, reports
+from starmart.plans.warehouse import conform
 
 
 def _plan(df) -> str:
@@ -26,18 +26,31 @@ def test_scans_prune_columns_and_push_filters(spark, sf_medium):
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan
 
 
-def test_large_fact_is_numbered_without_single_partition_window(spark, sf_medium, monkeypatch):
-    monkeypatch.setattr(K, "fits_single_task", lambda bound: False)
-    monkeypatch.setattr(K, "BROADCAST_ROWS", -1)
+def test_fact_is_numbered_from_one_without_gaps(spark, sf_medium):
     fact = jobs.fact_sales_job(spark, sf_medium)
-    plan = fact._jdf.queryExecution().optimizedPlan().toString()
-    # The only global windows left run over per-partition size tables.
-    assert "RepartitionByExpression" in plan
     keys = fact.agg(F.count("*").alias("n"), F.count_distinct("sales_key").alias("d"),
                     F.max("sales_key").alias("m")).first()
     assert keys["n"] == keys["d"] == keys["m"]
 
 
+def test_orders_are_never_shuffled_by_status(spark, sf_medium):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = jobs.reporting_warehouse(spark, sf_medium)
+        joins = [line for line in _plan(tables["fact_sales"]).splitlines() if "SortMergeJoin [order_status" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert joins == []
+
+
+def test_missing_columns_take_their_defaults(spark):
+    row = spark.createDataFrame([("delivered", 1)], "status string, status_key int")
+    assert conform(row, "dim_order_status").first()["is_delivered"] == 0
+    given = row.selectExpr("*", "cast(null as tinyint) as is_delivered")
+    assert conform(given, "dim_order_status").first()["is_delivered"] is None
+
+
 def test_revenue_laws(spark, sf_medium):
     wh = jobs.reporting_warehouse(spark, sf_medium)
     total = reports.fact_totals(wh).first()["revenue"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.refresh import land_staging
 from starmart.sources.csv import read_csv
-from starmart.sources.schemas import STAGING_SCHEMAS
+from starmart.sources.schemas import STAGING_SCHEMAS, STAGING_TABLES
 from starmart.sources.store import TableStore
 
 # Made-up review export: a quoted comma, doubled quotes, an embedded CRLF and
@@ -52,6 +52,22 @@ def test_landing_sets_malformed_records_aside(spark, scratch):
     assert bad.filter(F.col("_corrupt_record").contains("five")).count() == 1
 
 
+def test_line_breaks_and_quotes_survive_in_every_table(spark, scratch):
+    # Made-up text that an export could hold in any of its text columns.
+    text = 'one\r\ntwo\n"three", four'
+    names = [name for name in STAGING_SCHEMAS if name in STAGING_TABLES]
+    for name in names:
+        fields = STAGING_SCHEMAS[name].fields
+        cells = ['"' + text.replace('"', '""') + '"' if f.dataType.typeName() == "string" else "7" for f in fields]
+        _write(f"{scratch}/all", name, ",".join(f.name for f in fields) + "\n" + (",".join(cells) + "\n") * 2)
+    counts = land_staging(spark, f"{scratch}/all", f"{scratch}/landed", names=names).collect()
+    assert sorted(tuple(r) for r in counts) == sorted((name, 2, 0) for name in names)
+    store = TableStore(spark, f"{scratch}/landed")
+    for name in names:
+        for row in store.read(name).collect():
+            assert {v for v in row if isinstance(v, str)} == {text}
+
+
 def test_store_publishes_whole_versions(spark, scratch):
     store = TableStore(spark, f"{scratch}/store")
     assert store.current_version() is None
