@@ -27,7 +27,6 @@ from starmart.llm.words import mix, row_chunks
 _WORD = re.compile(" +[^ ]*")
 LONG_WORD = 48
 _NEVER = np.iinfo(np.int64).max
-CHUNK_BYTES = 6_000_000
 
 
 class PieceModel:
@@ -94,9 +93,10 @@ def segment(model: PieceModel, words: list[str], salts: np.ndarray, dropout: flo
         pieces[heads[i]:heads[i] + len(found)], filled[heads[i]:heads[i] + len(found)] = found, True
 
     short = np.flatnonzero(np.repeat(sizes <= LONG_WORD, sizes))
-    word, symbol = np.repeat(np.arange(len(words)), sizes)[short], symbol[short]
-    start = short - heads[word]
-    end, made, order = start + 1, np.full(len(word), -1), np.full(len(word), _NEVER)
+    word, symbol = np.repeat(np.arange(len(words), dtype=np.int32), sizes)[short], symbol[short]
+    start = (short - heads[word]).astype(np.int32)
+    end, made = start + 1, np.full(len(word), -1, dtype=np.int32)
+    order = np.full(len(word), _NEVER)
 
     def propose(at: np.ndarray) -> None:
         """Note what the symbols ``at`` these places form with the next one, and how soon."""
@@ -171,12 +171,11 @@ def encode_texts(texts: DataFrame, model_path: str, dropout: float = 0.1, seed:
         model = load_model(model_path)
         for batch in batches:
             ids = np.array([hash(i) for i in batch.column("doc_id").fill_null(0).to_pylist()], dtype=np.int64)
-            parts = []
-            for first, last in row_chunks(batch.column("text"), CHUNK_BYTES):
-                texts = batch.column("text").slice(first, last - first).to_pylist()
-                parts.append(_encode(model, texts, ids[first:last].view(np.uint64), dropout, seed, variants))
-            column = pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "pieces"])
+            for first, last in row_chunks(batch.column("text")):
+                part = batch.slice(first, last - first)
+                column = _encode(model, part.column("text").to_pylist(), ids[first:last].view(np.uint64),
+                                 dropout, seed, variants)
+                yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, "pieces"])
 
     texts.sparkSession.sparkContext.addFile(model_path)
     texts = texts.drop("pieces")
