@@ -68,20 +68,28 @@ def _ranked(grams: np.ndarray, length: int) -> np.ndarray:
 def learn_profiles(texts: DataFrame, length: int = 400) -> DataFrame:
     """Profiles (``lang``, ``gram``, ``rank``) counted over all ``texts`` (``text``, ``lang``)."""
 
+    def summed(lang: str, parts: list[np.ndarray]) -> pa.RecordBatch:
+        values, counts = np.concatenate(parts, axis=1)
+        order = np.argsort(values)
+        values, counts = values[order], counts[order]
+        firsts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(firsts), pa.string()), pa.array(values[firsts]),
+             pa.array(np.add.reduceat(counts, firsts))], ["lang", "gram", "n"])
+
     def count(batches):
+        waiting: dict[str, list[np.ndarray]] = {}
+        size = 0
         for batch in batches:
-            langs = batch.column("lang").to_pylist()
-            grams: dict[str, list[np.ndarray]] = {}
-            for lang, found in zip(langs, text_ngrams(batch.column("text")), strict=True):
+            for lang, found in zip(batch.column("lang").to_pylist(), text_ngrams(batch.column("text")), strict=True):
                 values, counts = np.unique(found, return_counts=True)
-                grams.setdefault(lang, []).append(np.stack([values.view(np.int64), counts]))
-            for lang, parts in grams.items():
-                values, counts = np.concatenate(parts, axis=1)
-                unique, where = np.unique(values, return_inverse=True)
-                total = np.bincount(where, weights=counts, minlength=len(unique)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(unique), pa.string()), pa.array(unique), pa.array(total)],
-                    ["lang", "gram", "n"])
+                if len(values):
+                    waiting.setdefault(lang, []).append(np.stack([values.view(np.int64), counts]))
+                    size += len(values)
+                if size > 1_000_000:
+                    yield from (summed(*item) for item in waiting.items())
+                    waiting, size = {}, 0
+        yield from (summed(*item) for item in waiting.items())
 
     counted = (texts.where("lang is not null").select("text", "lang")
                .mapInArrow(count, "lang string, gram bigint, n bigint")
