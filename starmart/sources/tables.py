@@ -3,7 +3,7 @@
 A layer is a folder holding one Parquet table per name. Writes always replace
 (``overwrite``) so that a rerun leaves one copy, never two. Publishing a set
 of tables that readers must see together goes through
-:mod:`starmart.sources.snapshots`.
+:mod:`starmart.sources.store`.
 """
 
 from __future__ import annotations

@@ -30,6 +30,9 @@ from starmart.sources.schemas import STAGING_SCHEMAS
 from starmart.sources.store import TableStore
 
 
+ARRIVAL = "_arrival"
+
+
 def read_stream(spark: SparkSession, source_dir: str, table: str,
                 files_per_batch: int | None = None) -> DataFrame:
     """A staging table arriving as Parquet files in ``source_dir``."""
@@ -50,6 +53,12 @@ def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint_
     return writer.start()
 
 
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """Add when each row arrived: its file's time and name, and its place in the file."""
+    return stream.withColumn(ARRIVAL, F.struct("_metadata.file_modification_time", "_metadata.file_name",
+                                               "_metadata.row_index"))
+
+
 def _existing_keys(spark: SparkSession, sink_dir: str, keys: list[str]) -> DataFrame | None:
     try:
         return spark.read.parquet(sink_dir).select(*keys)
@@ -58,8 +67,13 @@ def _existing_keys(spark: SparkSession, sink_dir: str, keys: list[str]) -> DataF
 
 
 def _append_new(batch: DataFrame, sink_dir: str, keys: list[str]) -> None:
-    """Append rows whose key is not in the sink yet (one row per key)."""
-    rows = batch.dropDuplicates(keys)
+    """Append rows whose key is not in the sink yet, the first arrival of each key.
+
+    ``batch`` carries the rows' arrival (see :func:`with_arrival`), which is not written.
+    """
+    columns = [c for c in batch.columns if c != ARRIVAL]
+    rows = (batch.groupBy(*keys).agg(F.min_by(F.struct(*columns), ARRIVAL).alias("first"))
+            .select("first.*"))
     seen = _existing_keys(batch.sparkSession, sink_dir, keys)
     if seen is not None:
         rows = rows.join(seen, keys, "left_anti")
@@ -69,7 +83,8 @@ def _append_new(batch: DataFrame, sink_dir: str, keys: list[str]) -> None:
 def parsed_orders(orders: DataFrame) -> DataFrame:
     """Orders with their five times parsed as zone-less timestamps."""
     return orders.select("order_id", "customer_id", "order_status",
-                         *[parse_timestamp(src).alias(dst) for src, dst in ORDER_TIMES.items()])
+                         *[parse_timestamp(src).alias(dst) for src, dst in ORDER_TIMES.items()],
+                         *[c for c in orders.columns if c == ARRIVAL])
 
 
 def start_order_ingest(spark: SparkSession, source_dir: str, sink_dir: str,
@@ -80,7 +95,7 @@ def start_order_ingest(spark: SparkSession, source_dir: str, sink_dir: str,
     Dates are parsed on the way in. An order id already in the sink is not
     written again, also when a micro-batch is replayed after a restart.
     """
-    orders = parsed_orders(read_stream(spark, source_dir, "purchases", files_per_batch))
+    orders = parsed_orders(with_arrival(read_stream(spark, source_dir, "purchases", files_per_batch)))
     return _start(orders, lambda batch, _id: _append_new(batch, sink_dir, ["order_id"]),
                   checkpoint_dir, available_now=available_now)
 
@@ -89,7 +104,7 @@ def start_review_landing(spark: SparkSession, source_dir: str, sink_dir: str,
                          checkpoint_dir: str, *, files_per_batch: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Append each review, identified by ``(review_id, order_id)``, once."""
-    reviews = read_stream(spark, source_dir, "order_reviews", files_per_batch)
+    reviews = with_arrival(read_stream(spark, source_dir, "order_reviews", files_per_batch))
     return _start(reviews,
                   lambda batch, _id: _append_new(batch, sink_dir, ["review_id", "order_id"]),
                   checkpoint_dir, available_now=available_now)

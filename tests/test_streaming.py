@@ -68,3 +68,14 @@ def test_order_windows_put_each_order_in_seven_windows(spark, scratch):
     assert windows.count() == 7
     assert windows.agg(F.min("window_start"), F.max("window_end")).first() == (
         dt.datetime(2017, 11, 24), dt.datetime(2017, 12, 7))
+
+
+def test_first_arrival_wins_within_a_batch(spark, scratch):
+    source, sink = f"{scratch}/in", f"{scratch}/out"
+    # Made-up order that arrives four times before the first batch.
+    for statuses in (("created", "approved"), ("shipped", "delivered")):
+        _arrive(spark, source, "purchases", [_order("o1", status, "2017-12-01 10:00:00") for status in statuses])
+    S.start_order_ingest(spark, source, sink, f"{scratch}/ckpt").awaitTermination()
+    rows = spark.read.parquet(sink).collect()
+    assert [(r["order_id"], r["order_status"]) for r in rows] == [("o1", "created")]
+    assert "_arrival" not in rows[0].asDict()
