@@ -6,7 +6,6 @@ import datetime as dt
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.numeric import exact_ratio
