@@ -12,8 +12,10 @@ Two texts link when their sets of distinct word n-grams (shingles) satisfy
 
 Groups of near copies are not expanded into all pairs. First each text meets
 one pivot per prefix shingle, of few per group; then texts meet directly only where a shingle
-still joins different components. The links found this way connect exactly
-the texts that all links would connect.
+still joins different components. Where many texts share such a shingle, they
+are compared block by block inside tasks, and only pairs that pass all filters
+leave a block. The links found this way connect exactly the texts that all
+links would connect.
 """
 
 from __future__ import annotations
@@ -23,15 +25,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
 from starmart.llm.pins import pin
 from starmart.llm.words import distinct, mix, text_chunks
 
-SUFFIX_PARTS = 64
+SUFFIX_PARTS = 512
 PIVOT_ORDERS = 8
+#: Texts that share a shingle meet in blocks of BLOCK_ROWS if there are more than JOINED_TEXTS of them.
+JOINED_TEXTS = 50
+BLOCK_ROWS = 1000
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -111,8 +116,8 @@ def _prefixes(docs: DataFrame, width: int, percent: int, table: np.ndarray) -> D
                 rarest = np.argsort(frequency[(shingles & mask).astype(np.int64)], kind="stable")
                 keep = n - (percent * n + 99) // 100 + 1 if n else 0
                 prefixes.append(shingles[rarest[:keep]].view(np.int64))
-                counts = np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=SUFFIX_PARTS)
-                parts.append(np.minimum(counts, 2**31 - 1).astype(np.int32).tobytes())
+                counts = np.bincount((shingles % np.uint64(SUFFIX_PARTS)).astype(np.int64), minlength=SUFFIX_PARTS)
+                parts.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()),
                  pa.array(second, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
@@ -122,6 +127,21 @@ def _prefixes(docs: DataFrame, width: int, percent: int, table: np.ndarray) -> D
     return docs.mapInArrow(build, "doc bigint, n bigint, h1 bigint, h2 bigint, prefix array<bigint>, parts binary")
 
 
+def _part_counts(column: pa.Array) -> np.ndarray:
+    """How many shingles of each text fall into each part, one row per text."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SUFFIX_PARTS)
+
+
+def _parts_fit(one: np.ndarray, two: np.ndarray, both: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these part counts, ``both`` shingles in all, can reach the threshold.
+
+    ``|x ^ y| = |x| + |y| - 2 |x & y|`` is at least the distance of the counts
+    (capping them only lowers it), and ``|x & y| >= t / (1 + t) * (|x| + |y|)``.
+    """
+    apart = (np.maximum(one, two) - np.minimum(one, two)).sum(axis=1, dtype=np.int64)
+    return apart * (100 + percent) <= (100 - percent) * both
+
+
 def _suffix_filter(pairs: DataFrame, info: DataFrame, percent: int) -> DataFrame:
     """Drop pairs whose sets differ too much already in the sizes of their parts."""
     left = info.select(F.col("doc").alias("a"), F.col("n").alias("na"), F.col("parts").alias("pa"))
@@ -132,16 +152,53 @@ def _suffix_filter(pairs: DataFrame, info: DataFrame, percent: int) -> DataFrame
             if not batch.num_rows:
                 continue
             na, nb = (batch.column(c).to_numpy() for c in ("na", "nb"))
-            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32)
-                        .reshape(-1, SUFFIX_PARTS).astype(np.int64) for c in ("pa", "pb"))
-            apart = np.abs(one - two).sum(axis=1)
-            # |x ^ y| = |x| + |y| - 2 |x & y|, and |x & y| >= t / (1 + t) * (|x| + |y|)
-            fits = apart * (100 + percent) <= (100 - percent) * (na + nb)
+            fits = _parts_fit(_part_counts(batch.column("pa")), _part_counts(batch.column("pb")), na + nb, percent)
             yield batch.select(["a", "b"]).filter(pa.array(fits))
 
     return pairs.join(left, "a").join(right, "b").mapInArrow(keep, "a bigint, b bigint")
 
 
+def _pairs_in_blocks(rows: DataFrame, info: DataFrame, percent: int) -> DataFrame:
+    """Pairs of texts of different components that share a crowded shingle and pass all filters.
+
+    Texts of a shingle's largest component never need to meet each other, so
+    their blocks meet only those of the shingle's other texts.
+    """
+    main = F.col("component") == F.col("largest.component")
+    mains, others = (F.ceil(n / BLOCK_ROWS).cast("int") for n in (
+        F.col("largest.count"), F.col("texts") - F.col("largest.count")))
+    block = F.pmod(F.xxhash64("doc"), F.when(main, mains).otherwise(others)).cast("int")
+
+    def meets(p: Column, q: Column) -> Column:
+        return F.struct(p.alias("p"), q.alias("q"))
+
+    other_blocks = F.sequence(F.lit(0), others - 1)
+    groups = F.when(main, F.transform(other_blocks, lambda o: meets(o, F.col("block")))).otherwise(F.concat(
+        F.transform(other_blocks, lambda o: meets(F.least(o, "block"), F.greatest(o, "block"))),
+        F.transform(F.sequence(F.lit(0), mains - 1), lambda m: meets(F.col("block"), -1 - m))))
+    met = (rows.withColumn("block", F.when(main, -1 - block).otherwise(block))
+           .withColumn("met", F.explode(groups)).select("token", "met.p", "met.q", "block", "doc", "n", "i", "component")
+           .join(info.select("doc", "parts"), "doc"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(list(batches)).combine_chunks()
+        doc, n, i, component, block = (group.column(c).to_numpy() for c in ("doc", "n", "i", "component", "block"))
+        parts, (p, q) = _part_counts(group.column("parts")), (group.column(c)[0].as_py() for c in ("p", "q"))
+        right, low, high = np.flatnonzero(block == q), [], []
+        for x in np.flatnonzero(block == p):
+            y = right[right > x] if p == q else right
+            y = y[(component[x] != component[y])
+                  & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y]))
+                  & ((100 + percent) * np.minimum(n[x] - i[x], n[y] - i[y]) >= percent * (n[x] + n[y]))]
+            y = y[_parts_fit(parts[x], parts[y], n[x] + n[y], percent)]
+            low.append(np.minimum(doc[x], doc[y]))
+            high.append(np.maximum(doc[x], doc[y]))
+        if low:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(low)), pa.array(np.concatenate(high))], ["a", "b"])
+
+    return met.groupBy("token", "p", "q").applyInArrow(compare, "a bigint, b bigint")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets reach the threshold."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
@@ -221,15 +278,18 @@ def similar_text_groups(documents: DataFrame, id_col: str = "doc_id", text_col:
     # Shingles that still join different components: their texts meet directly.
     labelled = (shared.select("token", "doc", "n", "i").join(found.withColumnRenamed("node", "doc"), "doc", "left")
                 .withColumn("component", F.coalesce("component", "doc")))
-    mixed = (labelled.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo <> hi").select("token"))
-    open_rows = pin(labelled.join(mixed, "token", "left_semi"), "open")
-    x, y = open_rows.alias("x"), open_rows.alias("y")
+    mixed = (labelled.groupBy("token", "component").count().groupBy("token")
+             .agg(F.sum("count").alias("texts"), F.max(F.struct("count", "component")).alias("largest"))
+             .where("texts > largest.count"))
+    open_rows = pin(labelled.join(mixed, "token"), "open")
+    joined = open_rows.where(F.col("texts") <= JOINED_TEXTS)
+    x, y = joined.alias("x"), joined.alias("y")
     direct = pin(x.join(y, (at("x.token") == at("y.token")) & (at("x.doc") < at("y.doc"))
-                     & (at("x.component") != at("y.component"))
-                     & possible(at("x.n"), at("x.i"), at("y.n"), at("y.i")))
-              .select(at("x.doc").alias("a"), at("y.doc").alias("b")).distinct()
-              .join(stars, ["a", "b"], "left_anti"), "direct")
+                        & (at("x.component") != at("y.component"))
+                        & possible(at("x.n"), at("x.i"), at("y.n"), at("y.i")))
+                 .select(at("x.doc").alias("a"), at("y.doc").alias("b"))
+                 .unionByName(_pairs_in_blocks(open_rows.where(F.col("texts") > JOINED_TEXTS), info, percent))
+                 .distinct().join(stars, ["a", "b"], "left_anti"), "direct")
     rest = pin(_verified(_suffix_filter(direct, info, percent), docs, width, percent), "links")
 
     equal = copies.select(F.col("first").alias("a"), F.col("doc").alias("b"))

@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm import ngram_join
 from starmart.llm.disclosure import find_personal_data, redact
 from starmart.llm.language_id import identify_languages, learn_profiles
 from starmart.llm.line_dedup import remove_repeated_lines
@@ -41,13 +42,16 @@ def _shingles(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
-def test_similar_texts_match_brute_force(spark):
+@pytest.mark.parametrize("joined_texts", [50, 2])
+def test_similar_texts_match_brute_force(spark, monkeypatch, joined_texts):
+    monkeypatch.setattr(ngram_join, "JOINED_TEXTS", joined_texts)
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 4)
     rnd = random.Random(1)
     words = [f"w{i}" for i in range(400)]
     texts = []
     for _ in range(12):
         base = _sentence(rnd, words, 60).split()
-        for edits in (0, 0, 1, 2, 2, 3, 5):
+        for edits in (0, 0, 1, 1, 1, 2, 2, 2, 2, 3, 3, 5):
             copy = list(base)
             for _ in range(edits):
                 copy[rnd.randrange(60)] = rnd.choice(words)
