@@ -11,7 +11,7 @@ Two texts link when their sets of distinct word n-grams (shingles) satisfy
 * every remaining pair is verified once on the whole sets.
 
 Groups of near copies are not expanded into all pairs. First each text meets
-one pivot per prefix shingle, of few per group; then texts meet directly only where a shingle
+one pivot per prefix shingle, of few per group, in two rounds; then texts meet directly only where a shingle
 still joins different components. Where many texts share such a shingle, they
 are compared block by block inside tasks, and only pairs that pass all filters
 leave a block. The links found this way connect exactly the texts that all
@@ -21,7 +21,6 @@ links would connect.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,8 @@ from starmart.llm.pins import pin
 from starmart.llm.words import distinct, mix, text_chunks
 
 SUFFIX_PARTS = 512
-PIVOT_ORDERS = 8
+#: Random orders that pivots come from: in the first round, and in the second among what is still open.
+PIVOT_ORDERS = (8, 64)
 #: Texts that share a shingle meet in blocks of BLOCK_ROWS if there are more than JOINED_TEXTS of them.
 JOINED_TEXTS = 50
 BLOCK_ROWS = 1000
@@ -252,12 +252,6 @@ def similar_text_groups(documents: DataFrame, id_col: str = "doc_id", text_col:
     several = tokens.groupBy("token").count().where("count > 1").select("token")
     shared = pin(tokens.join(several, "token").select(
         "token", "doc", F.shiftright("spot", 32).alias("n"), F.expr("spot & 4294967295L").alias("i")), "shared")
-    # One pivot for each shingle, the first of its texts in one of several random orders.
-    # A large group thus meets a few pivots, and hardly any text of it links with none.
-    shuffled = F.xxhash64("doc", F.pmod("token", F.lit(PIVOT_ORDERS)))
-    pivots = shared.groupBy("token").agg(F.min(F.struct(shuffled.alias("h"), "doc", "n", "i")).alias("p"))
-    starred = shared.join(pivots, "token")
-
     def possible(n, i, m, j):
         """Length and positional filters for a shingle at places i and j of sets of n and m.
 
@@ -268,20 +262,31 @@ def similar_text_groups(documents: DataFrame, id_col: str = "doc_id", text_col:
                 & ((100 + percent) * F.least(n - i, m - j) >= percent * (n + m)))
 
     at = F.col
-    stars = (starred.where(at("doc") != at("p.doc"))
-             .where(possible(at("n"), at("i"), at("p.n"), at("p.i")))
-             .select(F.least("p.doc", "doc").alias("a"), F.greatest("p.doc", "doc").alias("b")).distinct())
-    stars = pin(stars, "stars")
-    near = pin(_verified(_suffix_filter(stars, info, percent), docs, width, percent), "links")
-    found = connected_components(near)
-
-    # Shingles that still join different components: their texts meet directly.
-    labelled = (shared.select("token", "doc", "n", "i").join(found.withColumnRenamed("node", "doc"), "doc", "left")
-                .withColumn("component", F.coalesce("component", "doc")))
-    mixed = (labelled.groupBy("token", "component").count().groupBy("token")
-             .agg(F.sum("count").alias("texts"), F.max(F.struct("count", "component")).alias("largest"))
-             .where("texts > largest.count"))
-    open_rows = pin(labelled.join(mixed, "token"), "open")
+    open_rows, groups, tried = shared.withColumn("component", F.col("doc")), None, None
+    for orders in PIVOT_ORDERS:
+        # One pivot for each shingle, the first of its texts in one of several random orders.
+        # A large group thus meets a few pivots, and hardly any text of it links with none.
+        shuffled = F.xxhash64("doc", F.pmod("token", F.lit(orders)), F.lit(orders))
+        pivots = open_rows.groupBy("token").agg(
+            F.min(F.struct(shuffled.alias("h"), "doc", "n", "i", "component")).alias("p"))
+        stars = pin(open_rows.join(pivots, "token").where(at("component") != at("p.component"))
+                    .where(possible(at("n"), at("i"), at("p.n"), at("p.i")))
+                    .select(F.least("p.doc", "doc").alias("a"), F.greatest("p.doc", "doc").alias("b")).distinct(),
+                    "stars")
+        tried = stars if tried is None else tried.unionByName(stars)
+        near = _verified(_suffix_filter(stars, info, percent), docs, width, percent)
+        groups = connected_components(near if groups is None else near.unionByName(
+            groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+        # Only shingles that still join different components stay open.
+        labelled = (shared.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+                    .withColumn("component", F.coalesce("component", "doc")))
+        mixed = (labelled.groupBy("token", "component").count().groupBy("token")
+                 .agg(F.sum("count").alias("texts"), F.max(F.struct("count", "component")).alias("largest"))
+                 .where("texts > largest.count"))
+        open_rows = pin(labelled.join(mixed, "token"), "open")
+
+    # There, texts of different components meet directly.
     joined = open_rows.where(F.col("texts") <= JOINED_TEXTS)
     x, y = joined.alias("x"), joined.alias("y")
     direct = pin(x.join(y, (at("x.token") == at("y.token")) & (at("x.doc") < at("y.doc"))
@@ -289,11 +294,12 @@ def similar_text_groups(documents: DataFrame, id_col: str = "doc_id", text_col:
                         & possible(at("x.n"), at("x.i"), at("y.n"), at("y.i")))
                  .select(at("x.doc").alias("a"), at("y.doc").alias("b"))
                  .unionByName(_pairs_in_blocks(open_rows.where(F.col("texts") > JOINED_TEXTS), info, percent))
-                 .distinct().join(stars, ["a", "b"], "left_anti"), "direct")
+                 .distinct().join(tried, ["a", "b"], "left_anti"), "direct")
     rest = pin(_verified(_suffix_filter(direct, info, percent), docs, width, percent), "links")
 
     equal = copies.select(F.col("first").alias("a"), F.col("doc").alias("b"))
-    groups = connected_components(reduce(DataFrame.unionByName, [near, rest, equal]))
+    joined_before = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = connected_components(joined_before.unionByName(rest).unionByName(equal))
     return (info.select("doc", "n").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
             .select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "doc").alias("component_id")))
