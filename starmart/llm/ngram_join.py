@@ -11,8 +11,10 @@ Two texts link when their sets of distinct word n-grams (shingles) satisfy
 * every remaining pair is verified once on the whole sets.
 
 Groups of near copies are not expanded into all pairs. First each text meets
-one pivot per prefix shingle, of few per group, in two rounds; then texts meet directly only where a shingle
-still joins different components. Where many texts share such a shingle, they
+one pivot per prefix shingle, of few per group. A text that is still apart from
+the largest component of a shingle then meets several pivots of that component.
+After that, texts meet directly only where a shingle still joins different
+components. Where many texts share such a shingle, they
 are compared block by block inside tasks, and only pairs that pass all filters
 leave a block. The links found this way connect exactly the texts that all
 links would connect.
@@ -32,8 +34,10 @@ from starmart.llm.pins import pin
 from starmart.llm.words import distinct, mix, text_chunks
 
 SUFFIX_PARTS = 512
-#: Random orders that pivots come from: in the first round, and in the second among what is still open.
-PIVOT_ORDERS = (8, 64)
+#: Random orders that pivots come from.
+PIVOT_ORDERS = 8
+#: Pivots for each shingle in the first round, and in the second among what is still open.
+PIVOTS = (1, 8)
 #: Texts that share a shingle meet in blocks of BLOCK_ROWS if there are more than JOINED_TEXTS of them.
 JOINED_TEXTS = 50
 BLOCK_ROWS = 1000
@@ -164,7 +168,7 @@ def _pairs_in_blocks(rows: DataFrame, info: DataFrame, percent: int) -> DataFram
     Texts of a shingle's largest component never need to meet each other, so
     their blocks meet only those of the shingle's other texts.
     """
-    main = F.col("component") == F.col("largest.component")
+    main = F.col("main")
     mains, others = (F.ceil(n / BLOCK_ROWS).cast("int") for n in (
         F.col("largest.count"), F.col("texts") - F.col("largest.count")))
     block = F.pmod(F.xxhash64("doc"), F.when(main, mains).otherwise(others)).cast("int")
@@ -262,12 +266,12 @@ def similar_text_groups(documents: DataFrame, id_col: str = "doc_id", text_col:
                 & ((100 + percent) * F.least(n - i, m - j) >= percent * (n + m)))
 
     at = F.col
-    open_rows, groups, tried = shared.withColumn("component", F.col("doc")), None, None
-    for orders in PIVOT_ORDERS:
-        # One pivot for each shingle, the first of its texts in one of several random orders.
-        # A large group thus meets a few pivots, and hardly any text of it links with none.
-        shuffled = F.xxhash64("doc", F.pmod("token", F.lit(orders)), F.lit(orders))
-        pivots = open_rows.groupBy("token").agg(
+    open_rows, groups, tried = shared.withColumn("component", F.col("doc")).withColumn("main", F.lit(True)), None, None
+    for count in PIVOTS:
+        # Texts of a shingle's largest component are dealt into slots. Each slot gives one pivot,
+        # its first text in one of several random orders, so a large group meets few pivots.
+        shuffled = F.xxhash64("doc", F.pmod("token", F.lit(PIVOT_ORDERS)), F.lit(count))
+        pivots = open_rows.where("main").groupBy("token", F.pmod(F.xxhash64("doc"), F.lit(count)).alias("slot")).agg(
             F.min(F.struct(shuffled.alias("h"), "doc", "n", "i", "component")).alias("p"))
         stars = pin(open_rows.join(pivots, "token").where(at("component") != at("p.component"))
                     .where(possible(at("n"), at("i"), at("p.n"), at("p.i")))
@@ -284,7 +288,8 @@ def similar_text_groups(documents: DataFrame, id_col: str = "doc_id", text_col:
         mixed = (labelled.groupBy("token", "component").count().groupBy("token")
                  .agg(F.sum("count").alias("texts"), F.max(F.struct("count", "component")).alias("largest"))
                  .where("texts > largest.count"))
-        open_rows = pin(labelled.join(mixed, "token"), "open")
+        open_rows = pin(labelled.join(mixed, "token")
+                        .withColumn("main", F.col("component") == F.col("largest.component")), "open")
 
     # There, texts of different components meet directly.
     joined = open_rows.where(F.col("texts") <= JOINED_TEXTS)
