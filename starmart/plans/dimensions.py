@@ -48,33 +48,41 @@ def dim_date(spark: SparkSession, start: dt.date | str = DEFAULT_CALENDAR[0],
     return date_spine(spark, start, end).select(*[c.alias(n) for n, c in cols.items()])
 
 
-def dim_customer(buyers: DataFrame) -> DataFrame:
+def customer_rows(buyers: DataFrame) -> DataFrame:
     """One row per distinct (id, unique id, zip, city, state); null ids left out.
 
     Distinctness is over all five columns, so an id carrying two attribute
     sets yields two rows and fails the unique-key check instead of one set
     being picked silently.
     """
-    rows = (buyers.filter(F.col("customer_id").isNotNull())
+    return (buyers.filter(F.col("customer_id").isNotNull())
             .select("customer_id", "customer_unique_id",
                     F.col("customer_zip_code_prefix").alias("zip_prefix"),
                     F.col("customer_city").alias("city"),
                     F.col("customer_state").alias("state"))
             .distinct())
-    keyed = with_dense_key(rows, ["customer_id"], "customer_key", key_type="long")
+
+
+def dim_customer(buyers: DataFrame) -> DataFrame:
+    """The rows of :func:`customer_rows` with a key."""
+    keyed = with_dense_key(customer_rows(buyers), ["customer_id"], "customer_key", key_type="long")
     return keyed.select("customer_key", "customer_id", "customer_unique_id",
                         "zip_prefix", "city", "state")
 
 
-def dim_seller(sellers: DataFrame) -> DataFrame:
+def seller_rows(sellers: DataFrame) -> DataFrame:
     """One row per distinct (id, zip, city, state); null ids left out."""
-    rows = (sellers.filter(F.col("seller_id").isNotNull())
+    return (sellers.filter(F.col("seller_id").isNotNull())
             .select("seller_id",
                     F.col("seller_zip_code_prefix").alias("zip_prefix"),
                     F.col("seller_city").alias("city"),
                     F.col("seller_state").alias("state"))
             .distinct())
-    keyed = with_dense_key(rows, ["seller_id"], "seller_key", key_type="long")
+
+
+def dim_seller(sellers: DataFrame) -> DataFrame:
+    """The rows of :func:`seller_rows` with a key."""
+    keyed = with_dense_key(seller_rows(sellers), ["seller_id"], "seller_key", key_type="long")
     return keyed.select("seller_key", "seller_id", "zip_prefix", "city", "state")
 
 
@@ -107,21 +115,25 @@ def fill_category_labels(products: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("category_en", F.coalesce("category_en", F.lit(UNKNOWN_CATEGORY_EN))))
 
 
-def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """One row per products row, with labels, parsed measures and a key.
+def product_rows(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """One row per products row, with labels and parsed measures.
 
     There is no de-duplication and no null-id filter: a repeated or null
     product id must surface in the key checks.
     """
     labelled = fill_category_labels(products, category_labels(products, translation))
-    rows = labelled.select(
+    return labelled.select(
         "product_id", "category_pt", "category_en",
         parse_rounded_int("product_weight_g").alias("weight_g"),
         parse_rounded_int("product_length_cm").alias("length_cm"),
         parse_rounded_int("product_height_cm").alias("height_cm"),
         parse_rounded_int("product_width_cm").alias("width_cm"),
         parse_rounded_int("product_photos_qty").alias("photo_count"))
-    keyed = with_dense_key(rows, ["product_id"], "product_key", key_type="long")
+
+
+def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """The rows of :func:`product_rows` with a key."""
+    keyed = with_dense_key(product_rows(products, translation), ["product_id"], "product_key", key_type="long")
     return keyed.select("product_key", "product_id", "category_pt", "category_en",
                         "weight_g", "length_cm", "height_cm", "width_cm", "photo_count")
 

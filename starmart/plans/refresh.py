@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import collated_lookup
-from starmart.operators.keys import number_distinct, with_dense_key
+from starmart.operators.keys import with_dense_key, with_row_number
 from starmart.operators.quality import row_counts, union_all
 from starmart.plans import dimensions as D
 from starmart.plans import reports
@@ -240,8 +240,12 @@ def _max_key(df: DataFrame, key: str) -> int:
 
 def _append_members(existing: DataFrame, candidates: DataFrame, natural: str,
                     key: str) -> DataFrame:
-    """Candidate rows whose natural key is new, keyed above the existing maximum."""
-    new = candidates.join(existing.select(natural), natural, "left_anti")
+    """Candidate rows whose natural key is new, keyed above the existing maximum.
+
+    A null natural key counts as a value, so it is appended once.
+    """
+    known = existing.select(F.col(natural).alias("_known"))
+    new = candidates.join(known, candidates[natural].eqNullSafe(known["_known"]), "left_anti")
     start = _max_key(existing, key) + 1
     return with_dense_key(new, [natural], key, start=start, key_type="long")
 
@@ -253,11 +257,12 @@ def incremental_fact_load(spark: SparkSession, stg: dict[str, DataFrame],
     ``warehouse_root`` holds plain tables (``<table>.parquet``) written by an
     earlier load. New customers, sellers, products, statuses and payment
     types are appended first, keyed above their dimension's maximum in
-    natural-key order; then every item kept by the fact rules over ``stg``
-    whose ``(order_id, order_item_id)`` is not yet stored is appended with
-    ``sales_key`` values above the stored maximum. Existing rows are never
-    rewritten. New rows are found by an anti join on natural keys and on the
-    fact grain, so a rerun, or a restart after a stop, appends nothing twice.
+    natural-key order. Items whose ``(order_id, order_item_id)`` is stored are
+    dropped next, and only the orders, payments and reviews of the others are
+    joined; those kept by the fact rules are appended with ``sales_key``
+    values above the stored maximum. Existing rows are never rewritten. New
+    rows are found by an anti join on natural keys and on the fact grain, so
+    a rerun, or a restart after a stop, appends nothing twice.
     Returns the fact as stored after the load.
     """
     def stored(name: str) -> DataFrame:
@@ -265,9 +270,9 @@ def incremental_fact_load(spark: SparkSession, stg: dict[str, DataFrame],
 
     dims = {n: stored(n) for n in WAREHOUSE_TABLES if n.startswith("dim_")}
     candidates = {
-        "dim_customer": D.dim_customer(stg["buyers"]).drop("customer_key"),
-        "dim_seller": D.dim_seller(stg["sellers"]).drop("seller_key"),
-        "dim_product": D.dim_product(stg["products"], stg["category_translation"]).drop("product_key"),
+        "dim_customer": D.customer_rows(stg["buyers"]),
+        "dim_seller": D.seller_rows(stg["sellers"]),
+        "dim_product": D.product_rows(stg["products"], stg["category_translation"]),
     }
     naturals = {"dim_customer": ("customer_id", "customer_key"),
                 "dim_seller": ("seller_id", "seller_key"),
@@ -301,17 +306,17 @@ def incremental_fact_load(spark: SparkSession, stg: dict[str, DataFrame],
     payment_map = collated_lookup(payment_labels.select("payment_type"), "payment_type",
                                   dims["dim_payment_type"].select(
                                       F.col("payment_type").alias("label")), "label")
-    fact_now = fact_sales(stg, dims, status_labels=status_map,
-                          payment_labels=payment_map, number_rows=False)
+    grain = ["order_id", "order_item_id"]
     stored_fact = stored("fact_sales")
-    new_rows = fact_now.join(stored_fact.select("order_id", "order_item_id"),
-                             ["order_id", "order_item_id"], "left_anti")
-    start = _max_key(stored_fact, "sales_key") + 1
-    keys = number_distinct(new_rows.select("order_id", "order_item_id"),
-                           ["order_id", "order_item_id"], "sales_key", start=start,
-                           key_type="long")
-    appended = conform(new_rows.join(keys, ["order_id", "order_item_id"]), "fact_sales")
-    appended.write.mode("append").parquet(table_path(warehouse_root, "fact_sales"))
+    ensure_checkpoint_root(spark)
+    new_items = stg["order_items"].join(stored_fact.select(*grain), grain, "left_anti").checkpoint()
+    new_orders = new_items.select("order_id").distinct()
+    batch = {**stg, "order_items": new_items,
+             **{name: stg[name].join(new_orders, "order_id", "left_semi")
+                for name in ("purchases", "order_payments", "order_reviews")}}
+    new_rows = fact_sales(batch, dims, status_labels=status_map, payment_labels=payment_map, number_rows=False)
+    appended = with_row_number(new_rows, grain, "sales_key", start=_max_key(stored_fact, "sales_key") + 1)
+    conform(appended, "fact_sales").write.mode("append").parquet(table_path(warehouse_root, "fact_sales"))
     return stored("fact_sales")
 
 
