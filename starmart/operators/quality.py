@@ -9,13 +9,13 @@ collects rows to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import fold, is_blank
+from starmart.functions.text import is_blank
 from starmart.sources.schemas import ColumnRule
 
 
@@ -64,34 +64,51 @@ def violation_count(df: DataFrame, predicate: Column, name: str = "value") -> Da
     return df.agg(F.count_if(F.coalesce(predicate, F.lit(False))).alias(name))
 
 
-def unique_violations(df: DataFrame, keys: Sequence[str], *, folded: bool = False) -> DataFrame:
-    """Violations of a unique key (one row, ``violations``).
+def _per_rule(counts: DataFrame, violations: Mapping[str, Column]) -> DataFrame:
+    """One ``(rule, violations)`` row for each aggregate over ``counts``, also over no rows."""
+    totals = counts.agg(*[F.coalesce(v, F.lit(0)).cast("long").alias(f"_v{i}")
+                          for i, v in enumerate(violations.values())])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.col(f"_v{i}").alias("violations"))
+        for i, rule in enumerate(violations)])))
 
-    A non-null key value held by more than one row counts once; a row with a
-    null in the key counts once per row. With ``folded`` the (single) key is
-    compared ignoring case, accents and trailing spaces. One partial
-    aggregate per key value, then one global sum.
+
+def unique_violations(df: DataFrame, rules: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """Violations of each unique key of a table, as ``(rule, violations)``.
+
+    ``rules`` maps a rule's name to the expressions of its key. A non-null
+    key held by more than one row counts once; a row with a null in the key
+    counts once per row. All keys are counted in one pass over the table.
+    """
+    names = {rule: [f"_k{r}_{i}" for i in range(len(key))] for r, (rule, key) in enumerate(rules.items())}
+    every = [n for key in names.values() for n in key]
+    counts = (df.select(*[c.alias(n) for rule, key in rules.items() for c, n in zip(key, names[rule], strict=True)])
+              .groupingSets([[F.col(n) for n in key] for key in names.values()], *every)
+              .agg(F.count(F.lit(1)).alias("_rows"), F.grouping_id(*every).alias("_absent")))
+    violations = {}
+    for rule, key in names.items():
+        # grouping_id has one bit per column, set for the columns outside the key.
+        absent = int("".join("0" if n in key else "1" for n in every), 2)
+        has_null = reduce(lambda a, b: a | b, [F.col(n).isNull() for n in key])
+        violations[rule] = F.sum(F.when(F.col("_absent") != absent, 0).when(has_null, F.col("_rows"))
+                                 .otherwise((F.col("_rows") > 1).cast("long")))
+    return _per_rule(counts, violations)
+
+
+def foreign_key_violations(child: DataFrame, parents: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Child rows whose non-null key matches no parent row, as ``(rule, violations)``.
+
+    ``parents`` maps each integer key column of ``child`` to its parent table
+    and key there. One pass over ``child`` counts the rows of every key value,
+    so only distinct values meet the parents.
     """
-    if folded:
-        assert len(keys) == 1
-        key_cols = [fold(keys[0]).alias("_k0")]
-    else:
-        key_cols = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
-    names = [f"_k{i}" for i in range(len(keys))]
-    has_null = reduce(lambda a, b: a | b, [F.col(n).isNull() for n in names])
-    counts = df.select(*key_cols).groupBy(*names).agg(F.count(F.lit(1)).alias("c"))
-    return counts.agg(
-        (F.coalesce(F.sum(F.when(has_null, F.col("c"))), F.lit(0))
-         + F.count_if(~has_null & (F.col("c") > 1))).cast("long").alias("violations"))
-
-
-def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame,
-                           parent_column: str) -> DataFrame:
-    """Child rows with a non-null key that matches no parent row (one row)."""
-    parent_keys = parent.select(F.col(parent_column).alias("_pk")).distinct()
-    present = child.select(F.col(column).alias("_fk")).filter(F.col("_fk").isNotNull())
-    missing = present.join(parent_keys, present["_fk"] == parent_keys["_pk"], "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("violations"))
+    links = F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("long").alias("_key")) for c in parents])
+    used = (child.select(F.inline(links)).filter(F.col("_key").isNotNull())
+            .groupBy("_column", "_key").agg(F.count(F.lit(1)).alias("_rows")))
+    known = union_all([parent.select(F.lit(c).alias("_column"), F.col(key).cast("long").alias("_key"))
+                       for c, (parent, key) in parents.items()])
+    missing = used.join(known, ["_column", "_key"], "left_anti")
+    return _per_rule(missing, {c: F.sum(F.when(F.col("_column") == c, F.col("_rows"))) for c in parents})
 
 
 def column_rule_checks(df: DataFrame, table: str,

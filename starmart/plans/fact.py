@@ -124,36 +124,38 @@ def lookup_keys(items: DataFrame, purchases: DataFrame, dim_customer: DataFrame,
 
 
 def fact_sales(stg: dict[str, DataFrame], dims: dict[str, DataFrame], *,
-               status_labels: DataFrame, payment_labels: DataFrame,
-               number_rows: bool = True) -> DataFrame:
+               status_labels: DataFrame, payment_labels: DataFrame | None = None,
+               number_rows: bool = True, order_values: bool = True) -> DataFrame:
     """The sales fact, one row per kept order item, as built (before casts).
 
     ``sales_key`` numbers rows from 1 in ``(order_id, order_item_id)`` order;
     with ``number_rows=False`` it is left out, which saves a range shuffle
-    for callers that only aggregate the fact. The maps of statuses and payment
+    for callers that only aggregate the fact. With ``order_values=False`` it has
+    no ``payment_key`` and ``review_score``, and payments and reviews are not
+    read. The maps of statuses and payment
     types are vocabularies and are broadcast, as most orders share one status;
     how customers, products and sellers are joined is left to Spark.
     """
     orders = order_level(stg["purchases"], status_labels, dims["dim_order_status"])
     orders = orders.join(dims["dim_customer"].select("customer_id", "customer_key"), "customer_id")
-    payment = dominant_payment(stg["order_payments"], F.broadcast(payment_labels),
-                               F.broadcast(dims["dim_payment_type"])).select("order_id", "payment_key")
-    review = best_review(stg["order_reviews"])
     items = stg["order_items"].select("order_id", "order_item_id", "product_id",
                                       "seller_id", "price", "freight_value")
-    fact = (items
-            .join(orders, "order_id")
-            .join(payment, "order_id", "left")
-            .join(review, "order_id", "left")
+    fact = items.join(orders, "order_id")
+    if order_values:
+        payment = dominant_payment(stg["order_payments"], F.broadcast(payment_labels),
+                                   F.broadcast(dims["dim_payment_type"])).select("order_id", "payment_key")
+        fact = (fact.join(payment, "order_id", "left")
+                .join(best_review(stg["order_reviews"]), "order_id", "left"))
+    fact = (fact
             .join(dims["dim_product"].select("product_id", "product_key"), "product_id")
             .join(dims["dim_seller"].select("seller_id", "seller_key"), "seller_id")
             .select("order_id", "order_item_id", "date_key", "customer_key",
-                    "product_key", "seller_key", "status_key", "payment_key",
+                    "product_key", "seller_key", "status_key", *["payment_key"] * order_values,
                     F.lit(1).alias("quantity"),
                     F.col("price").alias("unit_price"),
                     F.col("freight_value").alias("freight"),
                     (F.col("price") + F.col("freight_value")).alias("total_amount"),
-                    "delivery_days", "days_late", "review_score"))
+                    "delivery_days", "days_late", *["review_score"] * order_values))
     if not number_rows:
         return fact
     keyed = with_row_number(fact, ["order_id", "order_item_id"], "sales_key")

@@ -53,24 +53,29 @@ def reporting_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return warehouse(spark, root, number_fact=False)
 
 
+def sales_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """As :func:`reporting_warehouse`, for reports that read no payment type or review."""
+    return build_warehouse(cleaned_staging(spark, root), number_fact=False, order_values=False)
+
+
 def fact_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.fact_totals(reporting_warehouse(spark, root))
+    return reports.fact_totals(sales_warehouse(spark, root))
 
 
 def revenue_by_month_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.revenue_by_month(reporting_warehouse(spark, root))
+    return reports.revenue_by_month(sales_warehouse(spark, root))
 
 
 def top_categories_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_categories(reporting_warehouse(spark, root))
+    return reports.top_categories(sales_warehouse(spark, root))
 
 
 def revenue_by_state_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.revenue_by_state(reporting_warehouse(spark, root))
+    return reports.revenue_by_state(sales_warehouse(spark, root))
 
 
 def delivery_by_state_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.delivery_by_state(reporting_warehouse(spark, root))
+    return reports.delivery_by_state(sales_warehouse(spark, root))
 
 
 def review_by_lateness_job(spark: SparkSession, root: str) -> DataFrame:
@@ -82,47 +87,47 @@ def payment_mix_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_sellers_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_sellers(reporting_warehouse(spark, root))
+    return reports.top_sellers(sales_warehouse(spark, root))
 
 
 def monthly_growth_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_growth(reporting_warehouse(spark, root))
+    return reports.monthly_growth(sales_warehouse(spark, root))
 
 
 def seller_cumulative_share_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.seller_cumulative_share(reporting_warehouse(spark, root))
+    return reports.seller_cumulative_share(sales_warehouse(spark, root))
 
 
 def year_over_year_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.year_over_year(reporting_warehouse(spark, root))
+    return reports.year_over_year(sales_warehouse(spark, root))
 
 
 def order_trend_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.order_trend(reporting_warehouse(spark, root))
+    return reports.order_trend(sales_warehouse(spark, root))
 
 
 def warehouse_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.warehouse_row_counts(reporting_warehouse(spark, root))
+    return reports.warehouse_row_counts(sales_warehouse(spark, root))
 
 
 def revenue_by_day_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.revenue_by_day(reporting_warehouse(spark, root))
+    return reports.revenue_by_day(sales_warehouse(spark, root))
 
 
 def revenue_by_weekday_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.revenue_by_weekday(reporting_warehouse(spark, root))
+    return reports.revenue_by_weekday(sales_warehouse(spark, root))
 
 
 def revenue_by_quarter_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.revenue_by_quarter(reporting_warehouse(spark, root))
+    return reports.revenue_by_quarter(sales_warehouse(spark, root))
 
 
 def category_month_revenue_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_month_revenue(reporting_warehouse(spark, root))
+    return reports.category_month_revenue(sales_warehouse(spark, root))
 
 
 def freight_by_category_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.freight_by_category(reporting_warehouse(spark, root))
+    return reports.freight_by_category(sales_warehouse(spark, root))
 
 
 def seller_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +135,7 @@ def seller_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def state_flow_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.state_flow(reporting_warehouse(spark, root))
+    return reports.state_flow(sales_warehouse(spark, root))
 
 
 def order_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +143,7 @@ def order_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeat_buyers_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.repeat_buyers(reporting_warehouse(spark, root))
+    return reports.repeat_buyers(sales_warehouse(spark, root))
 
 
 def late_order_followup_job(spark: SparkSession, root: str) -> DataFrame:

@@ -103,44 +103,16 @@ def review_score_model(wh: dict[str, DataFrame], summary: DataFrame,
 
 
 def late_features(wh: dict[str, DataFrame], purchases: DataFrame) -> DataFrame:
-    """Purchase-time features of delivered orders with their late label.
-
-    Nothing measured after purchase is used: no delivery date, no review.
-    """
-    fact = wh["fact_sales"]
-    orders = (fact.groupBy("order_id")
-              .agg(F.first("customer_key").alias("customer_key"),
-                   F.first("date_key").alias("date_key"),
-                   F.first("days_late").alias("days_late"),
-                   F.count(F.lit(1)).alias("items"),
-                   F.sum("unit_price").alias("price"), F.sum("freight").alias("freight"))
-              .filter(F.col("days_late").isNotNull())
-              .join(_main_item(fact), "order_id"))
+    """The promised horizon of delivered orders, known at purchase, with their late label."""
+    orders = (wh["fact_sales"].groupBy("order_id").agg(F.first("days_late").alias("days_late"))
+              .filter(F.col("days_late").isNotNull()))
     promised = purchases.select(
         "order_id",
         F.datediff(F.to_date(parse_timestamp("order_estimated_delivery_date")),
                    F.to_date(parse_timestamp("order_purchase_timestamp"))).alias("promised_days"))
-    weights = (fact.join(wh["dim_product"].select("product_key", "weight_g", "length_cm",
-                                                  "height_cm", "width_cm"), "product_key")
-               .groupBy("order_id")
-               .agg(F.sum("weight_g").alias("weight_g"),
-                    F.max(F.col("length_cm") * F.col("height_cm") * F.col("width_cm"))
-                    .alias("volume_cm3")))
-    return (orders.join(promised, "order_id", "left").join(weights, "order_id", "left")
-            .join(wh["dim_customer"].select("customer_key", F.col("state").alias("customer_state")),
-                  "customer_key", "left")
-            .join(wh["dim_seller"].select("seller_key", F.col("state").alias("seller_state")),
-                  "seller_key", "left")
-            .join(wh["dim_product"].select("product_key", "category_en"), "product_key", "left")
-            .join(wh["dim_date"].select("date_key", F.col("month").cast("string").alias("month"),
-                                        F.col("day_of_week").cast("string").alias("weekday")),
-                  "date_key", "left")
-            .select("order_id", "customer_state", "seller_state", "category_en", "month",
-                    "weekday", "promised_days", "items", "price", "freight", "weight_g",
-                    "volume_cm3",
+    return (orders.join(promised, "order_id", "left")
+            .select("order_id", "promised_days",
                     (F.col("promised_days") * F.col("promised_days")).alias("promised_sq"),
-                    (F.col("customer_state") == F.col("seller_state")).cast("double")
-                    .alias("same_state"),
                     (F.col("days_late") > 0).cast("double").alias("late")))
 
 
@@ -150,8 +122,8 @@ def late_delivery_model(wh: dict[str, DataFrame], purchases: DataFrame,
 
     The promised horizon (days from purchase to the estimated date) carries
     the signal: short promises are missed far more often. Its square lets
-    the logistic model bend; the other purchase-time features in
-    :func:`late_features` added noise rather than lift on held-out orders.
+    the logistic model bend. States, category, basket and calendar, also known
+    at purchase, added noise rather than lift on held-out orders.
     """
     frame = late_features(wh, purchases)
     return _fit_and_score(frame, [], ["promised_days", "promised_sq"], "late", "p_late",

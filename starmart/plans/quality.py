@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_timestamp
+from starmart.functions.text import fold
 from starmart.operators import quality as Q
 from starmart.sources.schemas import (FACT_FOREIGN_KEYS, PROFILED_TABLES,
                                       WAREHOUSE_CONTRACTS, WAREHOUSE_TABLES)
@@ -90,22 +91,18 @@ def staging_profile(raw: dict[str, DataFrame]) -> DataFrame:
 
 def check_unique_keys(wh: dict[str, DataFrame]) -> DataFrame:
     """Violations per unique key of the warehouse, named ``table:col+col``."""
-    parts = []
+    rules: dict[str, dict[str, list[F.Column]]] = {}
     for table, keys, folded in UNIQUE_KEYS:
-        if not set(keys) <= set(wh[table].columns):
-            continue
-        parts.append(Q.unique_violations(wh[table], keys, folded=folded)
-                     .select(F.lit(f"{table}:{'+'.join(keys)}").alias("rule"), "violations"))
-    return Q.union_all(parts)
+        if set(keys) <= set(wh[table].columns):
+            rules.setdefault(table, {})[f"{table}:{'+'.join(keys)}"] = [
+                fold(k) if folded else F.col(k) for k in keys]
+    return Q.union_all([Q.unique_violations(wh[table], keys) for table, keys in rules.items()])
 
 
 def check_foreign_keys(wh: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose non-null foreign key matches no dimension row, per key."""
-    fact = wh["fact_sales"]
-    return Q.union_all([
-        Q.foreign_key_violations(fact, column, wh[parent], parent_key)
-        .select(F.lit(column).alias("foreign_key"), "violations")
-        for column, (parent, parent_key) in FACT_FOREIGN_KEYS.items()])
+    parents = {column: (wh[parent], key) for column, (parent, key) in FACT_FOREIGN_KEYS.items()}
+    return Q.foreign_key_violations(wh["fact_sales"], parents).withColumnRenamed("rule", "foreign_key")
 
 
 def check_column_contract(wh_raw: dict[str, DataFrame]) -> DataFrame:

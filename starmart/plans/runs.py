@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import models, refresh, reports
-from starmart.plans.jobs import cleaned_staging, reporting_warehouse, staging, warehouse
+from starmart.plans.jobs import cleaned_staging, reporting_warehouse, sales_warehouse, staging, warehouse
 from starmart.session import ensure_checkpoint_root, run_folder
 
 
@@ -59,6 +59,6 @@ def review_score_model_run(spark: SparkSession, root: str) -> DataFrame:
 def late_delivery_model_run(spark: SparkSession, root: str) -> DataFrame:
     """Fit and keep the late-delivery model; scores of the held-out orders."""
     ensure_checkpoint_root(spark)
-    wh = reporting_warehouse(spark, root)
+    wh = sales_warehouse(spark, root)
     path = run_folder(spark, "late-model")
     return models.late_delivery_model(wh, staging(spark, root)["purchases"], path)[1]

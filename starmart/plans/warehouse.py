@@ -56,7 +56,7 @@ class LazyTables(Mapping):
 
 def build_warehouse_raw(stg: dict[str, DataFrame], *,
                         calendar: tuple[dt.date | str, dt.date | str] = D.DEFAULT_CALENDAR,
-                        number_fact: bool = True) -> Mapping[str, DataFrame]:
+                        number_fact: bool = True, order_values: bool = True) -> Mapping[str, DataFrame]:
     """The seven warehouse tables as built, before the casts to declared types."""
     spark = stg["purchases"].sparkSession
     labels = LazyTables({
@@ -67,7 +67,8 @@ def build_warehouse_raw(stg: dict[str, DataFrame], *,
 
     def fact() -> DataFrame:
         return fact_sales(stg, tables, status_labels=labels["status"],
-                          payment_labels=labels["payment"], number_rows=number_fact)
+                          payment_labels=labels["payment"] if order_values else None,
+                          number_rows=number_fact, order_values=order_values)
 
     tables = LazyTables({
         "dim_date": lambda: D.dim_date(spark, *calendar),
@@ -83,7 +84,7 @@ def build_warehouse_raw(stg: dict[str, DataFrame], *,
 
 def build_warehouse(stg: dict[str, DataFrame], *,
                     calendar: tuple[dt.date | str, dt.date | str] = D.DEFAULT_CALENDAR,
-                    number_fact: bool = True) -> Mapping[str, DataFrame]:
+                    number_fact: bool = True, order_values: bool = True) -> Mapping[str, DataFrame]:
     """The seven warehouse tables in their declared types (each built on first use)."""
-    raw = build_warehouse_raw(stg, calendar=calendar, number_fact=number_fact)
+    raw = build_warehouse_raw(stg, calendar=calendar, number_fact=number_fact, order_values=order_values)
     return LazyTables({name: (lambda n=name: conform(raw[n], n)) for name in WAREHOUSE_TABLES})

@@ -14,7 +14,8 @@ from starmart.functions.text import blank_to_null, normalize_text
 from starmart.operators import keys as K
 from starmart.operators.conform import collated_lookup, conformed_labels
 from starmart.operators.history import versions
-from starmart.operators.quality import failed_rules, unique_violations
+from starmart.functions.text import fold
+from starmart.operators.quality import failed_rules, foreign_key_violations, unique_violations
 
 
 def _ids(spark, n=300, seed=7):
@@ -129,9 +130,26 @@ def test_history_versions_match_brute_force(spark):
 def test_unique_violations_count_values_and_null_rows(spark):
     rows = [("a",), ("a",), ("a",), ("b",), ("c",), ("c",), (None,), (None,)]
     df = spark.createDataFrame(rows, "k string")
-    assert unique_violations(df, ["k"]).first()["violations"] == 2 + 2
+    assert unique_violations(df, {"k": [F.col("k")]}).first()["violations"] == 2 + 2
     folded = spark.createDataFrame([("x",), ("X ",), ("y",)], "k string")
-    assert unique_violations(folded, ["k"], folded=True).first()["violations"] == 1
+    assert unique_violations(folded, {"k": [fold("k")]}).first()["violations"] == 1
+
+
+def test_unique_keys_of_one_table_are_counted_apart(spark):
+    df = spark.createDataFrame([(1, "a", 1), (2, "a", 1), (3, "a", None), (3, "b", 2), (None, "b", 3)],
+                               "id int, k string, n int")
+    rules = {"id": [F.col("id")], "pair": [F.col("k"), F.col("n")], "again": [F.col("k")]}
+    assert {tuple(r) for r in unique_violations(df, rules).collect()} == {("id", 2), ("pair", 2), ("again", 2)}
+    assert {tuple(r) for r in unique_violations(df.limit(0), rules).collect()} == {("id", 0), ("pair", 0), ("again", 0)}
+
+
+def test_foreign_keys_count_rows_without_a_parent(spark):
+    child = spark.createDataFrame([(1, 7), (2, 7), (2, None), (9, 8), (9, 8)], "a int, b bigint")
+    a = spark.createDataFrame([(1,), (2,), (2,)], "id bigint")
+    b = spark.createDataFrame([(8,), (9,)], "key int")
+    parents = {"a": (a, "id"), "b": (b, "key")}
+    assert {tuple(r) for r in foreign_key_violations(child, parents).collect()} == {("a", 2), ("b", 2)}
+    assert {tuple(r) for r in foreign_key_violations(child.limit(0), parents).collect()} == {("a", 0), ("b", 0)}
 
 
 def test_failed_rules_sorted_without_nulls(spark):
