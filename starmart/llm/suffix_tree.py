@@ -4,7 +4,8 @@ The model reads a text as the lower-cased UTF-8 bytes of its words, one space
 after each word and one end sign. The tree keeps a context of up to ``depth``
 preceding signs if it is frequent enough and its next-sign distribution
 differs clearly from that of the context one sign shorter. Each sign is then
-scored by the longest context kept.
+scored by the longest context kept. Contexts are held as a table; the most
+common ones are sent to every task, the others joined where a text needs them.
 
 Beside it stands a unigram model over whole words, as a base to compare with.
 """
@@ -12,10 +13,12 @@ Beside it stands a unigram model over whole words, as a base to compare with.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ from starmart.llm.words import row_chunks, text_chunks
 
 END = 10
 END_WORD = 1
+# Contexts of up to so many signs are few in any corpus: always kept and sent to every task.
+SHORT = 2
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
@@ -97,80 +102,219 @@ class SuffixTree:
     """State 0 is a dead end, 1 the root; deeper contexts have higher numbers.
 
     ``column`` gives each sign its column in both tables; signs never seen
-    share one, as they are equally likely everywhere.
+    share one, as they are equally likely everywhere. ``rare`` has the
+    contexts that are not in the tables; ``longer`` has its last state where
+    one of them begins.
     """
 
     depth: int
+    weight: float
     column: np.ndarray
     longer: np.ndarray
     logs: np.ndarray
+    rare: DataFrame | None = None
 
-    def log10_probabilities(self, signs: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Log probability of each text that ``text_signs`` gave."""
+    def log10_probabilities(self, signs: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Log probability of each text that ``text_signs`` gave, and its signs that rare contexts score.
+
+        Those are left out of the sum and listed by their codes.
+        """
         here = np.ones(len(signs) - self.depth, dtype=np.int32)
-        best = here
-        signs = self.column[signs]
-        for before in _older(signs, ends, self.depth, self.column[END]):
+        best, rare = here, np.zeros(len(here), dtype=bool)
+        columns = self.column[signs]
+        for before in _older(columns, ends, self.depth, self.column[END]):
             here = self.longer[here, before]
-            best = np.maximum(best, here)
-        logs = self.logs[best, signs[self.depth:]].astype(np.float64)
-        return np.add.reduceat(logs, np.concatenate([[0], ends[:-1] + 1 - self.depth]))
+            rare |= here == len(self.logs)
+            best = np.maximum(best, np.where(here < len(self.logs), here, 0))
+        logs = self.logs[best, columns[self.depth:]].astype(np.float64)
+        at = np.flatnonzero(rare)
+        code = signs[self.depth:][at].astype(np.int64)
+        if len(at):
+            for back, before in enumerate(_older(signs, ends, self.depth), 1):
+                code |= before[at].astype(np.int64) << (8 * back)
+        heads = np.concatenate([[0], ends[:-1] + 1 - self.depth])
+        logs[at] = 0
+        cuts = np.append(np.searchsorted(at, heads), len(at))
+        return np.add.reduceat(logs, heads), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(code))
+
+    def log10_of(self, code: np.ndarray) -> np.ndarray:
+        """Log probability of each code's next sign after the longest of its contexts in the tables."""
+        best = here = np.ones(len(code), dtype=np.int32)
+        for back in range(1, self.depth + 1):
+            here = self.longer[here, self.column[code >> (8 * back) & 255]]
+            best = np.maximum(best, np.where(here < len(self.logs), here, 0))
+        return self.logs[best, self.column[code & 255]].astype(np.float64)
+
+
+@dataclass
+class _Level:
+    """Contexts of one length: their next signs by ``codes``, and where each context's begin (``heads``)."""
+
+    codes: np.ndarray
+    chances: np.ndarray
+    heads: np.ndarray
+    totals: np.ndarray
+    gains: np.ndarray
+
+    @property
+    def contexts(self) -> np.ndarray:
+        return self.codes[self.heads] >> 8
+
+    def sizes(self) -> np.ndarray:
+        return np.diff(np.append(self.heads, len(self.codes)))
 
 
-def learn_suffix_tree(texts: DataFrame, depth: int = 6, min_share: float = 3e-6,
-                      min_gain: float = 10.0, weight: float = 10.0) -> SuffixTree:
+def _signs(code: np.ndarray, n: int) -> np.ndarray:
+    """The latest ``n`` signs of each code."""
+    return code & ((1 << 8 * n) - 1)
+
+
+def _level(codes: np.ndarray, counts: np.ndarray, length: int, shorter: tuple[np.ndarray, np.ndarray] | None,
+           weight: float) -> _Level:
+    """Smoothed next-sign chances after all contexts of ``length`` signs, given those of the ``shorter`` ones."""
+    own, at = np.unique(_signs(codes, length + 1), return_inverse=True)
+    n = np.bincount(at, counts, len(own))
+    heads = np.flatnonzero(np.diff(own >> 8, prepend=-1))
+    totals = np.add.reduceat(n, heads)
+    base = shorter[1][np.searchsorted(shorter[0], _signs(own, length))] if shorter else np.full(len(own), 1 / 256)
+    chances = (n + weight * base) / (np.repeat(totals, np.diff(np.append(heads, len(own)))) + weight)
+    return _Level(own, chances, heads, totals, np.add.reduceat(n * np.log(chances / base), heads))
+
+
+def _long_contexts(grams: DataFrame, depth: int, last: _Level, min_count: int, min_gain: float,
+                   weight: float) -> DataFrame:
+    """Contexts kept of more than ``SHORT`` signs.
+
+    One row each: length ``d``, ``context``, occurrences of it (``total``) and
+    of the context one sign shorter (``above``), next signs and their chances.
+    """
+    shared = grams.sparkSession.sparkContext.broadcast((last.codes, last.chances))
+
+    def learn(batches):
+        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
+        if not parts:
+            return
+        codes, counts = (np.concatenate(part) for part in zip(*parts, strict=True))
+        levels, shorter = [], shared.value
+        for d in range(SHORT + 1, depth + 1):
+            levels.append(_level(codes, counts, d, shorter, weight))
+            shorter = levels[-1].codes, levels[-1].chances
+        needed = np.zeros(0, dtype=np.int64)
+        for d in range(depth, SHORT, -1):
+            level = levels[d - SHORT - 1]
+            keep = (level.totals >= min_count) & (level.gains >= min_gain) | np.isin(level.contexts, needed)
+            contexts, sizes = level.contexts[keep], level.sizes()[keep]
+            needed = _signs(contexts, d - 1)
+            above = np.zeros(len(contexts))
+            if d > SHORT + 1:
+                up = levels[d - SHORT - 2]
+                above = up.totals[np.searchsorted(up.contexts, needed)]
+            inside = np.repeat(keep, level.sizes())
+            cuts = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+            out = pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(contexts), d, np.int32)), pa.array(contexts),
+                 pa.array(level.totals[keep].astype(np.int64)), pa.array(above.astype(np.int64)),
+                 pa.ListArray.from_arrays(cuts, pa.array(_signs(level.codes[inside], 1).astype(np.int16))),
+                 pa.ListArray.from_arrays(cuts, pa.array(level.chances[inside]))],
+                ["d", "context", "total", "above", "next", "chances"])
+            for first in range(0, out.num_rows, 10_000):
+                yield out.slice(first, 10_000)
+
+    # Contexts that end in the same signs meet in one task, with all they need but the short ones.
+    dealt = grams.select("code", "n").repartition(F.expr(f"shiftright(code, 8) & {(1 << 8 * (SHORT + 1)) - 1}"))
+    return dealt.mapInArrow(learn, "d int, context bigint, total bigint, above bigint, "
+                                   "next array<smallint>, chances array<double>")
+
+
+def learn_suffix_tree(texts: DataFrame, depth: int = 6, min_count: int = 30, min_gain: float = 10.0,
+                      weight: float = 10.0, shared: int = 100_000) -> SuffixTree:
     """Learn the tree from all ``texts`` (one text column).
 
-    A context is kept if it makes up at least ``min_share`` of all positions,
-    which bounds the tree to ``depth / min_share`` contexts at any corpus
-    size, and if its next signs, coded by its own distribution rather than by
-    that of the shorter context, save at least ``min_gain`` nats. Each
-    distribution is smoothed with the shorter context's, counted ``weight`` times.
+    A context is kept if it occurs at least ``min_count`` times, so the tree
+    grows with the corpus, and if its next signs, coded by its own
+    distribution rather than by that of the shorter context, save at least
+    ``min_gain`` nats; so are all shorter ones that it ends in. Each
+    distribution is smoothed with the shorter context's, counted ``weight``
+    times. At most ``shared`` contexts, the most common ones, and those of up
+    to ``SHORT`` signs are sent to every task.
     """
     grams = pin(count_contexts(texts, depth), "contexts")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels = F.explode(F.expr(f"sequence(0, {depth})")).alias("d")
-    # The lowest 8 * (d + 1) bits hold the next sign and the d signs before it.
-    by_level = (grams.select("code", "n", levels)
-                .withColumn("code", F.expr("code & (shiftleft(1L, 8 * (d + 1)) - 1)"))
-                .groupBy("d", "code").agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("code", 8)))
-    common = by_level.groupBy("d", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= min_share * total)
-    rows = by_level.join(common, ["d", "context"]).select("d", "context", "code", "n").toArrow()
-    d, context, code, n = (rows.column(c).to_numpy() for c in ("d", "context", "code", "n"))
-
-    met = np.union1d(code & 255, [END])
-    column = np.full(256, len(met), dtype=np.uint8)
+    short = (grams.groupBy(F.expr(f"code & {(1 << 8 * (SHORT + 1)) - 1}").alias("code"))
+             .agg(F.sum("n").alias("n")).toArrow())
+    codes, counts = (short.column(c).to_numpy() for c in ("code", "n"))
+    met = np.union1d(codes & 255, [END])
+    column = np.full(256, len(met), dtype=np.uint8 if len(met) < 256 else np.int16)
     column[met] = np.arange(len(met))
-    width = len(met) + 1
-
-    order = np.lexsort((context, d))
-    cuts = np.flatnonzero(np.diff(d[order], prepend=-1) | np.diff(context[order], prepend=-1))
-    found = {(0, 0): np.full(width, 1 / 256, dtype=np.float32)}
-    kept = {(0, 0)}
-
-    def parent(level: int, signs: int) -> tuple[int, int]:
-        return level - 1, signs & ((1 << 8 * (level - 1)) - 1)
-
-    for at in np.split(order, cuts[1:]) if len(order) else []:
-        key = (int(d[at[0]]), int(context[at[0]]))
-        shorter = found[parent(*key) if key[0] else key]
-        counts = np.zeros(width)
-        counts[column[code[at] & 255]] = n[at]
-        own = (counts + weight * shorter) / (counts.sum() + weight)
-        found[key] = own.astype(np.float32)
-        seen = counts > 0
-        if key[0] and (counts[seen] * np.log(own[seen] / shorter[seen])).sum() >= min_gain:
-            while key not in kept:
-                kept.add(key)
-                key = parent(*key)
-    number = {key: state for state, key in enumerate(sorted(kept), 1)}
-    longer = np.zeros((len(number) + 1, width), dtype=np.int32)
-    logs = np.zeros((len(number) + 1, width), dtype=np.float32)
-    for (level, signs), state in number.items():
-        logs[state] = np.log10(found[level, signs])
-        if level:
-            longer[number[parent(level, signs)], column[signs >> 8 * (level - 1)]] = state
-    return SuffixTree(depth, column, longer, logs)
+    if not len(codes):
+        return SuffixTree(depth, weight, column, np.zeros((2, len(met) + 1), np.int32),
+                          np.full((2, len(met) + 1), np.log10(1 / 256), np.float32))
+
+    parts, last = [], None
+    for d in range(min(SHORT, depth) + 1):
+        last = _level(codes, counts, d, last and (last.codes, last.chances), weight)
+        parts.append((last.contexts, last.totals, last.sizes(), _signs(last.codes, 1), last.chances))
+    rare, begins = None, []
+    if depth > SHORT:
+        kept = pin(_long_contexts(grams, depth, last, min_count, min_gain, weight), "kept")
+        sizes = kept.groupBy("total").agg(F.count("*").alias("n")).orderBy(F.desc("total")).toArrow()
+        totals, upto = sizes.column("total").to_numpy(), np.cumsum(sizes.column("n").to_numpy())
+        least = int(totals[upto <= shared][-1]) if (upto <= shared).any() else np.iinfo(np.int64).max
+        common = kept.where(F.col("total") >= least).toArrow()
+        for d in range(SHORT + 1, depth + 1):
+            rows = common.filter(pc.equal(common.column("d"), d)).sort_by("context").combine_chunks()
+            parts.append((rows.column("context").to_numpy(), rows.column("total").to_numpy(),
+                          pc.list_value_length(rows.column("next")).to_numpy(),
+                          pc.list_flatten(rows.column("next")).to_numpy(),
+                          pc.list_flatten(rows.column("chances")).to_numpy()))
+        if (upto > shared).any():
+            rare = kept.where(F.col("total") < least)
+            first = rare.where((F.col("d") == SHORT + 1) | (F.col("above") >= least)).select("d", "context").toArrow()
+            begins = [first.column(c).to_numpy() for c in ("d", "context")]
+
+    states = 1 + sum(len(part[0]) for part in parts)
+    longer = np.zeros((states + 1, len(met) + 1), dtype=np.int32)
+    logs = np.zeros((states, len(met) + 1), dtype=np.float32)
+    logs[0] = np.log10(1 / 256)
+    start, above = 1, 0
+    for d, (contexts, totals, sizes, following, chances) in enumerate(parts):
+        own = np.arange(start, start + len(contexts))
+
+        def shorter(children: np.ndarray, d: int = d, above: int = above) -> np.ndarray:
+            return above + np.searchsorted(parts[d - 1][0], _signs(children, d - 1))
+
+        up = shorter(contexts) if d else np.zeros(1, dtype=np.int64)
+        logs[own] = logs[up] + np.log10(weight / (totals + weight))[:, None]
+        logs[np.repeat(own, sizes), column[following]] = np.log10(chances)
+        if d:
+            longer[up, column[contexts >> 8 * (d - 1)]] = own
+            if rare is not None:
+                new = begins[1][begins[0] == d]
+                longer[shorter(new), column[new >> 8 * (d - 1)]] = states
+        start, above = start + len(contexts), start
+    return SuffixTree(depth, weight, column, longer, logs, rare)
+
+
+def _rare_scores(scored: DataFrame, rare: DataFrame, shared: Broadcast) -> DataFrame:
+    """Log probability (``rare_score``) of the signs of each ``row`` that ``rare`` contexts score."""
+    depth, weight = shared.value[-1].depth, shared.value[-1].weight
+
+    def begin(batches):
+        for batch in batches:
+            base = shared.value[-1].log10_of(batch.column(0).to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(base)], ["code", "base"])
+
+    signs = scored.select("row", F.explode("signs").alias("code"))
+    levels = (signs.select("code").distinct().mapInArrow(begin, "code bigint, base double")
+              .withColumn("d", F.explode(F.sequence(F.lit(SHORT + 1), F.lit(depth))))
+              .withColumn("context", F.expr("shiftright(code, 8) & (shiftleft(1L, 8 * d) - 1)")))
+    place = F.array_position("next", F.expr("cast(code & 255 as smallint)")).cast("int")
+    met = levels.join(rare, ["d", "context"]).select(
+        "code", "base", F.struct("d", "total", F.get("chances", place - 1).alias("chance")).alias("step"))
+    score = F.aggregate(F.array_sort(F.collect_list("step")), F.min("base"), lambda score, step: F.coalesce(
+        F.log10(step.chance), score + F.log10(weight / (step.total + weight))))
+    # From a file, whose size tells Spark whether to send the scores to every task.
+    scores = pin(met.groupBy("code").agg(score.alias("score")), "rare")
+    return signs.join(scores, "code").groupBy("row").agg(F.sum("score").alias("rare_score"))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -201,7 +345,7 @@ def score_texts(documents: DataFrame, training: DataFrame, tree: SuffixTree,
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = counts.where(F.col("n") >= max(1.0, common_share * tokens)).orderBy("word").toArrow()
     shared = spark.sparkContext.broadcast(
-        (common.column("word").to_numpy(), common.column("n").to_numpy(), tree))
+        (common.column("word").to_numpy(), common.column("n").to_numpy(), replace(tree, rare=None)))
 
     def score(batches):
         known, known_n, tree = shared.value
@@ -222,18 +366,27 @@ def score_texts(documents: DataFrame, training: DataFrame, tree: SuffixTree,
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), pa.array(n_tokens, pa.int64()),
                  pa.array(n_known, pa.int64()), pa.array(base, pa.float64()),
-                 pa.array(np.concatenate(logs) if logs else [], pa.float64()), pa.array(rest, pa.list_(pa.int64()))],
-                ["row", "doc_id", "n_tokens", "n_known", "base", "score", "rest"])
+                 pa.array(np.concatenate([part[0] for part in logs]) if logs else [], pa.float64()),
+                 pa.array(rest, pa.list_(pa.int64())),
+                 pa.concat_arrays([part[1] for part in logs]) if logs else pa.array([], pa.list_(pa.int64()))],
+                ["row", "doc_id", "n_tokens", "n_known", "base", "score", "rest", "signs"])
 
     scored = pin(documents.select(F.monotonically_increasing_id().alias("row"),
                                   F.col("doc_id").cast("bigint").alias("doc_id"), "text")
                  .mapInArrow(score, "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, "
-                                    "base double, score double, rest array<bigint>"), "scored")
+                                    "base double, score double, rest array<bigint>, "
+                                    "signs array<bigint>"), "scored")
     rare = (scored.select("row", F.explode("rest").alias("word"))
             .join(counts.where(F.col("n") < max(1.0, common_share * tokens)), "word")
             .groupBy("row").agg(F.count("*").alias("rare"), F.sum(F.log10(F.col("n") + 0.1)).alias("rare_base")))
     seen = F.col("n_known") + F.coalesce("rare", F.lit(0))
-    return scored.join(rare, "row", "left").select(
+    score = F.col("score")
+    scores = scored.join(rare, "row", "left")
+    if tree.rare is not None:
+        scores = scores.join(_rare_scores(scored, tree.rare, shared), "row", "left")
+        score = score + F.coalesce("rare_score", F.lit(0.0))
+    return scores.select(
         "doc_id", "n_tokens", seen.alias("n_known"), F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + (F.col("n_tokens") - seen) * F.log10(F.lit(0.1))
-         - F.col("n_tokens") * F.log10(F.lit(tokens + 0.1 * (words + 1)))).alias("base_score"), "score")
+         - F.col("n_tokens") * F.log10(F.lit(tokens + 0.1 * (words + 1)))).alias("base_score"),
+        score.alias("score"))

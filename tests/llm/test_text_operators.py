@@ -163,6 +163,20 @@ def test_likelihoods_sum_to_one_and_match_counts(spark):
         assert r.score < 0
 
 
+def test_contexts_stay_as_the_corpus_grows_and_score_alike_when_joined(spark):
+    rnd = random.Random(6)
+    common = spark.range(50_000).select(F.lit("the then there other " * 40).alias("text"))
+    rare = [_sentence(rnd, ["zquvax", "zquvib", "wquvol"], 12) for _ in range(10)]
+    docs = _docs(spark, [*rare, "the zquvax then", "zquvix \x00 zqu", *ODD])
+    texts = common.unionByName(docs.select("text"))
+    whole, split = (learn_suffix_tree(texts, shared=shared) for shared in (100_000, 10))
+    assert whole.rare is None and split.rare.count() > 0
+    alone, one, two = ({r.doc_id: r.score for r in score_texts(docs, docs.select("text"), tree).collect()}
+                       for tree in (learn_suffix_tree(docs.select("text")), whole, split))
+    assert all(one[i] > 2 * alone[i] for i in range(10))
+    assert two == pytest.approx(one, rel=1e-5)
+
+
 def test_languages_of_unseen_texts(spark):
     rnd = random.Random(5)
     words = {"aa": ["tara", "rata", "atar", "tarra"], "bb": ["lomo", "molo", "omlo", "lommo"]}
