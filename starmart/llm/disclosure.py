@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card numbers and phone numbers are found by
 their form. Other words may reveal them too, such as a name that hardly ever
 stands anywhere but beside one address. Corpus co-occurrence measures this:
 a term reveals an entity by their pointwise mutual information, and is marked
-when that reaches a given share of the entity's own information content.
+when that reaches a given share of the entity's own information content and
+chance would hardly bring the two together so often.
 Marked terms can be removed or generalised like the data they reveal.
 DataFrame functions only.
 """
@@ -74,7 +75,8 @@ def find_entities(documents: DataFrame, context_chars: int = 80) -> DataFrame:
     """Every entity: ``doc_id``, ``body`` (hash of its text), ``kind``, ``start``, ``end``, ``entity``, ``context``.
 
     Offsets count code points and the end is exclusive. ``entity`` is the
-    value in one spelling; ``context`` the text on both sides of it.
+    value in one spelling; ``context`` the ``context_chars`` characters on each
+    side of it.
     """
     texts = _keyed(documents)
     matches = {kind: F.when(F.col("text").rlike(core),
@@ -87,10 +89,18 @@ def find_entities(documents: DataFrame, context_chars: int = 80) -> DataFrame:
 
     def items(kind: str) -> Column:
         def item(value: Column, i: Column) -> Column:
-            before, after = F.get(f"{kind}_gaps", i), F.get(f"{kind}_gaps", i + 1)
-            return F.struct(value.alias("value"), F.length(before).cast("bigint").alias("gap"),
-                            F.concat_ws("\n", F.right(before, F.lit(context_chars)),
-                                        F.left(after, F.lit(context_chars))).alias("context"))
+            gaps, size = F.col(f"{kind}_gaps"), F.lit(context_chars)
+            before, after = F.get(gaps, i), F.get(gaps, i + 1)
+            # A match has two characters or more, so no more of them than this fit in.
+            near = context_chars // 2
+            first = F.greatest(i - near, F.lit(0))
+            left = F.zip_with(F.slice(gaps, first + 1, i - first), F.slice(kind, first + 1, i - first),
+                              lambda gap, match: F.concat(F.right(gap, size), match))
+            right = F.zip_with(F.slice(kind, i + 2, F.lit(near)), F.slice(gaps, i + 3, F.lit(near)),
+                               lambda match, gap: F.concat(match, F.left(gap, size)))
+            return F.struct(value.alias("value"), F.length(before).cast("bigint").alias("gap"), F.concat_ws(
+                "\n", F.right(F.concat(F.array_join(left, ""), F.right(before, size)), size),
+                F.left(F.concat(F.left(after, size), F.array_join(right, "")), size)).alias("context"))
 
         return F.struct(F.lit(kind).alias("kind"), F.transform(kind, item).alias("items"))
 
@@ -111,28 +121,46 @@ def _words(text: str) -> Column:
 
 
 def revealing_terms(documents: DataFrame, entities: DataFrame, min_share: float = 0.9,
-                    min_contexts: int = 3) -> DataFrame:
-    """Terms (``term``) that reveal an entity they stand beside.
-
-    With P(t), P(e) and P(t, e) the shares of all words that are the term,
-    lie in a context of the entity, or both, a term is marked when
-    ``log(P(t, e) / (P(t) P(e))) >= min_share * -log(P(e))``. It must have
-    stood beside the entity in ``min_contexts`` different contexts, so that
-    one mention or its copies prove nothing.
+                    false_terms: float = 0.001) -> DataFrame:
+    """Terms (``term``) that reveal an entity whose texts they share or that they stand beside.
+
+    Counts are of different texts, so copies prove nothing. Of the ``seen``
+    texts with a term, ``both`` hold the entity too; by chance, each would with
+    the entity's share of all texts, ``q``. The term reveals the entity when
+    ``log(both / (seen q)) >= min_share * -log(q)``, and when so few terms
+    would meet it that often by chance that at most ``false_terms`` among all
+    those seen in as many texts are expected to. The same is asked of the texts
+    where the term stands beside the entity, with ``q`` times the share of
+    words there that do.
     """
-    beside = pin(entities.select("entity", F.xxhash64("context").alias("context"),
-                                 F.explode(F.array_distinct(_words("context"))).alias("term")), "beside")
-    sizes = beside.groupBy("entity").agg(F.count("*").alias("near"))
-    pairs = pin(beside.groupBy("entity", "term").agg(F.count("*").alias("both"),
-                                                     F.countDistinct("context").alias("contexts"))
-                .where(F.col("contexts") >= min_contexts).join(sizes, "entity"), "pairs")
-    words = _keyed(documents).select(F.explode(_words("text")).alias("term")).groupBy("term").agg(
-        F.count("*").alias("seen"))
-    words = pin(words, "words")
-    total = words.agg(F.sum("seen")).first()[0] or 1
-    information = F.log(F.lit(float(total)) / F.col("near"))
-    mutual = F.log(F.col("both") / F.col("seen")) + information
-    return pin(pairs.join(words, "term").where((information > 0) & (mutual >= min_share * information))
+    plain = F.when(F.col("text").contains("@"), F.regexp_replace("text", PATTERNS["email"][0], " ")).otherwise(
+        F.col("text"))
+    texts = pin(_keyed(documents).withColumn("text", plain).select("body", F.array_distinct(_words("text")).alias("terms"))
+                .dropDuplicates(["body"]), "texts")
+    n_texts = float(max(texts.count(), 1))
+    words = pin(texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("seen")), "words")
+    alike = words.groupBy("seen").agg(F.count("*").alias("alike"))
+
+    beside = entities.select("entity", "body", F.explode(_words("context")).alias("term")).distinct().withColumn(
+        "near", F.lit(1))
+    met = (entities.select("entity", "body").distinct().join(texts, "body")
+           .select("entity", "body", F.explode("terms").alias("term"))
+           .join(beside, ["entity", "body", "term"], "left"))
+    pairs = pin(met.groupBy("entity", "term").agg(F.count("*").alias("both"), F.count("near").alias("near")), "pairs")
+    held = entities.groupBy("entity").agg(F.countDistinct("body").alias("texts"))
+    sizes = pairs.groupBy("entity").agg((F.sum("near") / F.sum("both")).alias("share")).join(held, "entity")
+
+    def reveals(both: Column, q: Column) -> Column:
+        part = both / F.col("seen")
+        # Chernoff's bound on the chance of so many texts or more.
+        surprise = both * F.log(part / q) + F.when(part < 1, (F.col("seen") - both) * F.log(
+            (1 - part) / (1 - q))).otherwise(0.0)
+        return (both > 0) & (q < 1) & (part > q) & (F.log(part / q) >= -min_share * F.log(q)) & (
+            surprise >= F.log(F.col("alike") / false_terms))
+
+    q = F.col("texts") / n_texts
+    known = pairs.join(words, "term").join(alike, "seen").join(sizes, "entity")
+    return pin(known.where(reveals(F.col("both"), q) | reveals(F.col("near"), q * F.col("share")))
                .select("term").distinct(), "terms")
 
 
@@ -153,7 +181,8 @@ def term_spans(documents: DataFrame, terms: DataFrame) -> DataFrame:
             .select("doc_id", "body", F.lit("term").alias("kind"), "start", "end"))
 
 
-def find_personal_data(documents: DataFrame, min_share: float = 0.9, min_contexts: int = 3) -> DataFrame:
+def find_personal_data(documents: DataFrame, min_share: float = 0.9,
+                       false_terms: float = 0.001) -> DataFrame:
     """All spans of each row of ``documents`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``body`` (hash of the text) and ``spans``, an array of
@@ -162,7 +191,7 @@ def find_personal_data(documents: DataFrame, min_share: float = 0.9, min_context
     text without findings has an empty array. Other columns are ignored.
     """
     entities = pin(find_entities(documents), "entities")
-    terms = revealing_terms(documents, entities, min_share, min_contexts)
+    terms = revealing_terms(documents, entities, min_share, false_terms)
     kinds = [*PATTERNS, "term"]
     order = F.array_position(F.array(*map(F.lit, kinds)), F.col("kind"))
     spans = (entities.select("doc_id", "body", "kind", "start", "end").unionByName(term_spans(documents, terms))

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import ngram_join
-from starmart.llm.disclosure import find_personal_data, redact
+from starmart.llm.disclosure import find_entities, find_personal_data, redact
 from starmart.llm.language_id import identify_languages, learn_profiles
 from starmart.llm.line_dedup import remove_repeated_lines
 from starmart.llm.ngram_join import similar_text_groups
@@ -131,6 +131,23 @@ def test_personal_data_and_the_terms_that_reveal_it(spark):
     assert "Zoltanka" not in clean[0] and clean[10] == texts[10]
 
 
+def test_a_name_beside_an_address_seen_twice_reveals_it(spark):
+    rnd = random.Random(7)
+    words = ["alpha", "beta", "gamma", "delta", "omega"]
+    texts = [f"{_sentence(rnd, words, 9)} Zoltanka 12 34 zk@mail.example {_sentence(rnd, words, 9)}" for _ in range(2)]
+    texts += [f"copied Miraflor mf@mail.example {_sentence(rnd, words, 9)}"] * 5
+    texts += [_sentence(rnd, words, 30) for _ in range(300)]
+    found = find_personal_data(_docs(spark, texts)).where("size(spans) > 0").collect()
+    spans = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans] for r in found}
+    assert spans == {i: ["zk@mail.example", "Zoltanka"] if i < 2 else ["mf@mail.example"] for i in range(7)}
+
+
+def test_contexts_are_cut_by_length_only(spark):
+    text = "Zoltanka pays 12 with 4111-1111-1111-1111 or 34 as Miraflor says"
+    context = find_entities(_docs(spark, [text]), 30).where("kind = 'card'").first().context
+    assert context == "Zoltanka pays 12 with \n or 34 as Miraflor says"
+
+
 def test_sources_reach_their_target_weights(spark):
     rows = [(i, f"text {i}", "big" if i % 10 else None) for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").withColumn("copy", F.lit("x"))
