@@ -1,8 +1,9 @@
 """From raw documents to a deduplicated, mixed and encoded training corpus.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` has the columns of
-``documents``, and returns what it keeps in the same columns. The last one
-returns the encoded texts.
+``documents``, and returns what it keeps in the same columns. Source mixing
+adds ``copy``, which tells repeated documents apart. The last one returns the
+encoded texts.
 """
 
 from __future__ import annotations
@@ -42,13 +43,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def reach_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents so that small sources weigh more, and shuffle them."""
-    return mix_sources(docs).select(docs.columns)
+    return mix_sources(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of every document, under the model in the folder ``TOKENIZER_DIR``."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_texts(docs, model).select("doc_id", "lang", "source", "pieces")
+    return encode_texts(docs, model, copy_col="copy").select("doc_id", "lang", "source", "pieces")
 
 
 STAGES = [

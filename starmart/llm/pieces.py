@@ -2,8 +2,8 @@
 
 The pieces and scores come from a given BPE model. Encoding merges, again and
 again, the adjacent pair that forms the best-scored piece. A candidate merge
-is skipped if a hash of the seed, its word and its place says so, which gives
-varied segmentations that a rerun repeats. Characters without a piece become
+is skipped if a hash of the seed, the document and its place says so, which
+gives every occurrence of a word its own segmentation, and a rerun the same. Characters without a piece become
 byte pieces, so every segmentation decodes to the same text.
 """
 
@@ -159,22 +159,25 @@ def _agenda(model: PieceModel, symbols: np.ndarray, salt: np.uint64, dropout: fl
 
 
 def encode_texts(texts: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 1,
-                 variants: int = 4) -> DataFrame:
+                 copy_col: str | None = None) -> DataFrame:
     """Add ``pieces``, the piece ids of ``text``, to every row of ``texts``.
 
-    A word has up to ``variants`` segmentations for a seed; which one applies
-    is hashed from ``doc_id`` and the word's place. With ``dropout`` 0 the
+    Every occurrence of a word draws its own merges, hashed from ``seed``,
+    ``doc_id``, the word's place and, where documents are repeated, the number
+    in ``copy_col`` that tells their copies apart. With ``dropout`` 0 the
     result is the model's own encoding. An empty text has no pieces, a null
     one null. A column named ``pieces`` is replaced.
     """
     def encode(batches):
         model = load_model(model_path)
         for batch in batches:
-            ids = np.array([hash(i) for i in batch.column("doc_id").fill_null(0).to_pylist()], dtype=np.int64)
+            ids = np.array([hash(i) for i in batch.column("doc_id").fill_null(0).to_pylist()], dtype=np.int64).view(np.uint64)
+            if copy_col:
+                copies = batch.column(copy_col).fill_null(0).to_numpy(zero_copy_only=False)
+                ids = mix(ids) + copies.astype(np.uint64)
             for first, last in row_chunks(batch.column("text")):
                 part = batch.slice(first, last - first)
-                column = _encode(model, part.column("text").to_pylist(), ids[first:last].view(np.uint64),
-                                 dropout, seed, variants)
+                column = _encode(model, part.column("text").to_pylist(), ids[first:last], dropout, seed)
                 yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, "pieces"])
 
     texts.sparkSession.sparkContext.addFile(model_path)
@@ -182,8 +185,7 @@ def encode_texts(texts: DataFrame, model_path: str, dropout: float = 0.1, seed:
     return texts.mapInArrow(encode, with_columns(texts, pieces=ArrayType(IntegerType())))
 
 
-def _encode(model: PieceModel, texts: list[str | None], ids: np.ndarray, dropout: float, seed: int,
-            variants: int) -> pa.Array:
+def _encode(model: PieceModel, texts: list[str | None], ids: np.ndarray, dropout: float, seed: int) -> pa.Array:
     words, counts = [], []
     for text in texts:
         # The model's pieces start with the space before a word, so a text gets one in front.
@@ -194,14 +196,13 @@ def _encode(model: PieceModel, texts: list[str | None], ids: np.ndarray, dropout
     if not words:
         return pa.array([None if x else [] for x in null], pa.list_(pa.int32()))
     counts = np.array(counts)
-    codes, names = pd.factorize(np.array(words, dtype=object))
-    place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
-    draw = mix(mix(np.repeat(ids, counts) + np.uint64(seed)) + place.astype(np.uint64)) % np.uint64(variants)
-    kinds, which = np.unique(codes * variants + draw.astype(np.int64), return_inverse=True)
-    own = names[kinds // variants].tolist()
-    # Salted by the word itself, so that a word is cut alike wherever it stands.
-    salts = mix(pd.util.hash_array(names, categorize=False)[kinds // variants] + mix(
-        (kinds % variants).astype(np.uint64) + np.uint64(seed * 1_000_003)))
+    if dropout:
+        place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
+        own, which = words, np.arange(len(words))
+        salts = mix(mix(np.repeat(ids, counts) + np.uint64(seed)) + place.astype(np.uint64))
+    else:
+        which, names = pd.factorize(np.array(words, dtype=object))
+        own, salts = names.tolist(), np.zeros(len(names), dtype=np.uint64)
     pieces, cuts = segment(model, own, salts, dropout)
     pieces, cuts = _with_bytes(model, pieces, cuts)
     sizes = np.diff(cuts)[which]

@@ -90,6 +90,16 @@ def test_merge_dropout_follows_its_seed(spark, piece_model):
     assert first == again != other
 
 
+def test_every_occurrence_draws_its_own_merges(spark, piece_model):
+    docs = _docs(spark, ["internationalisation " * 200] * 2).withColumn("doc_id", F.lit(1)).withColumn(
+        "copy", F.monotonically_increasing_id())
+    first, second = (r.pieces for r in encode_texts(docs, piece_model, 0.3, copy_col="copy").collect())
+    assert first != second
+    cuts = {tuple(encode_texts(docs.withColumn("doc_id", F.lit(i)), piece_model, 0.3).first().pieces[:6])
+            for i in range(12)}
+    assert len(cuts) > 4
+
+
 def test_toxicity_ranks_held_out_texts(spark):
     rnd = random.Random(2)
     words = [f"w{i}" for i in range(300)]
