@@ -17,39 +17,44 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) -> DataFrame:
-    """Hashes of the lines (``line``, ``site``, ``place``) on at least ``min_sites`` sites.
+def widespread_lines(lines: DataFrame, sketch_bits: int = 12) -> DataFrame:
+    """Hashes of the lines (``line``, ``site``, ``place``, ``least``) on at least ``least`` sites.
 
     ``first`` is the smallest ``place`` of each.
     """
     # A line seen fewer times than that, or on one site only, cannot qualify.
     often = (lines.groupBy("line").agg(F.count("*").alias("n"), F.min("place").alias("first"),
-                                       (F.min("site") != F.max("site")).alias("several"))
-             .where((F.col("n") >= min_sites) & (F.col("several") | F.lit(min_sites <= 1))).select("line", "first"))
+                                       F.min("least").alias("least"), (F.min("site") != F.max("site")).alias("several"))
+             .where((F.col("n") >= F.col("least")) & (F.col("several") | (F.col("least") <= 1)))
+             .select("line", "first", "least"))
     often = pin(often, "lines")
-    sketched = (lines.join(often, "line").groupBy("line")
-                .agg(F.hll_sketch_agg("site", sketch_bits).alias("sites"), F.min("first").alias("first"))
-                .select("line", "first", F.hll_sketch_estimate("sites").alias("sites")))
+    sketched = (lines.drop("least").join(often, "line").groupBy("line")
+                .agg(F.hll_sketch_agg("site", sketch_bits).alias("sites"), F.min("first").alias("first"),
+                     F.min("least").alias("least"))
+                .select("line", "first", "least", F.hll_sketch_estimate("sites").alias("sites")))
     sketched = pin(sketched, "lines")
-    error = 3 * 1.04 / 2 ** (sketch_bits / 2) * min_sites + 1
-    close = sketched.where(F.abs(F.col("sites") - min_sites) <= error)
+    error = 3 * 1.04 / 2 ** (sketch_bits / 2) * F.col("least") + 1
+    close = sketched.where(F.abs(F.col("sites") - F.col("least")) <= error)
     exact = (lines.join(close.select("line", "first"), "line").groupBy("line")
-             .agg(F.countDistinct("site").alias("sites"), F.min("first").alias("first"))
-             .where(F.col("sites") >= min_sites))
-    return sketched.where(F.col("sites") - min_sites > error).select("line", "first").unionByName(
+             .agg(F.countDistinct("site").alias("sites"), F.min("first").alias("first"),
+                  F.min("least").alias("least"))
+             .where(F.col("sites") >= F.col("least")))
+    return sketched.where(F.col("sites") - F.col("least") > error).select("line", "first").unionByName(
         exact.select("line", "first"))
 
 
 def remove_repeated_lines(documents: DataFrame, site_col: str = "source", min_sites: int = 3,
-                          min_chars: int = 20) -> DataFrame:
+                          min_chars: int = 20, short_min_sites: int = 10) -> DataFrame:
     """Drop lines found on at least ``min_sites`` sites, keeping each one's first place.
 
+    Lines under ``min_chars`` characters may be ordinary short sentences, so
+    they must stand on ``short_min_sites`` sites. Empty lines always stay.
+
     Returns ``documents`` with the remaining lines in ``text`` and with
     ``lines_removed`` (which replaces a column of that name). The first place
     is the smallest ``doc_id``, then the first line there, so no content
-    vanishes from the corpus. Lines are compared without surrounding spaces;
-    those under ``min_chars`` characters always stay. Null texts stay null; a
-    null site is not a site; rows with a null id never hold the first place
+    vanishes from the corpus. Lines are compared without surrounding spaces.
+    Null texts stay null; a null site is not a site; rows with a null id never hold the first place
     unless all do. Equal rows are treated alike.
     """
     docs = documents.withColumn("_body", F.xxhash64("text"))
@@ -57,10 +62,11 @@ def remove_repeated_lines(documents: DataFrame, site_col: str = "source", min_si
                         F.posexplode(_lines()).alias("at", "content"))
             .withColumn("content", F.trim("content"))
             .select("doc_id", "_body", "site", "at",
-                    F.when(F.length("content") >= min_chars, F.xxhash64("content")).alias("line")))
+                    F.when(F.col("content").rlike(r"\S"), F.xxhash64("content")).alias("line"),
+                    F.when(F.length("content") >= min_chars, min_sites).otherwise(short_min_sites).alias("least")))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col("_body"), F.col("at"))
-    lines = flat.where("line is not null").select("line", "site", place.alias("place"))
-    spread = pin(widespread_lines(lines, min_sites), "lines")
+    lines = flat.where("line is not null").select("line", "site", place.alias("place"), "least")
+    spread = pin(widespread_lines(lines), "lines")
     gone = (flat.where("line is not null").withColumn("place", place).join(spread, "line")
             .where("place <> first").groupBy("doc_id", "_body").agg(F.collect_set("at").alias("_gone")))
     gone = gone.select(F.col("doc_id").alias("_id"), F.col("_body").alias("_b"), "_gone")

@@ -239,3 +239,10 @@ def test_repeated_lines_keep_their_first_place(spark):
             kept.append(line)
         want[i] = None if text is None else "\n".join(kept)
     assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == want
+
+
+def test_short_lines_on_many_sites_are_repeated_lines_too(spark):
+    texts = [f"text {i}\n\nShare this\n{'Thank you.' if i < 9 else ''}" for i in range(12)]
+    docs = _docs(spark, texts).withColumn("source", F.col("doc_id").cast("string"))
+    left = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert left == {i: text if i == 0 else text.replace("Share this\n", "") for i, text in enumerate(texts)}
