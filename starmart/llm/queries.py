@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.disclosure import PATTERNS, find_personal_data
+from starmart.llm.infilling import fill_in_middle, restore_texts
 from starmart.llm.language_id import identify_languages, learn_profiles
+from starmart.llm.license_scan import scan_licenses
 from starmart.llm.line_dedup import remove_repeated_lines
 from starmart.llm.near_vectors import near_duplicate_vectors
 from starmart.llm.nearest_vectors import nearest_neighbours
@@ -17,6 +20,7 @@ from starmart.llm.pieces import decode_texts, encode_texts
 from starmart.llm.source_mix import mix_sources
 from starmart.llm.suffix_tree import learn_suffix_tree, score_texts
 from starmart.llm.toxicity import score_toxicity, train_toxicity
+from starmart.llm.vector_codes import compress_vectors, with_group_total
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -104,3 +108,32 @@ def text_pieces(spark: SparkSession, root: str) -> DataFrame:
     encoded = encode_texts(_table(spark, root, "documents").select("doc_id", "text"), model)
     return decode_texts(encoded, model).select(
         "doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, with their errors and a digest of the codebooks."""
+    found = compress_vectors(_table(spark, root, "embeddings"), keep_col="label")
+    digest = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    return with_group_total(found.codes, "label", "error", "label_error").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def infilled_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, and digests of it and of the text rebuilt from it."""
+    return restore_texts(fill_in_middle(_table(spark, root, "documents"))).select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256",
+        F.col("text_sha256").alias("restored_sha256"))
+
+
+def license_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m.label))), ",")
+
+    places = F.filter("matches", lambda m: m.kind == "phrase")
+    words = F.transform(places, lambda m: m.first_word)
+    return scan_licenses(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", F.size(places).cast("bigint").alias("n_base"), F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"), labels(places).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"), "score")
