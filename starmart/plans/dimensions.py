@@ -4,7 +4,7 @@ Each builder takes cleaned staging DataFrames and returns the dimension with
 its surrogate key as built (keys as ``long``); :func:`starmart.plans.warehouse.conform`
 casts to the declared types once the column checks have run.
 
-Surrogate keys are dense ranks in ascending binary order of the natural key
+Stored dimensions have surrogate keys: dense ranks in ascending binary order of the natural key
 (see :mod:`starmart.operators.keys`), so a rebuild from the same input gives
 the same keys.
 """
@@ -63,9 +63,20 @@ def customer_rows(buyers: DataFrame) -> DataFrame:
             .distinct())
 
 
-def dim_customer(buyers: DataFrame) -> DataFrame:
+def with_member_key(rows: DataFrame, natural: str, name: str, surrogate: bool = True) -> DataFrame:
+    """Add a dimension's key: a number by natural id or, with ``surrogate=False``, the id itself.
+
+    Numbers are for tables that are stored. A report that only groups and
+    joins by the key works on the id as well, which saves sorting all ids.
+    """
+    if surrogate:
+        return with_dense_key(rows, [natural], name, key_type="long")
+    return rows.withColumn(name, F.col(natural))
+
+
+def dim_customer(buyers: DataFrame, surrogate: bool = True) -> DataFrame:
     """The rows of :func:`customer_rows` with a key."""
-    keyed = with_dense_key(customer_rows(buyers), ["customer_id"], "customer_key", key_type="long")
+    keyed = with_member_key(customer_rows(buyers), "customer_id", "customer_key", surrogate)
     return keyed.select("customer_key", "customer_id", "customer_unique_id",
                         "zip_prefix", "city", "state")
 
@@ -80,9 +91,9 @@ def seller_rows(sellers: DataFrame) -> DataFrame:
             .distinct())
 
 
-def dim_seller(sellers: DataFrame) -> DataFrame:
+def dim_seller(sellers: DataFrame, surrogate: bool = True) -> DataFrame:
     """The rows of :func:`seller_rows` with a key."""
-    keyed = with_dense_key(seller_rows(sellers), ["seller_id"], "seller_key", key_type="long")
+    keyed = with_member_key(seller_rows(sellers), "seller_id", "seller_key", surrogate)
     return keyed.select("seller_key", "seller_id", "zip_prefix", "city", "state")
 
 
@@ -131,9 +142,9 @@ def product_rows(products: DataFrame, translation: DataFrame) -> DataFrame:
         parse_rounded_int("product_photos_qty").alias("photo_count"))
 
 
-def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
+def dim_product(products: DataFrame, translation: DataFrame, surrogate: bool = True) -> DataFrame:
     """The rows of :func:`product_rows` with a key."""
-    keyed = with_dense_key(product_rows(products, translation), ["product_id"], "product_key", key_type="long")
+    keyed = with_member_key(product_rows(products, translation), "product_id", "product_key", surrogate)
     return keyed.select("product_key", "product_id", "category_pt", "category_en",
                         "weight_g", "length_cm", "height_cm", "width_cm", "photo_count")
 

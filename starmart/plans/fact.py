@@ -14,6 +14,8 @@ funnel its raw rows into one task.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,8 +85,7 @@ def best_review(reviews: DataFrame) -> DataFrame:
             .groupBy("order_id").agg(F.max("review_score").alias("review_score")))
 
 
-def order_level(purchases: DataFrame, status_labels: DataFrame,
-                dim_status: DataFrame) -> DataFrame:
+def order_level(purchases: DataFrame) -> DataFrame:
     """Orders with a parseable purchase time and a status, with order-level measures.
 
     The purchase time is parsed once here, before any join.
@@ -98,12 +99,9 @@ def order_level(purchases: DataFrame, status_labels: DataFrame,
         times["purchased_at"].alias("purchased_at"),
         *[c.alias(n) for n, c in measures.items()])
     orders = orders.filter(F.col("purchased_at").isNotNull() & F.col("order_status").isNotNull())
-    status_keys = (status_labels.join(dim_status.select("status", "status_key"), "status")
-                   .select("order_status", "status_key"))
-    return (orders.join(F.broadcast(status_keys), "order_status")
-            .select("order_id", "customer_id", "status_key",
-                    date_key(F.to_date("purchased_at")).alias("date_key"),
-                    "delivery_days", "days_late"))
+    return orders.select("order_id", "customer_id", "order_status",
+                         date_key(F.to_date("purchased_at")).alias("date_key"),
+                         "delivery_days", "days_late")
 
 
 def lookup_keys(items: DataFrame, purchases: DataFrame, dim_customer: DataFrame,
@@ -123,39 +121,51 @@ def lookup_keys(items: DataFrame, purchases: DataFrame, dim_customer: DataFrame,
             .select("order_id", "order_item_id", "customer_key", "product_key", "seller_key"))
 
 
+# Fact columns that come from an order's status, payments and reviews.
+ORDER_VALUES = ("status_key", "payment_key", "review_score")
+
+
 def fact_sales(stg: dict[str, DataFrame], dims: dict[str, DataFrame], *,
-               status_labels: DataFrame, payment_labels: DataFrame | None = None,
-               number_rows: bool = True, order_values: bool = True) -> DataFrame:
+               status_labels: DataFrame | None = None, payment_labels: DataFrame | None = None,
+               number_rows: bool = True, order_values: Collection[str] = ORDER_VALUES) -> DataFrame:
     """The sales fact, one row per kept order item, as built (before casts).
 
     ``sales_key`` numbers rows from 1 in ``(order_id, order_item_id)`` order;
     with ``number_rows=False`` it is left out, which saves a range shuffle
-    for callers that only aggregate the fact. With ``order_values=False`` it has
-    no ``payment_key`` and ``review_score``, and payments and reviews are not
-    read. The maps of statuses and payment
+    for callers that only aggregate the fact. Of the columns in
+    ``ORDER_VALUES`` it has those in ``order_values``; what the others need
+    (label maps, payments, reviews) is not read. The maps of statuses and payment
     types are vocabularies and are broadcast, as most orders share one status;
     how customers, products and sellers are joined is left to Spark.
     """
-    orders = order_level(stg["purchases"], status_labels, dims["dim_order_status"])
+    orders = order_level(stg["purchases"])
+    if "status_key" in order_values:
+        status_keys = (status_labels.join(dims["dim_order_status"].select("status", "status_key"), "status")
+                       .select("order_status", "status_key"))
+        orders = orders.join(F.broadcast(status_keys), "order_status")
+    orders = orders.drop("order_status")
     orders = orders.join(dims["dim_customer"].select("customer_id", "customer_key"), "customer_id")
     items = stg["order_items"].select("order_id", "order_item_id", "product_id",
                                       "seller_id", "price", "freight_value")
     fact = items.join(orders, "order_id")
-    if order_values:
+    if "payment_key" in order_values:
         payment = dominant_payment(stg["order_payments"], F.broadcast(payment_labels),
                                    F.broadcast(dims["dim_payment_type"])).select("order_id", "payment_key")
-        fact = (fact.join(payment, "order_id", "left")
-                .join(best_review(stg["order_reviews"]), "order_id", "left"))
+        fact = fact.join(payment, "order_id", "left")
+    if "review_score" in order_values:
+        fact = fact.join(best_review(stg["order_reviews"]), "order_id", "left")
     fact = (fact
             .join(dims["dim_product"].select("product_id", "product_key"), "product_id")
             .join(dims["dim_seller"].select("seller_id", "seller_key"), "seller_id")
             .select("order_id", "order_item_id", "date_key", "customer_key",
-                    "product_key", "seller_key", "status_key", *["payment_key"] * order_values,
+                    "product_key", "seller_key",
+                    *[c for c in ("status_key", "payment_key") if c in order_values],
                     F.lit(1).alias("quantity"),
                     F.col("price").alias("unit_price"),
                     F.col("freight_value").alias("freight"),
                     (F.col("price") + F.col("freight_value")).alias("total_amount"),
-                    "delivery_days", "days_late", *["review_score"] * order_values))
+                    "delivery_days", "days_late",
+                    *[c for c in ("review_score",) if c in order_values]))
     if not number_rows:
         return fact
     keyed = with_row_number(fact, ["order_id", "order_item_id"], "sales_key")

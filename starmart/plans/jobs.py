@@ -22,6 +22,7 @@ from starmart.plans.analytics import (
 from starmart.plans.dimensions import (
     category_labels, dim_order_status, fill_category_labels, payment_type_labels)
 from starmart.plans.fact import (
+    ORDER_VALUES,
     best_review, delivery_metrics, dominant_payment, fact_drop_report, lookup_keys,
     parse_order_times)
 from starmart.plans.quality import (
@@ -49,13 +50,14 @@ def warehouse(spark: SparkSession, root: str, *, number_fact: bool = True) -> di
 
 
 def reporting_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The star schema for reports: the fact without ``sales_key``."""
-    return warehouse(spark, root, number_fact=False)
+    """The star schema for reports: no ``sales_key``, and ids as keys of customers, products and sellers."""
+    return sales_warehouse(spark, root, *ORDER_VALUES)
 
 
-def sales_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """As :func:`reporting_warehouse`, for reports that read no payment type or review."""
-    return build_warehouse(cleaned_staging(spark, root), number_fact=False, order_values=False)
+def sales_warehouse(spark: SparkSession, root: str, *order_values: str) -> dict[str, DataFrame]:
+    """As :func:`reporting_warehouse`, with only the named ones of the fact's ``ORDER_VALUES``."""
+    return build_warehouse(cleaned_staging(spark, root), number_fact=False, order_values=order_values,
+                           surrogate_keys=())
 
 
 def fact_totals_job(spark: SparkSession, root: str) -> DataFrame:
@@ -79,11 +81,11 @@ def delivery_by_state_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_by_lateness_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.review_by_lateness(reporting_warehouse(spark, root))
+    return reports.review_by_lateness(sales_warehouse(spark, root, "review_score"))
 
 
 def payment_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.payment_mix(reporting_warehouse(spark, root))
+    return reports.payment_mix(sales_warehouse(spark, root, "payment_key"))
 
 
 def top_sellers_job(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +133,7 @@ def freight_by_category_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seller_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.seller_scorecard(reporting_warehouse(spark, root))
+    return reports.seller_scorecard(sales_warehouse(spark, root, "review_score"))
 
 
 def state_flow_job(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +141,9 @@ def state_flow_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.order_summary(reporting_warehouse(spark, root))
+    return reports.order_summary(build_warehouse(
+        cleaned_staging(spark, root), number_fact=False, order_values=("payment_key", "review_score"),
+        surrogate_keys=("customer_key",)))
 
 
 def repeat_buyers_job(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +151,7 @@ def repeat_buyers_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_order_followup_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.late_order_followup(reporting_warehouse(spark, root))
+    return reports.late_order_followup(sales_warehouse(spark, root, "payment_key", "review_score"))
 
 
 # ---------------------------------------------------------------- staging
@@ -338,7 +342,7 @@ def zip_geolocation_job(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_by_distance_job(spark: SparkSession, root: str) -> DataFrame:
     """Delivery time and late rate of items by seller-customer distance band."""
-    return delivery_by_distance(reporting_warehouse(spark, root),
+    return delivery_by_distance(sales_warehouse(spark, root),
                                 zip_geolocation(_geolocation(spark, root)))
 
 
@@ -349,20 +353,20 @@ def customer_address_history_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_buyers_by_month_job(spark: SparkSession, root: str) -> DataFrame:
-    return approx_distinct_buyers_by_month(reporting_warehouse(spark, root))
+    return approx_distinct_buyers_by_month(sales_warehouse(spark, root))
 
 
 def approx_delivery_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
-    return approx_delivery_quantiles(reporting_warehouse(spark, root))
+    return approx_delivery_quantiles(sales_warehouse(spark, root))
 
 
 def approx_top_products_job(spark: SparkSession, root: str) -> DataFrame:
-    return approx_top_products(reporting_warehouse(spark, root))
+    return approx_top_products(sales_warehouse(spark, root))
 
 
 def customer_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
     """Monthly buyer cohorts and their share buying again in later months."""
-    return customer_cohorts(reporting_warehouse(spark, root))
+    return customer_cohorts(sales_warehouse(spark, root))
 
 
 def seller_delivery_sla_job(spark: SparkSession, root: str) -> DataFrame:
@@ -372,4 +376,4 @@ def seller_delivery_sla_job(spark: SparkSession, root: str) -> DataFrame:
 
 def category_review_drivers_job(spark: SparkSession, root: str) -> DataFrame:
     """Mean review per English category for on-time and late deliveries."""
-    return reports.category_review_drivers(reporting_warehouse(spark, root))
+    return reports.category_review_drivers(sales_warehouse(spark, root, "review_score"))

@@ -157,8 +157,8 @@ def build_pinned_warehouse(stg: dict[str, DataFrame], *,
     with ThreadPoolExecutor(max_workers=len(pinned)) as pool:
         for name, df in zip(pinned, pool.map(lambda n: dims[n].checkpoint(), pinned)):
             dims[name] = df
-    fact = fact_sales(stg, dims, status_labels=status_labels, payment_labels=payment_labels)
-    return {**dims, "fact_sales": fact.checkpoint()}
+    # Numbering the fact pins it, so it needs no checkpoint of its own.
+    return {**dims, "fact_sales": fact_sales(stg, dims, status_labels=status_labels, payment_labels=payment_labels)}
 
 
 def full_refresh(spark: SparkSession, stg: dict[str, DataFrame], warehouse_root: str, *,

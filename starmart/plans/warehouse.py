@@ -9,25 +9,29 @@ shared by the dimensions and the fact.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans import dimensions as D
-from starmart.plans.fact import fact_sales
+from starmart.plans.fact import ORDER_VALUES, fact_sales
 from starmart.sources.schemas import WAREHOUSE_CONTRACTS, WAREHOUSE_TABLES
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+MEMBER_KEYS = ("customer_key", "product_key", "seller_key")
+
+
+def conform(df: DataFrame, table: str, as_built: Collection[str] = ()) -> DataFrame:
     """Cast a built table to its declared column types, in declared order.
 
     A column missing from ``df`` takes its declared default; without one it is
     skipped (such as ``sales_key`` of an unnumbered fact). Nulls are kept, for
-    the column checks to find.
+    the column checks to find. Columns in ``as_built`` are not cast.
     """
     present = set(df.columns)
-    return df.select(*[(F.col(c.name) if c.name in present else F.lit(c.default)).cast(c.dtype).alias(c.name)
+    return df.select(*[F.col(c.name) if c.name in as_built else
+                       (F.col(c.name) if c.name in present else F.lit(c.default)).cast(c.dtype).alias(c.name)
                        for c in WAREHOUSE_CONTRACTS[table] if c.name in present or c.default is not None])
 
 
@@ -56,7 +60,8 @@ class LazyTables(Mapping):
 
 def build_warehouse_raw(stg: dict[str, DataFrame], *,
                         calendar: tuple[dt.date | str, dt.date | str] = D.DEFAULT_CALENDAR,
-                        number_fact: bool = True, order_values: bool = True) -> Mapping[str, DataFrame]:
+                        number_fact: bool = True, order_values: Collection[str] = ORDER_VALUES,
+                        surrogate_keys: Collection[str] = MEMBER_KEYS) -> Mapping[str, DataFrame]:
     """The seven warehouse tables as built, before the casts to declared types."""
     spark = stg["purchases"].sparkSession
     labels = LazyTables({
@@ -66,15 +71,16 @@ def build_warehouse_raw(stg: dict[str, DataFrame], *,
     tables: LazyTables
 
     def fact() -> DataFrame:
-        return fact_sales(stg, tables, status_labels=labels["status"],
-                          payment_labels=labels["payment"] if order_values else None,
+        return fact_sales(stg, tables, status_labels=labels["status"] if "status_key" in order_values else None,
+                          payment_labels=labels["payment"] if "payment_key" in order_values else None,
                           number_rows=number_fact, order_values=order_values)
 
     tables = LazyTables({
         "dim_date": lambda: D.dim_date(spark, *calendar),
-        "dim_customer": lambda: D.dim_customer(stg["buyers"]),
-        "dim_seller": lambda: D.dim_seller(stg["sellers"]),
-        "dim_product": lambda: D.dim_product(stg["products"], stg["category_translation"]),
+        "dim_customer": lambda: D.dim_customer(stg["buyers"], "customer_key" in surrogate_keys),
+        "dim_seller": lambda: D.dim_seller(stg["sellers"], "seller_key" in surrogate_keys),
+        "dim_product": lambda: D.dim_product(stg["products"], stg["category_translation"],
+                                             "product_key" in surrogate_keys),
         "dim_order_status": lambda: D.dim_order_status(stg["purchases"], labels["status"]),
         "dim_payment_type": lambda: D.dim_payment_type(stg["order_payments"], labels["payment"]),
         "fact_sales": fact,
@@ -84,7 +90,15 @@ def build_warehouse_raw(stg: dict[str, DataFrame], *,
 
 def build_warehouse(stg: dict[str, DataFrame], *,
                     calendar: tuple[dt.date | str, dt.date | str] = D.DEFAULT_CALENDAR,
-                    number_fact: bool = True, order_values: bool = True) -> Mapping[str, DataFrame]:
-    """The seven warehouse tables in their declared types (each built on first use)."""
-    raw = build_warehouse_raw(stg, calendar=calendar, number_fact=number_fact, order_values=order_values)
-    return LazyTables({name: (lambda n=name: conform(raw[n], n)) for name in WAREHOUSE_TABLES})
+                    number_fact: bool = True, order_values: Collection[str] = ORDER_VALUES,
+                    surrogate_keys: Collection[str] = MEMBER_KEYS) -> Mapping[str, DataFrame]:
+    """The seven warehouse tables in their declared types (each built on first use).
+
+    Of customers, products and sellers, those whose key isn't in
+    ``surrogate_keys`` are keyed by their ids instead of numbers: for reports
+    that don't return the key.
+    """
+    raw = build_warehouse_raw(stg, calendar=calendar, number_fact=number_fact, order_values=order_values,
+                              surrogate_keys=surrogate_keys)
+    as_built = set(MEMBER_KEYS) - set(surrogate_keys)
+    return LazyTables({name: (lambda n=name: conform(raw[n], n, as_built)) for name in WAREHOUSE_TABLES})
