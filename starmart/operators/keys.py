@@ -42,7 +42,7 @@ def number_distinct(keys: DataFrame, order_by: list[str], name: str, *,
 
     ``keys`` must hold each value of ``order_by`` once and nothing else.
     """
-    ranged = _ranged(keys, order_by, num_partitions)
+    ranged = over_ranges(keys, order_by, num_partitions)
     if keys.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
         # Without exchange reuse the two uses below would each sample their own
         # range bounds; pin one numbering in the shared checkpoint folder.
@@ -51,7 +51,7 @@ def number_distinct(keys: DataFrame, order_by: list[str], name: str, *,
     return _numbered(ranged, name, start, key_type).select(*order_by, name)
 
 
-def _ranged(df: DataFrame, order_by: list[str], num_partitions: int | None) -> DataFrame:
+def over_ranges(df: DataFrame, order_by: list[str], num_partitions: int | None = None) -> DataFrame:
     """``df`` sorted over range partitions, with each row's partition and place in it."""
     return (df.repartitionByRange(_partition_count(df, num_partitions), *order_by)
             .sortWithinPartitions(*order_by)
@@ -102,5 +102,5 @@ def with_row_number(df: DataFrame, order_by: list[str], name: str, *,
     range-partitioned once and checkpointed, then numbered in place.
     """
     ensure_checkpoint_root(df.sparkSession)
-    ranged = _ranged(df, order_by, num_partitions).checkpoint()
+    ranged = over_ranges(df, order_by, num_partitions).checkpoint()
     return _numbered(ranged, name, start, key_type).select(*df.columns, name)

@@ -68,24 +68,22 @@ def customer_address_history(buyers: DataFrame, purchases: DataFrame) -> DataFra
 
     A customer id is placed at its earliest parseable purchase time; a
     person's ids in time order (ties by id) carry addresses, and each run of
-    equal consecutive addresses is one version.
+    equal consecutive addresses is one version. An id that two persons share
+    counts for both. Of several addresses of a person's id, the one with the
+    fewest nulls counts, then the smallest, nulls last.
     """
     first_order = (purchases.select("customer_id",
                                     parse_timestamp("order_purchase_timestamp").alias("t"))
                    .filter(F.col("customer_id").isNotNull() & F.col("t").isNotNull())
                    .groupBy("customer_id").agg(F.min("t").alias("t")))
-    # An id that carries several attribute sets keeps the most complete one.
-    fields = ["customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"]
-    nulls = sum(F.col(c).isNull().cast("int") for c in fields)
-    rank = F.struct(nulls.alias("_nulls"), *[F.coalesce(F.col(c), F.lit("")).alias(f"_{c}")
-                                            for c in fields])
+    parts = ["zip_prefix", "city", "state"]
     address = (buyers.filter(F.col("customer_id").isNotNull())
-               .groupBy("customer_id")
-               .agg(F.min_by(F.struct(*fields), rank).alias("a"))
-               .select("customer_id", F.col("a.customer_unique_id").alias("customer_unique_id"),
-                       F.col("a.customer_zip_code_prefix").alias("zip_prefix"),
-                       F.col("a.customer_city").alias("city"),
-                       F.col("a.customer_state").alias("state")))
+               .select("customer_id", "customer_unique_id", F.col("customer_zip_code_prefix").alias("zip_prefix"),
+                       F.col("customer_city").alias("city"), F.col("customer_state").alias("state")))
+    nulls = sum(F.col(c).isNull().cast("int") for c in parts)
+    rank = F.struct(nulls.alias("nulls"), *[c for p in parts for c in (F.col(p).isNull().alias(f"no_{p}"), p)])
+    address = (address.groupBy("customer_unique_id", "customer_id")
+               .agg(F.min_by(F.struct(*parts), rank).alias("a")).select("customer_unique_id", "customer_id", "a.*"))
     events = address.join(first_order, "customer_id")
     out = versions(events, "customer_unique_id", "t", "customer_id", ["zip_prefix", "city", "state"])
     return out.select("customer_unique_id", "version", "zip_prefix", "city", "state",

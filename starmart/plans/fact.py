@@ -99,7 +99,7 @@ def order_level(purchases: DataFrame) -> DataFrame:
         times["purchased_at"].alias("purchased_at"),
         *[c.alias(n) for n, c in measures.items()])
     orders = orders.filter(F.col("purchased_at").isNotNull() & F.col("order_status").isNotNull())
-    return orders.select("order_id", "customer_id", "order_status",
+    return orders.select("order_id", "customer_id", "order_status", "purchased_at",
                          date_key(F.to_date("purchased_at")).alias("date_key"),
                          "delivery_days", "days_late")
 
@@ -134,7 +134,8 @@ def fact_sales(stg: dict[str, DataFrame], dims: dict[str, DataFrame], *,
     with ``number_rows=False`` it is left out, which saves a range shuffle
     for callers that only aggregate the fact. Of the columns in
     ``ORDER_VALUES`` it has those in ``order_values``; what the others need
-    (label maps, payments, reviews) is not read. The maps of statuses and payment
+    (label maps, payments, reviews) is not read. It may also name
+    ``purchased_at``, the time of purchase, which the stored fact lacks. The maps of statuses and payment
     types are vocabularies and are broadcast, as most orders share one status;
     how customers, products and sellers are joined is left to Spark.
     """
@@ -143,7 +144,7 @@ def fact_sales(stg: dict[str, DataFrame], dims: dict[str, DataFrame], *,
         status_keys = (status_labels.join(dims["dim_order_status"].select("status", "status_key"), "status")
                        .select("order_status", "status_key"))
         orders = orders.join(F.broadcast(status_keys), "order_status")
-    orders = orders.drop("order_status")
+    orders = orders.drop("order_status", *{"purchased_at"} - set(order_values))
     orders = orders.join(dims["dim_customer"].select("customer_id", "customer_key"), "customer_id")
     items = stg["order_items"].select("order_id", "order_item_id", "product_id",
                                       "seller_id", "price", "freight_value")
@@ -165,7 +166,7 @@ def fact_sales(stg: dict[str, DataFrame], dims: dict[str, DataFrame], *,
                     F.col("freight_value").alias("freight"),
                     (F.col("price") + F.col("freight_value")).alias("total_amount"),
                     "delivery_days", "days_late",
-                    *[c for c in ("review_score",) if c in order_values]))
+                    *[c for c in ("review_score", "purchased_at") if c in order_values]))
     if not number_rows:
         return fact
     keyed = with_row_number(fact, ["order_id", "order_item_id"], "sales_key")

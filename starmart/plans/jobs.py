@@ -29,7 +29,9 @@ from starmart.plans.quality import (
     check_column_contract, check_foreign_keys, check_unique_keys, dq_duplicate_customers,
     dq_duplicate_items, dq_duplicate_products, dq_invalid_amounts, dq_missing_values,
     dq_orphans, dq_row_counts, quality_gate, staging_profile)
+from starmart.plans.sellers import fact_seller_version, seller_history, seller_state_mismatch
 from starmart.plans.staging import clean_blank_to_null, clean_city_names, clean_staging
+from starmart.plans.summaries import category_demand_forecast, customer_rfm, payment_reconciliation
 from starmart.plans.warehouse import build_warehouse, build_warehouse_raw
 from starmart.sources.tables import read_staging
 
@@ -377,3 +379,40 @@ def seller_delivery_sla_job(spark: SparkSession, root: str) -> DataFrame:
 def category_review_drivers_job(spark: SparkSession, root: str) -> DataFrame:
     """Mean review per English category for on-time and late deliveries."""
     return reports.category_review_drivers(sales_warehouse(spark, root, "review_score"))
+
+
+# ---------------------------------------------------------------- sellers over time
+
+def _history(spark: SparkSession, root: str) -> DataFrame:
+    tables = read_staging(spark, root, ["sellers", "seller_changes"])
+    return seller_history(tables["sellers"], tables["seller_changes"])
+
+
+def fact_seller_version_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale with the seller's address version at the time of purchase."""
+    wh = build_warehouse_raw(cleaned_staging(spark, root), number_fact=False, order_values=("purchased_at",),
+                             surrogate_keys=())
+    return fact_seller_version(wh["fact_sales"].withColumnRenamed("seller_key", "seller_id"), _history(spark, root))
+
+
+def seller_state_mismatch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers whose stored state disagrees with the state of their zip prefix."""
+    return seller_state_mismatch(_history(spark, root), _geolocation(spark, root))
+
+
+# ---------------------------------------------------------------- summaries
+
+def customer_rfm_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every person who bought, scored by recency, frequency and revenue."""
+    return customer_rfm(sales_warehouse(spark, root))
+
+
+def payment_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose payments differ from what their items cost."""
+    stg = staging(spark, root)
+    return payment_reconciliation(stg["order_items"], stg["order_payments"])
+
+
+def category_demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Items each category is expected to sell per week over eight weeks."""
+    return category_demand_forecast(sales_warehouse(spark, root))

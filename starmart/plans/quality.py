@@ -145,10 +145,6 @@ def quality_gate(raw: dict[str, DataFrame]) -> DataFrame:
                         (F.size(failed) == 0).alias("passed"))
 
 
-class ValidationError(RuntimeError):
-    """Raised when a built warehouse breaks one of its declared constraints."""
-
-
 def validation_report(wh_raw: dict[str, DataFrame], wh: dict[str, DataFrame]) -> DataFrame:
     """All constraint checks of a built warehouse as ``(check, rule, violations)`` rows."""
     unique = check_unique_keys(wh).select(F.lit("unique").alias("check"), "rule", "violations")

@@ -593,16 +593,14 @@ CUSTOMER_ADDRESS_HISTORY_SQL = WAREHOUSE_CTES + f"""
   WHERE customer_id IS NOT NULL AND {_ts('order_purchase_timestamp')} IS NOT NULL
   GROUP BY customer_id),
 addr AS (
-  SELECT customer_id, arg_min([customer_unique_id, customer_zip_code_prefix, customer_city,
-                               customer_state],
-                              ((customer_unique_id IS NULL)::INT + (customer_zip_code_prefix IS NULL)::INT
-                               + (customer_city IS NULL)::INT + (customer_state IS NULL)::INT,
-                               coalesce(customer_unique_id, ''), coalesce(customer_zip_code_prefix, ''),
-                               coalesce(customer_city, ''), coalesce(customer_state, ''))) AS a
-  FROM c_buyers WHERE customer_id IS NOT NULL GROUP BY customer_id),
-ev AS (
-  SELECT a.a[1] AS uid, a.a[2] AS zip_prefix, a.a[3] AS city, a.a[4] AS state, f.t, f.customer_id
-  FROM addr a JOIN firsts f USING (customer_id)),
+  SELECT customer_unique_id AS uid, customer_id, customer_zip_code_prefix AS zip_prefix, customer_city AS city,
+         customer_state AS state
+  FROM c_buyers WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY customer_unique_id, customer_id
+    ORDER BY (zip_prefix IS NULL)::INT + (city IS NULL)::INT + (state IS NULL)::INT,
+             zip_prefix NULLS LAST, city NULLS LAST, state NULLS LAST) = 1),
+ev AS (SELECT a.*, f.t FROM addr a JOIN firsts f USING (customer_id)),
 flagged AS (
   SELECT *, CASE WHEN lag(zip_prefix) OVER w IS NOT DISTINCT FROM zip_prefix
                   AND lag(city) OVER w IS NOT DISTINCT FROM city

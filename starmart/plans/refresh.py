@@ -13,23 +13,23 @@ lost executors.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.conform import collated_lookup
+from starmart.operators.conform import collated_equals, collated_lookup
 from starmart.operators.keys import with_dense_key, with_row_number
-from starmart.operators.quality import row_counts, union_all
+from starmart.operators.quality import ValidationError, column_rule_checks, row_counts, union_all
 from starmart.plans import dimensions as D
 from starmart.plans import reports
 from starmart.plans.fact import fact_drop_report, fact_sales
-from starmart.plans.quality import (ValidationError, quality_gate, staging_profile,
-                                    validation_report)
+from starmart.plans.quality import quality_gate, staging_profile, validation_report
 from starmart.plans.staging import clean_staging, cleaning_changes
-from starmart.plans.warehouse import conform
+from starmart.plans.warehouse import conform, with_defaults
 from starmart.session import ensure_checkpoint_root
 from starmart.sources.csv import read_csv, split_corrupt
-from starmart.sources.schemas import STAGING_SCHEMAS, STAGING_TABLES, WAREHOUSE_TABLES
+from starmart.sources.schemas import MONEY, STAGING_SCHEMAS, STAGING_TABLES, WAREHOUSE_CONTRACTS, WAREHOUSE_TABLES
 from starmart.sources.store import TableStore
 from starmart.sources.tables import table_path, write_table
 
@@ -172,7 +172,7 @@ def full_refresh(spark: SparkSession, stg: dict[str, DataFrame], warehouse_root:
     ``(table_name, rows)`` for the seven tables, read back from storage.
     """
     raw = build_pinned_warehouse(stg, calendar=calendar)
-    wh = {n: conform(raw[n], n) for n in WAREHOUSE_TABLES}
+    wh = {n: with_defaults(raw[n], n) for n in WAREHOUSE_TABLES}
     failures = validation_report(raw, wh).filter(F.col("violations") > 0).collect()
     if failures:
         detail = ", ".join(f"{r['check']} {r['rule']}: {r['violations']}" for r in failures)
@@ -183,6 +183,25 @@ def full_refresh(spark: SparkSession, stg: dict[str, DataFrame], warehouse_root:
     return _counts_of(folder, WAREHOUSE_TABLES, spark)
 
 
+def load_tables(spark: SparkSession, sources: dict[str, DataFrame], warehouse_root: str) -> dict[str, DataFrame]:
+    """Publish warehouse tables from sources that may leave out columns; all of them or none.
+
+    Missing columns take their declared defaults (see
+    :func:`starmart.plans.warehouse.with_defaults`). A null in a column that
+    may not be null, or a value outside its declared length or type, fails the
+    load. Returns the tables as stored.
+    """
+    tables = {name: with_defaults(df, name) for name, df in sources.items()}
+    checks = union_all([column_rule_checks(df, name, WAREHOUSE_CONTRACTS[name]) for name, df in sources.items()])
+    failures = checks.filter(F.col("violations") > 0).collect()
+    if failures:
+        detail = ", ".join(f"{r['table_name']}.{r['column_name']} {r['rule']}: {r['violations']}" for r in failures)
+        raise ValidationError(f"nothing loaded; violations: {detail}")
+    store = TableStore(spark, warehouse_root)
+    store.publish(tables)
+    return store.read_all(tables)
+
+
 def read_warehouse(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
     """The seven tables of the latest published warehouse."""
     return TableStore(spark, warehouse_root).read_all(WAREHOUSE_TABLES)
@@ -320,6 +339,66 @@ def incremental_fact_load(spark: SparkSession, stg: dict[str, DataFrame],
     return stored("fact_sales")
 
 
+def _refreshed_labels(stored: DataFrame, labels: DataFrame, label: str, key: str) -> DataFrame:
+    """A stored table of labels brought up to date: ``key`` and ``label``.
+
+    A group that is stored keeps its key and takes the label given now; a new
+    one gets a key above the stored maximum; one no longer given stays as it is.
+    """
+    now = labels.select(F.col(label).alias("_now")).distinct()
+    matched = collated_lookup(now, "_now", stored.select(key, F.col(label).alias("_stored")), "_stored")
+    known = matched.filter(F.col(key).isNotNull()).select(key, F.col("_now").alias(label))
+    new = with_dense_key(matched.filter(F.col(key).isNull()).select(F.col("_now").alias(label)), [label], key,
+                         start=_max_key(stored, key) + 1, key_type="long")
+    gone = stored.select(key, label).join(known.select(key), key, "left_anti")
+    return union_all([known, new.select(key, label), gone])
+
+
+def load_order_changes(spark: SparkSession, stg: dict[str, DataFrame], warehouse_root: str) -> DataFrame:
+    """Bring the published fact up to date with orders that are new or have changed since.
+
+    ``stg`` holds the staging tables as they are now. Stored rows keep their
+    ``sales_key`` and take the current values; new items are numbered above
+    the stored maximum; items that the fact rules no longer keep leave it.
+    Dimension members keep their keys, new ones are added. Returns the fact
+    with its status and payment labels and ``change``: ``inserted``, ``updated``
+    (status, payment type, delivery or review differ) or ``unchanged``. When
+    nothing is new, nothing is published, so a rerun changes nothing.
+    """
+    ensure_checkpoint_root(spark)
+    old = read_warehouse(spark, warehouse_root)
+    dims = {"dim_date": old["dim_date"]}
+    for name, natural, key, rows in (
+            ("dim_customer", "customer_id", "customer_key", D.customer_rows(stg["buyers"])),
+            ("dim_seller", "seller_id", "seller_key", D.seller_rows(stg["sellers"])),
+            ("dim_product", "product_id", "product_key", D.product_rows(stg["products"], stg["category_translation"]))):
+        new = _append_members(old[name], rows, natural, key)
+        dims[name] = old[name].unionByName(conform(new, name)).checkpoint()
+    status_labels, payment_labels = D.status_labels(stg["purchases"]), D.payment_type_labels(stg["order_payments"])
+    statuses = _refreshed_labels(old["dim_order_status"], status_labels, "status", "status_key")
+    delivered = F.when(collated_equals(F.col("status"), F.lit("delivered")), 1).otherwise(0)
+    dims["dim_order_status"] = conform(statuses.withColumn("is_delivered", delivered), "dim_order_status").checkpoint()
+    types = _refreshed_labels(old["dim_payment_type"], payment_labels.select(F.col("label").alias("payment_type")),
+                              "payment_type", "payment_key")
+    dims["dim_payment_type"] = conform(types, "dim_payment_type").checkpoint()
+
+    grain, compared = ["order_id", "order_item_id"], ["status_key", "payment_key", "delivery_days", "days_late", "review_score"]
+    now = fact_sales(stg, dims, status_labels=status_labels, payment_labels=payment_labels, number_rows=False)
+    before = old["fact_sales"].select("sales_key", *grain, *[F.col(c).alias(f"_old_{c}") for c in compared])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in compared])
+    change = F.when(F.col("sales_key").isNull(), "inserted").when(same, "unchanged").otherwise("updated")
+    merged = now.join(before, grain, "left").withColumn("change", change).drop(*[f"_old_{c}" for c in compared]).checkpoint()
+    stored, inserted = merged.filter("sales_key is not null"), merged.filter("sales_key is null").drop("sales_key")
+    numbered = with_row_number(inserted, grain, "sales_key", start=_max_key(old["fact_sales"], "sales_key") + 1)
+    fact = stored.unionByName(numbered)
+    if not merged.filter("change <> 'unchanged'").isEmpty() or merged.count() != old["fact_sales"].count():
+        TableStore(spark, warehouse_root).publish({**dims, "fact_sales": with_defaults(fact, "fact_sales")})
+    return (fact.join(F.broadcast(dims["dim_order_status"]), "status_key")
+            .join(F.broadcast(dims["dim_payment_type"]), "payment_key", "left")
+            .select(*grain, "change", "status", "payment_type", F.col("total_amount").cast(MONEY).alias("total_amount"),
+                    "delivery_days", "days_late", F.col("review_score").cast("tinyint").alias("review_score")))
+
+
 def upsert_customers(spark: SparkSession, existing: DataFrame, batch: DataFrame,
                      dimension_root: str) -> DataFrame:
     """Merge cleaned buyers rows into a stored customer dimension (type 1).

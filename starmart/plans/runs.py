@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import models, refresh, reports
+from starmart.plans import models, refresh, reports, sellers, summaries
 from starmart.plans.jobs import cleaned_staging, reporting_warehouse, sales_warehouse, staging, warehouse
 from starmart.session import ensure_checkpoint_root, run_folder
+from starmart.sources.tables import read_staging
 
 
 def staging_clean_run(spark: SparkSession, root: str) -> DataFrame:
@@ -62,3 +63,14 @@ def late_delivery_model_run(spark: SparkSession, root: str) -> DataFrame:
     wh = sales_warehouse(spark, root)
     path = run_folder(spark, "late-model")
     return models.late_delivery_model(wh, staging(spark, root)["purchases"], path)[1]
+
+
+def seller_history_run(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the feed of seller changes to a new history table; the history as stored."""
+    tables = read_staging(spark, root, ["sellers", "seller_changes"])
+    return sellers.apply_seller_changes(spark, tables["sellers"], tables["seller_changes"], run_folder(spark, "sellers"))
+
+
+def sales_cube_run(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the sales cube as a report table; the cube as stored."""
+    return summaries.store_sales_cube(spark, sales_warehouse(spark, root, "payment_key"), run_folder(spark, "cube"))

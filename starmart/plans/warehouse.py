@@ -14,6 +14,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.quality import ValidationError
 from starmart.plans import dimensions as D
 from starmart.plans.fact import ORDER_VALUES, fact_sales
 from starmart.sources.schemas import WAREHOUSE_CONTRACTS, WAREHOUSE_TABLES
@@ -35,6 +36,21 @@ def conform(df: DataFrame, table: str, as_built: Collection[str] = ()) -> DataFr
                        for c in WAREHOUSE_CONTRACTS[table] if c.name in present or c.default is not None])
 
 
+def with_defaults(df: DataFrame, table: str) -> DataFrame:
+    """``df`` as a complete ``table``: all declared columns, in their types and order.
+
+    A column that ``df`` lacks takes its declared default, or null if it may be
+    null; without either the load is refused. Nulls in a column that is there
+    are kept, for the column checks to find.
+    """
+    rules = WAREHOUSE_CONTRACTS[table]
+    missing = [c.name for c in rules if c.name not in df.columns and c.default is None and c.not_null]
+    if missing:
+        raise ValidationError(f"{table} can't be loaded without {', '.join(missing)}")
+    return df.select(*[(F.col(c.name) if c.name in df.columns else F.lit(c.default)).cast(c.dtype).alias(c.name)
+                       for c in rules])
+
+
 class LazyTables(Mapping):
     """Tables built on first access and kept, in a fixed name order.
 

@@ -69,9 +69,14 @@ STAGING_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("geolocation_city", T.StringType(), True),
         T.StructField("geolocation_state", T.StringType(), True),
     ]),
+    "seller_changes": T.StructType([
+        T.StructField("change_id", T.LongType(), True),
+        *_strings("seller_id", "change_type", "changed_at", "seller_zip_code_prefix",
+                  "seller_city", "seller_state"),
+    ]),
 }
 
-# The eight exports that make up staging; geolocation is an optional extra.
+# The eight exports that make up staging; geolocation and seller changes are optional extras.
 STAGING_TABLES = ("buyers", "sellers", "products", "category_translation",
                   "purchases", "order_items", "order_payments", "order_reviews")
 

@@ -4,10 +4,11 @@ Every job reads a folder of Parquet files as a stream, keeps its progress in
 a checkpoint folder, and writes through ``foreachBatch`` so that each
 micro-batch is applied idempotently:
 
-* Ingest and review landing append only keys not yet in the sink (an anti
-  join against the sink), so a micro-batch replayed after a restart writes
-  nothing twice. The sink itself is the de-duplication state, on storage
-  rather than in executor memory, and no row is dropped for arriving late.
+* Jobs that write each key once (orders, reviews, the sales fact) keep what
+  they have seen in Spark's RocksDB state store, on the executors' disks and
+  in the checkpoint folder. A micro-batch looks up its own keys only, so its
+  cost doesn't grow with the table written, and no row is dropped for arriving
+  late.
 * Aggregating jobs (daily revenue, sliding order windows) keep their state
   in Spark's state store, whose size is bounded by the calendar (days or
   windows), not by the number of rows; every micro-batch rewrites the small
@@ -25,12 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.parsing import parse_timestamp
-from starmart.plans.fact import ORDER_TIMES
-from starmart.sources.schemas import STAGING_SCHEMAS
+from starmart.plans.fact import ORDER_TIMES, delivery_measures
+from starmart.sources.schemas import MONEY, STAGING_SCHEMAS
 from starmart.sources.store import TableStore
 
 
 ARRIVAL = "_arrival"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str,
@@ -59,25 +61,55 @@ def with_arrival(stream: DataFrame) -> DataFrame:
                                                "_metadata.row_index"))
 
 
-def _existing_keys(spark: SparkSession, sink_dir: str, keys: list[str]) -> DataFrame | None:
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streams started from now on keep their state in RocksDB, unless another store is set."""
+    if not spark.conf.get(STATE_STORE, "").endswith("RocksDBStateStoreProvider"):
+        spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row that arrived first, and the times of its first and its latest micro-batch.
+
+    ``stream`` carries the rows' arrival (see :func:`with_arrival`). Within a
+    micro-batch ``current_timestamp`` is one fixed time, also when it is replayed.
+    """
+    columns = [c for c in stream.columns if c != ARRIVAL]
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(
+        F.min_by(F.struct(*columns), F.struct("_batch_time", ARRIVAL)).alias("first"),
+        F.min("_batch_time").alias("first_seen"), F.max("_batch_time").alias("last_seen"))
+
+
+def _is_first_attempt(spark: SparkSession, attempts_dir: str, batch_id: int) -> bool:
+    """Record that a micro-batch starts to write; False if it had started before."""
     try:
-        return spark.read.parquet(sink_dir).select(*keys)
+        spark.range(1).coalesce(1).write.parquet(f"{attempts_dir}/{batch_id}")
     except AnalysisException:
-        return None
+        return False
+    return True
 
 
-def _append_new(batch: DataFrame, sink_dir: str, keys: list[str]) -> None:
-    """Append rows whose key is not in the sink yet, the first arrival of each key.
+def _append_new(sink_dir: str, checkpoint_dir: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    """Append the keys first seen in a micro-batch; expects :func:`first_arrivals` in update mode.
 
-    ``batch`` carries the rows' arrival (see :func:`with_arrival`), which is not written.
+    Only a micro-batch that is replayed, as a stop may have cut its first
+    attempt short, compares its keys with those in the sink.
     """
-    columns = [c for c in batch.columns if c != ARRIVAL]
-    rows = (batch.groupBy(*keys).agg(F.min_by(F.struct(*columns), ARRIVAL).alias("first"))
-            .select("first.*"))
-    seen = _existing_keys(batch.sparkSession, sink_dir, keys)
-    if seen is not None:
-        rows = rows.join(seen, keys, "left_anti")
-    rows.write.mode("append").parquet(sink_dir)
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter("first_seen = last_seen").select("first.*")
+        if not _is_first_attempt(batch.sparkSession, f"{checkpoint_dir.rstrip('/')}/attempts", batch_id):
+            try:
+                rows = rows.join(batch.sparkSession.read.parquet(sink_dir).select(*keys), keys, "left_anti")
+            except AnalysisException:
+                pass  # nothing had been written
+        rows.write.mode("append").parquet(sink_dir)
+    return handler
+
+
+def _start_table(df: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Append each row of ``df`` once to the Parquet table at ``table_dir``, whose log names the finished files."""
+    writer = df.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def parsed_orders(orders: DataFrame) -> DataFrame:
@@ -92,22 +124,65 @@ def start_order_ingest(spark: SparkSession, source_dir: str, sink_dir: str,
                        available_now: bool = True) -> StreamingQuery:
     """Append each arriving order once to the staging table at ``sink_dir``.
 
-    Dates are parsed on the way in. An order id already in the sink is not
-    written again, also when a micro-batch is replayed after a restart.
+    Dates are parsed on the way in. An order id seen before is not written
+    again, also when a micro-batch is replayed after a restart; of several rows
+    with one id, the first to arrive is written.
     """
+    keep_state_on_disk(spark)
     orders = parsed_orders(with_arrival(read_stream(spark, source_dir, "purchases", files_per_batch)))
-    return _start(orders, lambda batch, _id: _append_new(batch, sink_dir, ["order_id"]),
-                  checkpoint_dir, available_now=available_now)
+    return _start(first_arrivals(orders, ["order_id"]), _append_new(sink_dir, checkpoint_dir, ["order_id"]),
+                  checkpoint_dir, output_mode="update", available_now=available_now)
 
 
 def start_review_landing(spark: SparkSession, source_dir: str, sink_dir: str,
                          checkpoint_dir: str, *, files_per_batch: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
-    """Append each review, identified by ``(review_id, order_id)``, once."""
-    reviews = with_arrival(read_stream(spark, source_dir, "order_reviews", files_per_batch))
-    return _start(reviews,
-                  lambda batch, _id: _append_new(batch, sink_dir, ["review_id", "order_id"]),
-                  checkpoint_dir, available_now=available_now)
+    """Append each review, identified by ``(review_id, order_id)``, once.
+
+    Repeated deliveries are copies, so the state holds keys only, no texts.
+    """
+    keep_state_on_disk(spark)
+    reviews = read_stream(spark, source_dir, "order_reviews", files_per_batch)
+    return _start_table(reviews.dropDuplicates(["review_id", "order_id"]), sink_dir, checkpoint_dir, available_now)
+
+
+def sales_as_they_arrive(orders: DataFrame, items: DataFrame, buyers: DataFrame, sellers: DataFrame,
+                         products: DataFrame) -> DataFrame:
+    """Fact rows with their natural ids, from ``orders`` and ``items``, either as tables or as streams.
+
+    Keeps the items that the sales fact keeps: those of an order with a
+    purchase time, a status and a known customer, with a known product and seller.
+    """
+    purchased, delivered, estimated = (parse_timestamp(c) for c in (
+        "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"))
+    orders = orders.select("order_id", "customer_id", F.col("order_status").alias("status"),
+                           F.to_date(purchased).alias("purchase_date"),
+                           *[c.alias(n) for n, c in delivery_measures(purchased, delivered, estimated).items()])
+    orders = (orders.filter(F.col("purchase_date").isNotNull() & F.col("status").isNotNull())
+              .join(buyers.select("customer_id"), "customer_id", "left_semi"))
+    items = (items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+             .join(products.select("product_id"), "product_id", "left_semi")
+             .join(sellers.select("seller_id"), "seller_id", "left_semi"))
+    return items.join(orders, "order_id").select(
+        "order_id", "order_item_id", "customer_id", "product_id", "seller_id", "status", "purchase_date",
+        F.col("price").alias("unit_price"), F.col("freight_value").alias("freight"),
+        (F.col("price") + F.col("freight_value")).cast(MONEY).alias("total_amount"), "delivery_days", "days_late")
+
+
+def start_fact_sales(spark: SparkSession, orders_dir: str, items_dir: str, tables: dict[str, DataFrame],
+                     table_dir: str, checkpoint_dir: str, *, files_per_batch: int | None = None,
+                     available_now: bool = True) -> StreamingQuery:
+    """Append each sale once to the table at ``table_dir``, as soon as its order and its item are both there.
+
+    ``tables`` holds ``buyers``, ``sellers`` and ``products``. Orders and items
+    wait for each other in the state store without a time limit, as either may
+    be the first to arrive and none may be lost for being late.
+    """
+    keep_state_on_disk(spark)
+    sales = sales_as_they_arrive(read_stream(spark, orders_dir, "purchases", files_per_batch),
+                                 read_stream(spark, items_dir, "order_items", files_per_batch),
+                                 tables["buyers"], tables["sellers"], tables["products"])
+    return _start_table(sales, table_dir, checkpoint_dir, available_now)
 
 
 def _publish_snapshot(table_root: str, name: str) -> Callable[[DataFrame, int], None]:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import quality, refresh, reports
-from starmart.plans.quality import ValidationError
+from starmart.operators.quality import ValidationError
 from starmart.plans.staging import clean_staging
 from starmart.plans.warehouse import build_warehouse
 from starmart.sources.schemas import STAGING_SCHEMAS
