@@ -707,3 +707,87 @@ _STANDARD_REPORTS = {
 REPORT_REFRESH_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({sql})) AS rows"
     for name, sql in _STANDARD_REPORTS.items())
+
+SELLER_CTES = f"""
+WITH
+seller_events AS (
+  SELECT seller_id, -1 AS change_id, CAST(NULL AS TIMESTAMP) AS moment, false AS gone, seller_zip_code_prefix AS zip_prefix,
+         lower(trim(seller_city, ' ')) AS city, seller_state AS state
+  FROM (SELECT DISTINCT seller_id, seller_zip_code_prefix, seller_city, seller_state FROM sellers)
+  UNION ALL
+  SELECT seller_id, change_id, moment, gone, CASE WHEN NOT gone THEN zip END, CASE WHEN NOT gone THEN town END,
+         CASE WHEN NOT gone THEN st END
+  FROM (SELECT seller_id, change_id, {_ts('changed_at')} AS moment, change_type = 'delete' AS gone,
+               seller_zip_code_prefix AS zip, lower(trim(seller_city, ' ')) AS town, seller_state AS st,
+               row_number() OVER (PARTITION BY seller_id, {_ts('changed_at')} ORDER BY change_id DESC) AS rn
+        FROM seller_changes WHERE {_ts('changed_at')} IS NOT NULL AND change_type IN ('upsert', 'delete'))
+  WHERE rn = 1),
+seller_flags AS (
+  SELECT *, lag(change_id) OVER w IS NULL OR lag(gone) OVER w <> gone OR lag(zip_prefix) OVER w IS DISTINCT FROM zip_prefix
+            OR lag(city) OVER w IS DISTINCT FROM city OR lag(state) OVER w IS DISTINCT FROM state AS starts
+  FROM seller_events WINDOW w AS (PARTITION BY seller_id ORDER BY moment NULLS FIRST)),
+seller_runs AS (
+  SELECT *, lead(moment) OVER (PARTITION BY seller_id ORDER BY moment NULLS FIRST) AS valid_to FROM seller_flags WHERE starts),
+seller_history AS (
+  SELECT seller_id, CAST(row_number() OVER (PARTITION BY seller_id ORDER BY moment NULLS FIRST) AS INTEGER) AS version,
+         zip_prefix, city, state, moment AS valid_from, valid_to, valid_to IS NULL AS is_current
+  FROM seller_runs WHERE NOT gone)
+"""
+
+SELLER_HISTORY_SQL = SELLER_CTES + "SELECT * FROM seller_history"
+
+SELLER_STATE_MISMATCH_SQL = SELLER_CTES + """
+, seen AS (
+  SELECT prefix, place FROM (
+    SELECT geolocation_zip_code_prefix AS prefix, upper(trim(geolocation_state, ' ')) AS place
+    FROM (SELECT DISTINCT * FROM geolocation))
+  WHERE place <> ''),
+located AS (
+  SELECT prefix, place FROM (
+    SELECT prefix, place, row_number() OVER (PARTITION BY prefix ORDER BY n DESC, place) AS rn
+    FROM (SELECT prefix, place, count(*) AS n FROM seen GROUP BY prefix, place)) WHERE rn = 1)
+SELECT h.seller_id, h.zip_prefix, h.city, upper(trim(h.state, ' ')) AS stored_state, l.place AS located_state
+FROM seller_history h JOIN located l ON l.prefix = h.zip_prefix
+WHERE h.is_current AND trim(h.state, ' ') <> '' AND upper(trim(h.state, ' ')) <> l.place
+"""
+
+FACT_SELLER_VERSION_SQL = SELLER_CTES + ", " + WAREHOUSE_CTES.split("WITH", 1)[1] + """
+SELECT f.order_id, f.order_item_id, s.seller_id, h.version, h.state AS seller_state, f.total_amount
+FROM fact_sales f JOIN dim_seller s USING (seller_key)
+JOIN orders_parsed o ON o.order_id = f.order_id
+LEFT JOIN seller_history h ON h.seller_id = s.seller_id
+  AND (h.valid_from IS NULL OR h.valid_from <= o.purchased_at) AND (h.valid_to IS NULL OR h.valid_to > o.purchased_at)
+"""
+
+SALES_CUBE_SQL = WAREHOUSE_CTES + """
+SELECT d.year, p.category_en, f.state, coalesce(t.payment_type, 'non renseigne') AS payment_type,
+       count(*) AS items, count(DISTINCT f.order_id) AS orders, count(DISTINCT f.customer_unique_id) AS customers,
+       sum(f.total_amount) AS revenue
+FROM fc f JOIN dim_date d USING (date_key) JOIN dim_product p USING (product_key)
+LEFT JOIN dim_payment_type t ON t.payment_key = f.payment_key
+GROUP BY CUBE (d.year, p.category_en, f.state, coalesce(t.payment_type, 'non renseigne'))
+"""
+
+CUSTOMER_RFM_SQL = WAREHOUSE_CTES + """
+, persons AS (
+  SELECT c.customer_unique_id, max(d.full_date) AS day, count(DISTINCT f.order_id) AS orders, sum(f.total_amount) AS revenue
+  FROM fact_sales f JOIN dim_customer c USING (customer_key) JOIN dim_date d USING (date_key)
+  GROUP BY c.customer_unique_id),
+counts AS (SELECT count(*) AS n FROM persons)
+SELECT customer_unique_id, date_diff('day', day, (SELECT max(day) FROM persons)) AS recency_days, orders, revenue,
+       CAST(1 + 5 * (rank() OVER (ORDER BY day) - 1) // n AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // n AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // n AS INTEGER) AS revenue_score
+FROM persons, counts
+"""
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH due AS (SELECT order_id, sum(price + freight_value) AS due FROM order_items GROUP BY order_id),
+paid AS (SELECT order_id, sum(payment_value) AS paid FROM (SELECT DISTINCT * FROM order_payments) GROUP BY order_id)
+SELECT coalesce(d.order_id, p.order_id) AS order_id, coalesce(due, 0) AS due, coalesce(paid, 0) AS paid,
+       coalesce(paid, 0) - coalesce(due, 0) AS difference,
+       CASE WHEN p.order_id IS NULL THEN 'no_payment' WHEN d.order_id IS NULL THEN 'no_items'
+            WHEN paid < due THEN 'underpaid' ELSE 'overpaid' END AS issue
+FROM due d FULL JOIN paid p ON d.order_id = p.order_id
+WHERE d.order_id IS NULL OR p.order_id IS NULL OR paid <> due
+"""

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 STAGING_VIEWS = ("buyers", "sellers", "products", "category_translation", "purchases",
-                 "order_items", "order_payments", "order_reviews", "geolocation")
+                 "order_items", "order_payments", "order_reviews", "geolocation", "seller_changes")
 
 
 def duckdb_rows(sql: str, sf_dir: str) -> tuple[list[str], list[tuple]]:

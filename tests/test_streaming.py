@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.sources.schemas import STAGING_SCHEMAS
 from starmart.sources.store import TableStore
 from starmart.streaming import jobs as S
+from tests.test_golden import ROWS, staging
 
 
 def _arrive(spark, folder, table, rows):
@@ -79,3 +80,47 @@ def test_first_arrival_wins_within_a_batch(spark, scratch):
     rows = spark.read.parquet(sink).collect()
     assert [(r["order_id"], r["order_status"]) for r in rows] == [("o1", "created")]
     assert "_arrival" not in rows[0].asDict()
+
+
+def test_review_landing_drops_repeats_in_later_batches(spark, scratch):
+    source, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+
+    def review(review_id, order_id):
+        return review_id, order_id, 5, None, 'Made-up "text",\r\n🙂', "", ""
+
+    _arrive(spark, source, "order_reviews", [review("r1", "o1"), review("r1", "o1"), review("r1", "o2")])
+    S.start_review_landing(spark, source, sink, ckpt).awaitTermination()
+    _arrive(spark, source, "order_reviews", [review("r1", "o1"), review("r2", "o1")])
+    S.start_review_landing(spark, source, sink, ckpt).awaitTermination()
+    rows = spark.read.parquet(sink).collect()
+    assert sorted((r["review_id"], r["order_id"]) for r in rows) == [("r1", "o1"), ("r1", "o2"), ("r2", "o1")]
+    assert {r["review_comment_message"] for r in rows} == {'Made-up "text",\r\n🙂'}
+
+
+def test_sales_wait_for_the_later_of_order_and_item(spark, scratch):
+    raw = staging(spark)
+    tables = {name: raw[name] for name in ("buyers", "sellers", "products")}
+    sink, ckpt = f"{scratch}/sales", f"{scratch}/ckpt"
+    orders, items = ROWS["purchases"], ROWS["order_items"]
+    # Items first, then orders; o1 is split over a restart, and a last start brings nothing.
+    for some_orders, some_items in ((orders[3:], items[:4]), (orders[:2], items[4:]), (orders[2:3], [])):
+        _arrive(spark, f"{scratch}/orders", "purchases", some_orders)
+        _arrive(spark, f"{scratch}/items", "order_items", some_items)
+        S.start_fact_sales(spark, f"{scratch}/orders", f"{scratch}/items", tables, sink, ckpt, files_per_batch=1).awaitTermination()
+    S.start_fact_sales(spark, f"{scratch}/orders", f"{scratch}/items", tables, sink, ckpt).awaitTermination()
+    got = spark.read.parquet(sink)
+    at_once = S.sales_as_they_arrive(raw["purchases"], raw["order_items"], **tables)
+    assert got.columns == at_once.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, at_once.collect()), key=str)
+    assert sorted((r["order_id"], r["order_item_id"]) for r in got.collect()) == [
+        ("o1", 1), ("o1", 2), ("o2", 1), ("o3", 1), ("o4", 1)]
+
+
+def test_a_replayed_batch_writes_only_what_is_missing(spark, scratch):
+    sink, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    write = S._append_new(sink, ckpt, ["k"])
+    batch = spark.sql("select struct(id as k) as first, 1 as first_seen, if(id = 3, 2, 1) as last_seen from range(4)")
+    write(batch.filter("first.k = 0"), 0)
+    write(batch, 0)
+    write(batch, 0)
+    assert sorted(r["k"] for r in spark.read.parquet(sink).collect()) == [0, 1, 2]
