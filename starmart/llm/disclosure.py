@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, card numbers and phone numbers are found by
 their form. Other words may reveal them too, such as a name that hardly ever
 stands anywhere but beside one address. Corpus co-occurrence measures this:
 a term reveals an entity by their pointwise mutual information, and is marked
-when that reaches a given share of the entity's own information content and
-chance would hardly bring the two together so often.
+when that reaches a given share of the entity's own information content. Any
+rare word beside an address would reach it, so such words count only where
+words as rare as they are stand beside entities far more often than elsewhere.
 Marked terms can be removed or generalised like the data they reveal.
 DataFrame functions only.
 """
@@ -27,7 +28,7 @@ PATTERNS = {
     "card": (r"(?:(?<![0-9])|\G)[0-9](?:[\x20-]?+[0-9])++", r"[0-9][\x20-]?[0-9]"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
 }
-TERM = r"[\p{L}\p{M}]{3,}"
+TERM = r"[\p{L}\p{M}]+"
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
 
@@ -72,11 +73,11 @@ def _placed(pieces: DataFrame, *keys: str) -> DataFrame:
 
 
 def find_entities(documents: DataFrame, context_chars: int = 80) -> DataFrame:
-    """Every entity: ``doc_id``, ``body`` (hash of its text), ``kind``, ``start``, ``end``, ``entity``, ``context``.
+    """Every entity: ``doc_id``, ``body`` (hash of its text), ``kind``, ``start``, ``end``, ``entity``, ``before``, ``after``.
 
     Offsets count code points and the end is exclusive. ``entity`` is the
-    value in one spelling; ``context`` the ``context_chars`` characters on each
-    side of it.
+    value in one spelling; ``before`` and ``after`` are the ``context_chars``
+    characters on each side of it.
     """
     texts = _keyed(documents)
     matches = {kind: F.when(F.col("text").rlike(core),
@@ -98,9 +99,9 @@ def find_entities(documents: DataFrame, context_chars: int = 80) -> DataFrame:
                               lambda gap, match: F.concat(F.right(gap, size), match))
             right = F.zip_with(F.slice(kind, i + 2, F.lit(near)), F.slice(gaps, i + 3, F.lit(near)),
                                lambda match, gap: F.concat(match, F.left(gap, size)))
-            return F.struct(value.alias("value"), F.length(before).cast("bigint").alias("gap"), F.concat_ws(
-                "\n", F.right(F.concat(F.array_join(left, ""), F.right(before, size)), size),
-                F.left(F.concat(F.left(after, size), F.array_join(right, "")), size)).alias("context"))
+            return F.struct(value.alias("value"), F.length(before).cast("bigint").alias("gap"),
+                            F.right(F.concat(F.array_join(left, ""), F.right(before, size)), size).alias("before"),
+                            F.left(F.concat(F.left(after, size), F.array_join(right, "")), size).alias("after"))
 
         return F.struct(F.lit(kind).alias("kind"), F.transform(kind, item).alias("items"))
 
@@ -113,61 +114,90 @@ def find_entities(documents: DataFrame, context_chars: int = 80) -> DataFrame:
     spelled = F.when(F.col("kind").isin("card", "phone"), F.regexp_replace("m.value", "[^0-9]", "")).otherwise(
         F.lower("m.value"))
     return placed.where(right).select("doc_id", "body", "kind", "start", "end",
-                                      F.concat_ws(":", "kind", spelled).alias("entity"), "m.context")
+                                      F.concat_ws(":", "kind", spelled).alias("entity"), "m.before", "m.after")
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
+    """The words of a text in lower case, each with whether it starts with a capital."""
+    return F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), lambda word: F.struct(
+        F.lower(word).alias("term"), (F.lower(word) != word).alias("capital")))
 
 
-def revealing_terms(documents: DataFrame, entities: DataFrame, min_share: float = 0.9,
-                    false_terms: float = 0.001) -> DataFrame:
-    """Terms (``term``) that reveal an entity whose texts they share or that they stand beside.
+def _word_counts(documents: DataFrame) -> DataFrame:
+    """Per word (``word``, a hash): different texts that hold it (``seen``), and hold it with a capital (``capitals``).
 
-    Counts are of different texts, so copies prove nothing. Of the ``seen``
-    texts with a term, ``both`` hold the entity too; by chance, each would with
-    the entity's share of all texts, ``q``. The term reveals the entity when
-    ``log(both / (seen q)) >= min_share * -log(q)``, and when so few terms
-    would meet it that often by chance that at most ``false_terms`` among all
-    those seen in as many texts are expected to. The same is asked of the texts
-    where the term stands beside the entity, with ``q`` times the share of
-    words there that do.
+    The row without a word has the number of all words of those texts. Only
+    hashes leave the scan of the texts.
     """
     plain = F.when(F.col("text").contains("@"), F.regexp_replace("text", PATTERNS["email"][0], " ")).otherwise(
         F.col("text"))
-    texts = pin(_keyed(documents).withColumn("text", plain).select("body", F.array_distinct(_words("text")).alias("terms"))
-                .dropDuplicates(["body"]), "texts")
-    n_texts = float(max(texts.count(), 1))
-    words = pin(texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("seen")), "words")
-    alike = words.groupBy("seen").agg(F.count("*").alias("alike"))
-
-    beside = entities.select("entity", "body", F.explode(_words("context")).alias("term")).distinct().withColumn(
-        "near", F.lit(1))
-    met = (entities.select("entity", "body").distinct().join(texts, "body")
-           .select("entity", "body", F.explode("terms").alias("term"))
-           .join(beside, ["entity", "body", "term"], "left"))
-    pairs = pin(met.groupBy("entity", "term").agg(F.count("*").alias("both"), F.count("near").alias("near")), "pairs")
-    held = entities.groupBy("entity").agg(F.countDistinct("body").alias("texts"))
-    sizes = pairs.groupBy("entity").agg((F.sum("near") / F.sum("both")).alias("share")).join(held, "entity")
-
-    def reveals(both: Column, q: Column) -> Column:
-        part = both / F.col("seen")
-        # Chernoff's bound on the chance of so many texts or more.
-        surprise = both * F.log(part / q) + F.when(part < 1, (F.col("seen") - both) * F.log(
-            (1 - part) / (1 - q))).otherwise(0.0)
-        return (both > 0) & (q < 1) & (part > q) & (F.log(part / q) >= -min_share * F.log(q)) & (
-            surprise >= F.log(F.col("alike") / false_terms))
-
-    q = F.col("texts") / n_texts
-    known = pairs.join(words, "term").join(alike, "seen").join(sizes, "entity")
-    return pin(known.where(reveals(F.col("both"), q) | reveals(F.col("near"), q * F.col("share")))
-               .select("term").distinct(), "terms")
+    words = _keyed(documents).withColumn("text", plain).select("body", _words("text").alias("words"))
+    hashed = F.array_distinct(F.transform("words", lambda w: F.struct(
+        F.xxhash64(w.term).alias("word"), F.lit(1).alias("seen"), w.capital.cast("int").alias("capitals"))))
+    size = F.array(F.struct(F.lit(None).cast("bigint").alias("word"), F.size("words").alias("seen"), F.lit(0).alias("capitals")))
+    each = words.select("body", F.inline(F.concat(hashed, size)))
+    return (each.groupBy("word", "body").agg(F.max("seen").alias("seen"), F.max("capitals").alias("capitals"))
+            .groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("capitals").alias("capitals")))
+
+
+def revealing_terms(documents: DataFrame, entities: DataFrame, min_share: float = 0.9, beside: int = 2,
+                    by_chance: float = 0.3, false_classes: float = 0.0001) -> DataFrame:
+    """Terms (``term``) that reveal an entity, out of the ``beside`` words on each side of each one.
+
+    Counts are of different texts, so copies prove nothing. Of the ``seen``
+    texts with a term, ``both`` have it in the same place beside the entity,
+    which stands in a share ``q`` of all texts. The term reveals the entity
+    when ``log(both / (seen q)) >= min_share * -log(q)``.
+
+    A word seen once always does, so its class must show that it stands there
+    for a reason. Words in the same number of texts (by powers of two), alike
+    in having a capital, make up a share of all words. If the words in one
+    place beside entities were drawn from all words, as many would be of that
+    class. Its terms count when at most ``by_chance`` of those found there are
+    to be expected, and so many would come up by chance with a probability of
+    ``false_classes`` at most.
+    """
+    counts = pin(_word_counts(documents), "words")
+    words = counts.where("word is not null")
+    total = counts.where("word is null").agg(F.coalesce(F.sum("seen"), F.lit(0)).cast("double")).first()[0] or 1.0
+    n_texts = float(max(_keyed(documents).select("body").distinct().count(), 1))
+
+    def nearest(side: str, reverse: bool) -> Column:
+        own = F.reverse(_words(side)) if reverse else _words(side)
+        return F.transform(F.slice(own, 1, beside), lambda w, i: F.struct(
+            F.concat(F.lit(side), i).alias("place"), w.term.alias("term"), w.capital.alias("capital")))
+
+    found = pin(entities.select("entity", "body", F.inline(F.concat(nearest("before", True), nearest("after", False))))
+                .distinct().join(words.select("word", F.col("seen").alias("seen")), F.xxhash64("term") == F.col("word"))
+                .withColumn("rarity", F.floor(F.log2("seen")).cast("int")), "beside")
+
+    by_class = words.select(F.floor(F.log2("seen")).cast("int").alias("rarity"), F.explode(F.array(
+        F.struct(F.lit(True).alias("capital"), F.col("capitals").alias("n")),
+        F.struct(F.lit(False).alias("capital"), (F.col("seen") - F.col("capitals")).alias("n")))).alias("c"))
+    shares = by_class.groupBy("rarity", "c.capital").agg((F.sum("c.n") / total).alias("share"))
+    # Several entities of one text may share a word, which is then one sighting.
+    once = found.select("place", "rarity", "capital", "term", "body").distinct()
+    places = once.groupBy("place").agg(F.count("*").alias("places"))
+    met = (once.groupBy("place", "rarity", "capital").agg(F.count("*").alias("met"))
+           .join(places, "place").join(shares, ["rarity", "capital"])
+           .withColumn("expected", F.greatest(F.col("places") * F.col("share"), F.lit(1e-9))))
+    # Chernoff's bound on the chance of so many or more.
+    surprise = F.col("met") * F.log(F.col("met") / F.col("expected")) - F.col("met") + F.col("expected")
+    telling = met.where((F.col("expected") <= by_chance * F.col("met")) & (surprise >= -F.log(F.lit(false_classes)))).select(
+        "place", "rarity", "capital")
+
+    q = entities.groupBy("entity").agg((F.countDistinct("body") / n_texts).alias("q"))
+    pairs = (found.join(F.broadcast(telling), ["place", "rarity", "capital"], "left_semi")
+             .groupBy("entity", "term").agg(F.countDistinct("body").alias("both"), F.first("seen").alias("seen")).join(q, "entity"))
+    share = F.log(F.col("both") / (F.col("seen") * F.col("q"))) / -F.log("q")
+    return pin(pairs.where((F.col("q") < 1) & (share >= min_share)).select("term").distinct(), "terms")
 
 
 def term_spans(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """Every place where one of ``terms`` stands: ``doc_id``, ``body``, ``kind`` (term), ``start``, ``end``."""
     texts = _keyed(documents)
-    hits = pin(texts.select("doc_id", "body", F.explode(F.array_distinct(_words("text"))).alias("term"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+    hits = pin(texts.select("doc_id", "body", F.explode(words).alias("term"))
                .join(terms, "term", "left_semi").select("doc_id", "body").distinct(), "hits")
     keys = _renamed(hits)
     gaps = F.split("text", TERM, -1)
@@ -181,8 +211,7 @@ def term_spans(documents: DataFrame, terms: DataFrame) -> DataFrame:
             .select("doc_id", "body", F.lit("term").alias("kind"), "start", "end"))
 
 
-def find_personal_data(documents: DataFrame, min_share: float = 0.9,
-                       false_terms: float = 0.001) -> DataFrame:
+def find_personal_data(documents: DataFrame, min_share: float = 0.9) -> DataFrame:
     """All spans of each row of ``documents`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``body`` (hash of the text) and ``spans``, an array of
@@ -191,7 +220,7 @@ def find_personal_data(documents: DataFrame, min_share: float = 0.9,
     text without findings has an empty array. Other columns are ignored.
     """
     entities = pin(find_entities(documents), "entities")
-    terms = revealing_terms(documents, entities, min_share, false_terms)
+    terms = revealing_terms(documents, entities, min_share)
     kinds = [*PATTERNS, "term"]
     order = F.array_position(F.array(*map(F.lit, kinds)), F.col("kind"))
     spans = (entities.select("doc_id", "body", "kind", "start", "end").unionByName(term_spans(documents, terms))

@@ -154,8 +154,26 @@ def test_a_name_beside_an_address_seen_twice_reveals_it(spark):
 
 def test_contexts_are_cut_by_length_only(spark):
     text = "Zoltanka pays 12 with 4111-1111-1111-1111 or 34 as Miraflor says"
-    context = find_entities(_docs(spark, [text]), 30).where("kind = 'card'").first().context
-    assert context == "Zoltanka pays 12 with \n or 34 as Miraflor says"
+    card = find_entities(_docs(spark, [text]), 30).where("kind = 'card'").first()
+    assert (card.before, card.after) == ("Zoltanka pays 12 with ", " or 34 as Miraflor says")
+
+
+def test_names_seen_once_beside_addresses_seen_once_are_marked(spark):
+    rnd = random.Random(9)
+
+    def rare():
+        return "".join(rnd.choice("bdfgklmnprst") + rnd.choice("aeiou") for _ in range(5))
+
+    def text(middle):
+        words = [rare() if rnd.random() < 0.05 else rnd.choice(["alpha", "beta", "gamma", "delta"]) for _ in range(40)]
+        return f"{' '.join(words[:20])} {middle} {' '.join(words[20:])}"
+
+    names = [rare().capitalize() for _ in range(30)]
+    texts = [text(f"{name} a{i}@mail.example") for i, name in enumerate(names)]
+    texts += [text(f"b{i}@mail.example") for i in range(30)] + [text("") for _ in range(300)]
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "term"]
+             for r in find_personal_data(_docs(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == [[name] for name in names] + [[]] * 330
 
 
 def test_sources_reach_their_target_weights(spark):
