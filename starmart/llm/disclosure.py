@@ -124,28 +124,30 @@ def _words(text: str) -> Column:
 
 
 def _word_counts(documents: DataFrame) -> DataFrame:
-    """Per word (``word``, a hash): different texts that hold it (``seen``), and hold it with a capital (``capitals``).
+    """Different texts that hold each word, by spelling (``spelling``, ``n``), and how long texts are.
 
-    The row without a word has the number of all words of those texts. Only
-    hashes leave the scan of the texts.
+    Rows whose spelling is a number say how many texts have so many words;
+    words themselves have no digits. Copies are found by id and hash alone and
+    left out before any word is counted, so one sum per spelling is shuffled.
     """
+    texts = _keyed(documents)
+    copied = texts.groupBy("body").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = _renamed(pin(texts.select("doc_id", "body").join(copied, "body").where("doc_id > first")
+                          .select("doc_id", "body").distinct(), "copies"))
     plain = F.when(F.col("text").contains("@"), F.regexp_replace("text", PATTERNS["email"][0], " ")).otherwise(
         F.col("text"))
-    words = _keyed(documents).withColumn("text", plain).select("body", _words("text").alias("words"))
-    hashed = F.array_distinct(F.transform("words", lambda w: F.struct(
-        F.xxhash64(w.term).alias("word"), F.lit(1).alias("seen"), w.capital.cast("int").alias("capitals"))))
-    size = F.array(F.struct(F.lit(None).cast("bigint").alias("word"), F.size("words").alias("seen"), F.lit(0).alias("capitals")))
-    each = words.select("body", F.inline(F.concat(hashed, size)))
-    return (each.groupBy("word", "body").agg(F.max("seen").alias("seen"), F.max("capitals").alias("capitals"))
-            .groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("capitals").alias("capitals")))
+    words = (texts.join(copies, _same(texts, copies), "left_anti")
+             .select(F.regexp_extract_all(plain, F.lit(TERM), F.lit(0)).alias("words")))
+    return (words.select(F.explode(F.concat(F.array_distinct("words"), F.array(F.size("words").cast("string")))).alias("spelling"))
+            .groupBy("spelling").agg(F.count("*").alias("n")))
 
 
 def revealing_terms(documents: DataFrame, entities: DataFrame, min_share: float = 0.9, beside: int = 2,
                     by_chance: float = 0.3, false_classes: float = 0.0001) -> DataFrame:
     """Terms (``term``) that reveal an entity, out of the ``beside`` words on each side of each one.
 
-    Counts are of different texts, so copies prove nothing. Of the ``seen``
-    texts with a term, ``both`` have it in the same place beside the entity,
+    Counts are of different texts, so copies prove nothing; a text that spells a
+    word in two ways counts for both. Of the ``seen`` texts with a term, ``both`` have it in the same place beside the entity,
     which stands in a share ``q`` of all texts. The term reveals the entity
     when ``log(both / (seen q)) >= min_share * -log(q)``.
 
@@ -158,9 +160,13 @@ def revealing_terms(documents: DataFrame, entities: DataFrame, min_share: float
     ``false_classes`` at most.
     """
     counts = pin(_word_counts(documents), "words")
-    words = counts.where("word is not null")
-    total = counts.where("word is null").agg(F.coalesce(F.sum("seen"), F.lit(0)).cast("double")).first()[0] or 1.0
-    n_texts = float(max(_keyed(documents).select("body").distinct().count(), 1))
+    is_size = F.col("spelling").rlike("^[0-9]")
+    n_texts, total = counts.where(is_size).agg(
+        F.sum("n").cast("double"), F.sum(F.col("n") * F.col("spelling").try_cast("bigint")).cast("double")).first()
+    n_texts, total = n_texts or 1.0, total or 1.0
+    term = F.lower("spelling")
+    words = (counts.where(~is_size).groupBy(term.alias("term"))
+             .agg(F.sum("n").alias("seen"), F.sum(F.when(term != F.col("spelling"), F.col("n")).otherwise(0)).alias("capitals")))
 
     def nearest(side: str, reverse: bool) -> Column:
         own = F.reverse(_words(side)) if reverse else _words(side)
@@ -168,7 +174,7 @@ def revealing_terms(documents: DataFrame, entities: DataFrame, min_share: float
             F.concat(F.lit(side), i).alias("place"), w.term.alias("term"), w.capital.alias("capital")))
 
     found = pin(entities.select("entity", "body", F.inline(F.concat(nearest("before", True), nearest("after", False))))
-                .distinct().join(words.select("word", F.col("seen").alias("seen")), F.xxhash64("term") == F.col("word"))
+                .distinct().join(words.select("term", "seen"), "term")
                 .withColumn("rarity", F.floor(F.log2("seen")).cast("int")), "beside")
 
     by_class = words.select(F.floor(F.log2("seen")).cast("int").alias("rarity"), F.explode(F.array(
