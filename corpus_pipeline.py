@@ -22,9 +22,14 @@ from starmart.llm.source_mix import mix_sources
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the language identified; drop texts of none."""
+    """Set ``lang`` to the language identified; drop texts without letters.
+
+    If no document has a ``lang``, there is nothing to learn from, and the column stays as it is.
+    """
     found = identify_languages(docs, learn_profiles(docs.select("text", "lang")))
-    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    known = F.col("lang_pred") != UNKNOWN
+    return (found.where(known | F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.when(known, F.col("lang_pred")).otherwise(F.col("lang"))).select(docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
