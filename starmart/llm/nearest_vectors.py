@@ -3,7 +3,8 @@
 A pseudo-random rotation (three rounds of random signs and a fast Hadamard
 transform) sends a unit vector to its nearest signed axis, which is its bucket.
 Each of several tables has its own rotation. A query also probes the buckets
-of its next nearest axes, and all it meets are ranked by exact cosine.
+of its next nearest axes, and all it meets are ranked by exact cosine. A query
+that meets too few rows this way is compared with all of them, in blocks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.pins import pin
 from starmart.llm.vectors import in_blocks, pack, unit_matrices, unpack
 
 BLOCK_ROWS = 4000
@@ -60,21 +62,13 @@ def _hashed(vectors: DataFrame, tables: int, probes: int, seed: int) -> DataFram
             .select("vec_id", "unit", F.size("unit").alias("size"), F.explode("buckets").alias("bucket")))
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 8,
-                       probes: int = 16, seed: int = 9) -> DataFrame:
-    """The ``k`` nearest other rows, by cosine, of each row where ``is_query`` holds.
+def _compared(stored: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest rows of ``stored`` to each of ``asked`` within each block of a common bucket.
 
-    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, ties
-    ranked by smaller id. Every row of ``vectors`` (``vec_id``, ``embedding``)
-    is indexed. Vectors that are null, zero or hold null or non-finite
-    components take no part, nor do null ids; only vectors of one length are
-    compared. The more alike neighbours are, the fewer tables and probes find them.
+    Both have ``bucket``, ``size``, ``vec_id`` and ``unit``. Gives ``query_id``, ``vec_id`` and ``score``.
     """
-    rows = vectors.where("vec_id is not null").select(
-        F.col("vec_id").cast("bigint").alias("vec_id"), "embedding", is_query.alias("q"))
     keys = ["bucket", "size"]
-    stored = in_blocks(_hashed(rows, tables, 1, seed), keys, BLOCK_ROWS, F.col("vec_id"))
-    asked = in_blocks(_hashed(rows.where("q"), tables, probes, seed), keys, BLOCK_ROWS, F.col("vec_id"))
+    stored, asked = (in_blocks(side, keys, BLOCK_ROWS, F.col("vec_id")) for side in (stored, asked))
 
     def blocks_of(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy(*keys).agg(F.max("blocks").alias(name))
@@ -109,8 +103,38 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, tables:
             yield pa.RecordBatch.from_arrays([pa.array(names[i]), pa.array(others[j]), pa.array(score)],
                                              ["query_id", "vec_id", "score"])
 
-    met = (left.unionByName(right).groupBy(*keys, "a", "s")
-           .applyInArrow(rank, "query_id bigint, vec_id bigint, score double").distinct())
+    return (left.unionByName(right).groupBy(*keys, "a", "s")
+            .applyInArrow(rank, "query_id bigint, vec_id bigint, score double"))
+
+
+def _ranked(met: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (met.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
+
+
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 8,
+                       probes: int = 16, seed: int = 9) -> DataFrame:
+    """The ``k`` nearest other rows, by cosine, of each row where ``is_query`` holds.
+
+    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, ties
+    ranked by smaller id. Every row of ``vectors`` (``vec_id``, ``embedding``)
+    is indexed. Vectors that are null, zero or hold null or non-finite
+    components take no part, nor do null ids; only vectors of one length are
+    compared. The more alike neighbours are, the fewer tables and probes find
+    them. A query whose buckets hold fewer than ``k`` other rows is compared
+    with all rows, so it gets ``k`` neighbours, or all there are.
+    """
+    rows = vectors.where("vec_id is not null").select(
+        F.col("vec_id").cast("bigint").alias("vec_id"), "embedding", is_query.alias("q"))
+    queries = rows.where("q")
+    found = pin(_ranked(_compared(_hashed(rows, tables, 1, seed), _hashed(queries, tables, probes, seed), k), k),
+                "neighbours")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    few = pin(queries.join(full, "vec_id", "left_anti"), "short-of-neighbours")
+    if few.isEmpty():
+        return found
+    everywhere = (_hashed(side, 1, 1, seed).withColumn("bucket", F.lit(0)) for side in (rows, few))
+    rest = _ranked(_compared(*everywhere, k), k)
+    return found.join(few.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").select(
+        found.columns).unionByName(rest)

@@ -8,12 +8,15 @@ gives the same mix. All copies are then shuffled. DataFrame functions only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.pins import pin
 
-MAX_SOURCES = 100_000
+# Up to so many sources, their rates are sent to every task; beyond it they are joined.
+SENT_SOURCES = 100_000
+# Rows of one source are dealt over so many groups for that join.
+SALTS = 64
 
 
 def source_rates(documents: DataFrame, source_col: str = "source", targets: dict[str | None, float] | None = None,
@@ -27,32 +30,33 @@ def source_rates(documents: DataFrame, source_col: str = "source", targets: dict
     """
     sizes = pin(documents.groupBy(F.col(source_col).cast("string").alias("_source"))
                 .agg(F.sum(F.greatest(F.octet_length("text"), F.lit(1))).cast("double").alias("volume")), "sources")
-    if sizes.count() > MAX_SOURCES:
-        raise ValueError(f"{source_col} has over {MAX_SOURCES} values; group small sources before mixing")
     if targets is None:
         weight = F.pow("volume", F.lit(1 - evenness))
     else:
         weight = F.lit(0.0)
         for source, share in targets.items():
             weight = F.when(F.col("_source").eqNullSafe(source), float(share)).otherwise(weight)
-    everything = Window.partitionBy()
-    share = F.sum("weight").over(everything)
-    return (sizes.fillna({"volume": 1.0}).withColumn("weight", weight)
-            .withColumn("rate", F.when(share > 0, epochs * F.sum("volume").over(everything)
-                                       * F.col("weight") / share / F.col("volume")).otherwise(0.0))
-            .select("_source", "rate"))
-
-
-def _cumulative(rates: DataFrame) -> DataFrame:
-    """Each source's Poisson distribution as an array of cumulative probabilities from 0 on."""
-    places = F.sequence(F.lit(0), F.ceil(F.col("rate") + 9 * F.sqrt("rate") + 25).cast("int"))
-    up_to = Window.partitionBy("_source").orderBy("k")
-    terms = (rates.select("_source", "rate", F.explode(places).alias("k"))
-             .withColumn("log_factorial", F.sum(F.log(F.greatest("k", F.lit(1)))).over(up_to))
-             .withColumn("p", F.when(F.col("rate") == 0, F.when(F.col("k") == 0, 1.0).otherwise(0.0)).otherwise(
-                 F.exp(F.col("k") * F.log("rate") - F.col("rate") - F.col("log_factorial"))))
-             .withColumn("total", F.sum("p").over(up_to)))
-    return terms.groupBy("_source").agg(F.array_sort(F.collect_list("total")).alias("_cumulative"))
+    weighed = sizes.withColumn("weight", weight)
+    volume, share = weighed.agg(F.coalesce(F.sum("volume"), F.lit(0.0)), F.coalesce(F.sum("weight"), F.lit(0.0))).first()
+    rate = epochs * volume / share * F.col("weight") / F.col("volume") if share > 0 else F.lit(0.0)
+    return weighed.select("_source", rate.alias("rate"))
+
+
+def poisson_count(rate: Column, uniform: Column) -> Column:
+    """The Poisson variable with mean ``rate`` whose cumulative probability first exceeds ``uniform``.
+
+    Probabilities are added up from 0 on, in steps taken in logarithms, so
+    that large means don't underflow.
+    """
+    steps = F.sequence(F.lit(0), F.ceil(rate + 9 * F.sqrt(rate) + 25).cast("int"))
+    start = F.struct((-rate).alias("log"), F.lit(0.0).alias("total"), F.lit(0).alias("n"))
+
+    def add(state: Column, k: Column) -> Column:
+        total = state.total + F.exp(state.log)
+        return F.struct((state.log + F.log(rate) - F.log(k + 1.0)).alias("log"), total.alias("total"),
+                        (state.n + (total <= uniform).cast("int")).alias("n"))
+
+    return F.when(rate > 0, F.aggregate(steps, start, add, lambda state: state.n)).otherwise(0)
 
 
 def mix_sources(documents: DataFrame, source_col: str = "source", targets: dict[str | None, float] | None = None,
@@ -66,13 +70,16 @@ def mix_sources(documents: DataFrame, source_col: str = "source", targets: dict[
     def uniform(*parts: Column | str) -> Column:
         return F.shiftrightunsigned(F.xxhash64(*parts), 11) / F.lit(2.0**53)
 
-    cumulative = _cumulative(source_rates(documents, source_col, targets, evenness, epochs))
-    # At most MAX_SOURCES rows, as source_rates has checked.
-    known = documents.drop("copy").join(
-        F.broadcast(cumulative), F.col(source_col).cast("string").eqNullSafe(F.col("_source")))
-    drawn = uniform(F.lit(seed), "doc_id", "text")
-    copies = known.withColumn("_u", drawn).withColumn(
-        "_times", F.size(F.filter("_cumulative", lambda total: total <= F.col("_u"))))
+    rates = pin(source_rates(documents, source_col, targets, evenness, epochs), "rates")
+    source = F.col(source_col).cast("string")
+    known = documents.drop("copy")
+    if rates.count() <= SENT_SOURCES:
+        known = known.join(F.broadcast(rates), source.eqNullSafe(F.col("_source")))
+    else:
+        salted = rates.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        known = known.withColumn("_own", F.pmod(F.xxhash64("doc_id", "text"), F.lit(SALTS))).join(
+            salted, source.eqNullSafe(F.col("_source")) & (F.col("_own") == F.col("_salt")))
+    copies = known.withColumn("_times", poisson_count(F.col("rate"), uniform(F.lit(seed), "doc_id", "text")))
     repeated = (copies.where("_times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
                 .select(*[c for c in documents.columns if c != "copy"], "copy"))
     return repeated.orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", F.col("copy"), "text"))

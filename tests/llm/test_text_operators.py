@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import ngram_join
+from starmart.llm import ngram_join, source_mix
 from starmart.llm.disclosure import find_entities, find_personal_data, redact
 from starmart.llm.language_id import identify_languages, learn_profiles
 from starmart.llm.line_dedup import remove_repeated_lines
@@ -188,6 +188,24 @@ def test_sources_reach_their_target_weights(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_any_number_of_sources_is_mixed_alike(spark, monkeypatch):
+    docs = spark.range(3000).selectExpr("id as doc_id", "repeat('x', cast(1 + id % 7 as int)) as text",
+                                        "if(id % 3 = 0, 'hot', nullif(string(id % 500), '7')) as source", "0 as rate")
+    sent = sorted((r.doc_id, r.copy) for r in mix_sources(docs).collect())
+    monkeypatch.setattr(source_mix, "SENT_SOURCES", 10)
+    assert sorted((r.doc_id, r.copy) for r in mix_sources(docs).collect()) == sent
+
+
+def test_repetition_follows_the_poisson_distribution(spark):
+    rows = [(rate, u) for rate in (0.0, 0.3, 4.0, 900.0) for u in (0.0, 0.2, 0.5, 0.9, 0.9999)]
+    found = spark.createDataFrame(rows, "rate double, u double").select(
+        "rate", "u", source_mix.poisson_count(F.col("rate"), F.col("u")).alias("n")).collect()
+    for rate, u, n in found:
+        up_to = [sum(math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in range(last)) if rate else last
+                 for last in (n, n + 1)]
+        assert (n == 0 or up_to[0] <= u) and u < up_to[1]
+
+
 def test_likelihoods_sum_to_one_and_match_counts(spark):
     rnd = random.Random(4)
     texts = [_sentence(rnd, ["the", "then", "there", "other"], 40) for _ in range(80)] + ODD

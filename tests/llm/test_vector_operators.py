@@ -48,6 +48,19 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert {r.query_id for r in found} == set(range(0, len(unit), 10))
 
 
+def test_queries_with_thin_buckets_get_all_neighbours_there_are(spark):
+    unit = np.random.default_rng(3).standard_normal((6, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    rows = [(i, row.tolist()) for i, row in enumerate(unit)] + [(8, [1.0, 0.0]), (9, [0.6, 0.8]), (10, None), (11, [1.0])]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = {}
+    for r in sorted(nearest_neighbours(frame, F.lit(True)).collect(), key=lambda r: r["rank"]):
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    near = unit @ unit.T - 9 * np.eye(6)
+    assert found == {i: np.argsort(-near[i])[:5].tolist() for i in range(6)} | {8: [9], 9: [8]}
+    assert nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
+
+
 def test_components_of_chains_and_cycles(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(3, 9), (9, 7), (7, 3), (5, 5)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
