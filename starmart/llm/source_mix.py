@@ -70,7 +70,8 @@ def mix_sources(documents: DataFrame, source_col: str = "source", targets: dict[
     def uniform(*parts: Column | str) -> Column:
         return F.shiftrightunsigned(F.xxhash64(*parts), 11) / F.lit(2.0**53)
 
-    rates = pin(source_rates(documents, source_col, targets, evenness, epochs), "rates")
+    rates = pin(source_rates(documents, source_col, targets, evenness, epochs)
+                .withColumnRenamed("rate", "_rate"), "rates")
     source = F.col(source_col).cast("string")
     known = documents.drop("copy")
     if rates.count() <= SENT_SOURCES:
@@ -79,7 +80,7 @@ def mix_sources(documents: DataFrame, source_col: str = "source", targets: dict[
         salted = rates.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         known = known.withColumn("_own", F.pmod(F.xxhash64("doc_id", "text"), F.lit(SALTS))).join(
             salted, source.eqNullSafe(F.col("_source")) & (F.col("_own") == F.col("_salt")))
-    copies = known.withColumn("_times", poisson_count(F.col("rate"), uniform(F.lit(seed), "doc_id", "text")))
+    copies = known.withColumn("_times", poisson_count(F.col("_rate"), uniform(F.lit(seed), "doc_id", "text")))
     repeated = (copies.where("_times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
                 .select(*[c for c in documents.columns if c != "copy"], "copy"))
     return repeated.orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", F.col("copy"), "text"))
