@@ -68,10 +68,11 @@ def _older(signs: np.ndarray, ends: np.ndarray, depth: int, end: int = END) -> I
         yield before
 
 
-def count_contexts(texts: DataFrame, depth: int) -> DataFrame:
+def count_contexts(texts: DataFrame, depth: int, together: int = 0) -> DataFrame:
     """How often each run of ``depth`` signs and the next one occurs (``code``, ``n``).
 
     A code holds the next sign in its lowest byte and older signs above it.
+    Runs that end in the same ``together`` signs, if given, are in one partition.
     """
 
     def count(batches):
@@ -89,7 +90,13 @@ def count_contexts(texts: DataFrame, depth: int) -> DataFrame:
         if waiting:
             yield _counted(waiting)
 
-    return (texts.mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")))
+    counted = texts.mapInArrow(count, "code bigint, n bigint")
+    if not together:
+        return counted.groupBy("code").agg(F.sum("n").alias("n"))
+    # Each code stays where its last signs sent it, so this shuffle is the only one.
+    last = F.expr(f"shiftright(code, 8) & {(1 << 8 * together) - 1}")
+    return (counted.withColumn("last", last).repartition("last").groupBy("last", "code")
+            .agg(F.sum("n").alias("n")).select("code", "n"))
 
 
 def _counted(parts: list[np.ndarray]) -> pa.RecordBatch:
@@ -181,14 +188,14 @@ def _level(codes: np.ndarray, counts: np.ndarray, length: int, shorter: tuple[np
     return _Level(own, chances, heads, totals, np.add.reduceat(n * np.log(chances / base), heads))
 
 
-def _long_contexts(grams: DataFrame, depth: int, last: _Level, min_count: int, min_gain: float,
+def _long_contexts(texts: DataFrame, depth: int, last: _Level, min_count: int, min_gain: float,
                    weight: float) -> DataFrame:
     """Contexts kept of more than ``SHORT`` signs.
 
     One row each: length ``d``, ``context``, occurrences of it (``total``) and
     of the context one sign shorter (``above``), next signs and their chances.
     """
-    shared = grams.sparkSession.sparkContext.broadcast((last.codes, last.chances))
+    shared = texts.sparkSession.sparkContext.broadcast((last.codes, last.chances))
 
     def learn(batches):
         parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
@@ -202,7 +209,8 @@ def _long_contexts(grams: DataFrame, depth: int, last: _Level, min_count: int, m
         needed = np.zeros(0, dtype=np.int64)
         for d in range(depth, SHORT, -1):
             level = levels[d - SHORT - 1]
-            keep = (level.totals >= min_count) & (level.gains >= min_gain) | np.isin(level.contexts, needed)
+            price = min_gain + 0.5 * level.sizes() * np.log(level.totals)
+            keep = (level.totals >= min_count) & (level.gains >= price) | np.isin(level.contexts, needed)
             contexts, sizes = level.contexts[keep], level.sizes()[keep]
             needed = _signs(contexts, d - 1)
             above = np.zeros(len(contexts))
@@ -221,9 +229,8 @@ def _long_contexts(grams: DataFrame, depth: int, last: _Level, min_count: int, m
                 yield out.slice(first, 10_000)
 
     # Contexts that end in the same signs meet in one task, with all they need but the short ones.
-    dealt = grams.select("code", "n").repartition(F.expr(f"shiftright(code, 8) & {(1 << 8 * (SHORT + 1)) - 1}"))
-    return dealt.mapInArrow(learn, "d int, context bigint, total bigint, above bigint, "
-                                   "next array<smallint>, chances array<double>")
+    return count_contexts(texts, depth, SHORT + 1).mapInArrow(
+        learn, "d int, context bigint, total bigint, above bigint, next array<smallint>, chances array<double>")
 
 
 def learn_suffix_tree(texts: DataFrame, depth: int = 6, min_count: int = 30, min_gain: float = 10.0,
@@ -233,14 +240,13 @@ def learn_suffix_tree(texts: DataFrame, depth: int = 6, min_count: int = 30, min
     A context is kept if it occurs at least ``min_count`` times, so the tree
     grows with the corpus, and if its next signs, coded by its own
     distribution rather than by that of the shorter context, save at least
-    ``min_gain`` nats; so are all shorter ones that it ends in. Each
-    distribution is smoothed with the shorter context's, counted ``weight``
+    ``min_gain`` nats and the price of that distribution: for each next sign,
+    half the logarithm of the context's occurrences. All shorter contexts that
+    a kept one ends in are kept too. Each distribution is smoothed with the shorter context's, counted ``weight``
     times. At most ``shared`` contexts, the most common ones, and those of up
     to ``SHORT`` signs are sent to every task.
     """
-    grams = pin(count_contexts(texts, depth), "contexts")
-    short = (grams.groupBy(F.expr(f"code & {(1 << 8 * (SHORT + 1)) - 1}").alias("code"))
-             .agg(F.sum("n").alias("n")).toArrow())
+    short = count_contexts(texts, min(SHORT, depth)).toArrow()
     codes, counts = (short.column(c).to_numpy() for c in ("code", "n"))
     met = np.union1d(codes & 255, [END])
     column = np.full(256, len(met), dtype=np.uint8 if len(met) < 256 else np.int16)
@@ -255,7 +261,7 @@ def learn_suffix_tree(texts: DataFrame, depth: int = 6, min_count: int = 30, min
         parts.append((last.contexts, last.totals, last.sizes(), _signs(last.codes, 1), last.chances))
     rare, begins = None, []
     if depth > SHORT:
-        kept = pin(_long_contexts(grams, depth, last, min_count, min_gain, weight), "kept")
+        kept = pin(_long_contexts(texts, depth, last, min_count, min_gain, weight), "kept")
         sizes = kept.groupBy("total").agg(F.count("*").alias("n")).orderBy(F.desc("total")).toArrow()
         totals, upto = sizes.column("total").to_numpy(), np.cumsum(sizes.column("n").to_numpy())
         least = int(totals[upto <= shared][-1]) if (upto <= shared).any() else np.iinfo(np.int64).max
