@@ -76,7 +76,7 @@ def count_contexts(texts: DataFrame, depth: int, together: int = 0) -> DataFrame
     """
 
     def count(batches):
-        waiting, size = [], 0
+        waiting, size, counted = [], 0, []
         for batch in batches:
             for signs, ends in text_signs(batch.column(0), depth):
                 code = signs[depth:].astype(np.int64)
@@ -84,11 +84,16 @@ def count_contexts(texts: DataFrame, depth: int, together: int = 0) -> DataFrame
                     code |= before.astype(np.int64) << (8 * back)
                 waiting.append(code)
                 size += len(code)
-                if size > 8_000_000:
-                    yield _counted(waiting)
+                if size > 4_000_000:
+                    counted.append(np.unique(np.concatenate(waiting), return_counts=True))
                     waiting, size = [], 0
+                    if sum(len(codes) for codes, _ in counted) > 8_000_000:
+                        yield _added(counted)
+                        counted = []
         if waiting:
-            yield _counted(waiting)
+            counted.append(np.unique(np.concatenate(waiting), return_counts=True))
+        if counted:
+            yield _added(counted)
 
     counted = texts.mapInArrow(count, "code bigint, n bigint")
     if not together:
@@ -99,6 +104,15 @@ def count_contexts(texts: DataFrame, depth: int, together: int = 0) -> DataFrame
             .agg(F.sum("n").alias("n")).select("code", "n"))
 
 
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """The sum of several counts."""
+    codes, counts = (np.concatenate(part) for part in zip(*parts, strict=True))
+    order = np.argsort(codes, kind="stable")
+    codes, counts = codes[order], counts[order]
+    heads = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+    return pa.RecordBatch.from_arrays([pa.array(codes[heads]), pa.array(np.add.reduceat(counts, heads))], ["code", "n"])
+
+
 def _counted(parts: list[np.ndarray]) -> pa.RecordBatch:
     codes, counts = np.unique(np.concatenate(parts), return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
