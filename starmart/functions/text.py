@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +42,22 @@ def is_blank(c: str | Column) -> Column:
     return F.coalesce(F.trim(_col(c)), F.lit("")) == F.lit("")
 
 
+@cache
+def _accented_letters() -> tuple[str, str]:
+    """All characters that Unicode splits into one character and its marks, and these characters."""
+    pairs = []
+    for code in range(0x80, sys.maxunicode + 1):
+        base, *marks = unicodedata.normalize("NFD", chr(code))
+        if marks and all(unicodedata.category(m).startswith("M") for m in marks):
+            pairs.append((chr(code), base))
+    return "".join(a for a, _ in pairs), "".join(b for _, b in pairs)
+
+
+def without_accents(c: str | Column) -> Column:
+    """The value without accents and other combining marks, letters otherwise as they are."""
+    return F.regexp_replace(F.translate(_col(c), *_accented_letters()), r"\p{M}+", "")
+
+
 def fold(c: str | Column) -> Column:
     """The value under the label collation, for grouping and lookups."""
     return F.collate(_col(c), LABEL_COLLATION)

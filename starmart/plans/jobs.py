@@ -19,12 +19,14 @@ from starmart.plans.analytics import (
     approx_delivery_quantiles, approx_distinct_buyers_by_month, approx_top_products,
     customer_address_history, customer_cohorts, delivery_by_distance, seller_delivery_sla,
     zip_geolocation)
+from starmart.plans.comments import review_terms
 from starmart.plans.dimensions import (
     category_labels, dim_order_status, fill_category_labels, payment_type_labels)
 from starmart.plans.fact import (
     ORDER_VALUES,
     best_review, delivery_metrics, dominant_payment, fact_drop_report, lookup_keys,
     parse_order_times)
+from starmart.plans.orders import order_backlog
 from starmart.plans.quality import (
     check_column_contract, check_foreign_keys, check_unique_keys, dq_duplicate_customers,
     dq_duplicate_items, dq_duplicate_products, dq_invalid_amounts, dq_missing_values,
@@ -416,3 +418,15 @@ def payment_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
 def category_demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Items each category is expected to sell per week over eight weeks."""
     return category_demand_forecast(sales_warehouse(spark, root))
+
+
+# ---------------------------------------------------------------- follow-up
+
+def order_backlog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Open orders per day, by the step they wait for, and those past their promised date."""
+    return order_backlog(read_staging(spark, root, ["purchases"])["purchases"])
+
+
+def review_terms_job(spark: SparkSession, root: str) -> DataFrame:
+    """Words of the review comments with the share of low scores."""
+    return review_terms(read_staging(spark, root, ["order_reviews"])["order_reviews"])

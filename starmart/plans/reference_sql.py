@@ -791,3 +791,85 @@ SELECT coalesce(d.order_id, p.order_id) AS order_id, coalesce(due, 0) AS due, co
 FROM due d FULL JOIN paid p ON d.order_id = p.order_id
 WHERE d.order_id IS NULL OR p.order_id IS NULL OR paid <> due
 """
+
+PAYMENT_ALLOCATION_SQL = f"""
+WITH labels AS ({_label_map('order_payments', 'payment_type', 'label')}),
+paid AS (
+  SELECT order_id, label AS payment_type, sum({_cents('payment_value')}) AS cents
+  FROM (SELECT DISTINCT * FROM order_payments) LEFT JOIN labels USING (payment_type) GROUP BY ALL),
+weighed AS (
+  SELECT order_id, order_item_id, greatest({_cents('price + freight_value')}, 0) AS w FROM order_items),
+adjusted AS (
+  SELECT order_id, order_item_id, CASE WHEN sum(w) OVER (PARTITION BY order_id) = 0 THEN 1 ELSE w END AS w FROM weighed),
+spans AS (
+  SELECT order_id, order_item_id, w, sum(w) OVER (PARTITION BY order_id ORDER BY order_item_id) AS upto,
+         sum(w) OVER (PARTITION BY order_id) AS whole
+  FROM adjusted)
+SELECT order_id, order_item_id, payment_type,
+       CAST((cents * upto) // whole - (cents * (upto - w)) // whole AS DECIMAL(22,0)) * 0.01 AS amount
+FROM spans JOIN paid USING (order_id)
+"""
+
+ORDER_BACKLOG_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS full_date FROM range(DATE '2016-01-01', DATE '2020-01-01', INTERVAL 1 DAY) r(d)),
+steps AS (
+  SELECT {_fold('order_status')} AS status, {', '.join(
+      f"CAST({_ts(source)} AS DATE) AS {name}" for name, source in (
+          ('purchased', 'order_purchase_timestamp'), ('approved', 'order_approved_at'),
+          ('carrier', 'order_delivered_carrier_date'), ('delivered', 'order_delivered_customer_date'),
+          ('estimated', 'order_estimated_delivery_date')))}
+  FROM purchases),
+open_orders AS (
+  SELECT full_date, coalesce(carrier <= full_date, false) AS sent, coalesce(approved <= full_date, false) AS approved,
+         coalesce(estimated < full_date, false) AS overdue
+  FROM days JOIN steps ON purchased <= full_date AND coalesce(delivered > full_date, true)
+  WHERE status IS NULL OR NOT (status IN ('canceled', 'unavailable') OR (status = 'delivered' AND delivered IS NULL)))
+SELECT full_date, count(*) FILTER (NOT sent AND NOT approved) AS awaiting_approval,
+       count(*) FILTER (NOT sent AND approved) AS awaiting_carrier, count(*) FILTER (sent) AS in_transit,
+       count(*) FILTER (o.overdue) AS overdue
+FROM days LEFT JOIN open_orders o USING (full_date) GROUP BY full_date
+"""
+
+REVIEW_TERMS_SQL = rf"""
+WITH texts AS (
+  SELECT review_score, concat_ws(chr(10), review_comment_title, review_comment_message) AS text
+  FROM (SELECT DISTINCT * FROM order_reviews) WHERE review_score IS NOT NULL),
+words AS (
+  SELECT review_score, unnest(list_distinct(list_transform(
+    regexp_extract_all(text, '\p{{L}}[\p{{L}}\p{{M}}]*'), lambda w: lower(w)))) AS word FROM texts)
+SELECT word, count(*) AS reviews, {_ratio('count(*) FILTER (review_score IN (1, 2))', 'count(*)', 2, 100)} AS low_pct
+FROM words GROUP BY word
+"""
+
+
+def _places(table: str, prefix: str) -> str:
+    return f"""
+  SELECT {prefix}_zip_code_prefix AS zip_prefix, nullif(upper(trim({prefix}_state, ' ')), '') AS state,
+         nullif(trim(regexp_replace(strip_accents(lower({prefix}_city)), ' +', ' ', 'g'), ' '), '') AS city
+  FROM (SELECT DISTINCT * FROM {table}) WHERE {prefix}_zip_code_prefix IS NOT NULL"""
+
+
+DIM_LOCATION_SQL = f"""
+WITH seen AS ({_places('buyers', 'customer')} UNION ALL {_places('sellers', 'seller')}
+  UNION ALL {_places('geolocation', 'geolocation')}),
+states AS (
+  SELECT zip_prefix, state FROM seen WHERE state IS NOT NULL GROUP BY zip_prefix, state
+  QUALIFY row_number() OVER (PARTITION BY zip_prefix ORDER BY count(*) DESC, state) = 1),
+cities AS (
+  SELECT zip_prefix, city FROM seen JOIN states USING (zip_prefix, state) WHERE city IS NOT NULL GROUP BY zip_prefix, city
+  QUALIFY row_number() OVER (PARTITION BY zip_prefix ORDER BY count(*) DESC, city) = 1),
+points AS (
+  SELECT geolocation_zip_code_prefix AS zip_prefix, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng
+  FROM (SELECT DISTINCT * FROM geolocation)
+  WHERE geolocation_lat BETWEEN -35 AND 6 AND geolocation_lng BETWEEN -75 AND -33 GROUP BY ALL),
+places AS (
+  SELECT * FROM (SELECT DISTINCT zip_prefix FROM seen) LEFT JOIN states USING (zip_prefix)
+  LEFT JOIN cities USING (zip_prefix) LEFT JOIN points USING (zip_prefix)),
+by_city AS (SELECT state, city, avg(lat) AS lat, avg(lng) AS lng FROM places WHERE lat IS NOT NULL GROUP BY ALL),
+by_state AS (SELECT state, avg(lat) AS lat, avg(lng) AS lng FROM places WHERE lat IS NOT NULL GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY p.zip_prefix) AS INTEGER) AS location_key, p.zip_prefix, p.state, p.city,
+       coalesce(p.lat, c.lat, s.lat) AS lat, coalesce(p.lng, c.lng, s.lng) AS lng,
+       CASE WHEN p.lat IS NOT NULL THEN 'zip' WHEN c.lat IS NOT NULL THEN 'city' WHEN s.lat IS NOT NULL THEN 'state'
+            ELSE 'none' END AS located_by
+FROM places p LEFT JOIN by_city c ON c.state = p.state AND c.city = p.city LEFT JOIN by_state s ON s.state = p.state
+"""

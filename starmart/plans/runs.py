@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import models, refresh, reports, sellers, summaries
+from starmart.plans import locations, models, orders, refresh, reports, sellers, summaries
 from starmart.plans.jobs import cleaned_staging, reporting_warehouse, sales_warehouse, staging, warehouse
 from starmart.session import ensure_checkpoint_root, run_folder
 from starmart.sources.tables import read_staging
@@ -74,3 +74,16 @@ def seller_history_run(spark: SparkSession, root: str) -> DataFrame:
 def sales_cube_run(spark: SparkSession, root: str) -> DataFrame:
     """Publish the sales cube as a report table; the cube as stored."""
     return summaries.store_sales_cube(spark, sales_warehouse(spark, root, "payment_key"), run_folder(spark, "cube"))
+
+
+def payment_allocation_run(spark: SparkSession, root: str) -> DataFrame:
+    """Split payments over items and publish the split; the table as stored."""
+    tables = read_staging(spark, root, ["order_items", "order_payments"])
+    return orders.store_payment_allocation(spark, tables["order_items"], tables["order_payments"],
+                                           run_folder(spark, "allocation"))
+
+
+def dim_location_run(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish the location dimension; the table as stored."""
+    tables = read_staging(spark, root, locations.SOURCES)
+    return locations.store_dim_location(spark, tables, run_folder(spark, "locations"))
