@@ -87,3 +87,9 @@ def dim_location_run(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the location dimension; the table as stored."""
     tables = read_staging(spark, root, locations.SOURCES)
     return locations.store_dim_location(spark, tables, run_folder(spark, "locations"))
+
+
+def delivery_promise_run(spark: SparkSession, root: str) -> DataFrame:
+    """Learn and keep the delivery days to promise; those of the held-out orders."""
+    ensure_checkpoint_root(spark)
+    return models.delivery_promise(sales_warehouse(spark, root), run_folder(spark, "promises"))
