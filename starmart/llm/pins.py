@@ -5,18 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
-from starmart.session import run_folder
+from starmart.sources.tables import pin
 
 
-def pin(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new shared folder and read it back.
-
-    Later stages start from the written files, so a lost executor costs only
-    the tasks it was running, and iterative jobs keep a short lineage.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["pin", "with_columns"]
 
 
 def with_columns(df: DataFrame, **columns: DataType) -> StructType:

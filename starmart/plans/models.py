@@ -71,20 +71,16 @@ def _fit_and_score(frame: DataFrame, categorical: list[str], numeric: list[str],
 
 
 def _main_item(fact: DataFrame) -> DataFrame:
-    """Per order, the product and seller of its most expensive item (ties by item number)."""
+    """Per order, its status and the product of its most expensive item (ties by item number)."""
     rank = F.struct((-F.col("unit_price")).alias("p"), F.col("order_item_id").alias("i"))
-    return fact.groupBy("order_id").agg(
-        F.min_by("product_key", rank).alias("product_key"),
-        F.min_by("seller_key", rank).alias("seller_key"))
+    return fact.groupBy("order_id").agg(F.first("status_key").alias("status_key"),
+                                        F.min_by("product_key", rank).alias("product_key"))
 
 
 def review_features(wh: dict[str, DataFrame], summary: DataFrame) -> DataFrame:
     """Order summary rows with a review, plus status, main category and customer state."""
-    fact = wh["fact_sales"]
-    extra = (fact.groupBy("order_id").agg(F.first("status_key").alias("status_key"))
-             .join(_main_item(fact), "order_id"))
     return (summary.filter(F.col("review_score").isNotNull())
-            .join(extra, "order_id")
+            .join(_main_item(wh["fact_sales"]), "order_id")
             .join(wh["dim_order_status"].select("status_key", "status"), "status_key", "left")
             .join(wh["dim_product"].select("product_key", "category_en"), "product_key", "left")
             .join(wh["dim_customer"].select("customer_key", "state"), "customer_key", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans import locations, models, orders, refresh, reports, sellers, summaries
 from starmart.plans.jobs import cleaned_staging, reporting_warehouse, sales_warehouse, staging, warehouse
 from starmart.session import ensure_checkpoint_root, run_folder
-from starmart.sources.tables import read_staging
+from starmart.sources.tables import pin, read_staging
 
 
 def staging_clean_run(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +52,8 @@ def report_refresh_run(spark: SparkSession, root: str) -> DataFrame:
 def review_score_model_run(spark: SparkSession, root: str) -> DataFrame:
     """Fit and keep the low-review model; scores of the held-out orders."""
     ensure_checkpoint_root(spark)
-    wh = reporting_warehouse(spark, root)
+    wh = dict(reporting_warehouse(spark, root))
+    wh["fact_sales"] = pin(wh["fact_sales"], "review-sales")  # the features summarise it twice
     path = run_folder(spark, "review-model")
     return models.review_score_model(wh, reports.order_summary(wh), path)[1]
 

@@ -26,6 +26,13 @@ def test_review_model_auc(spark, data_dir):
     assert _auc(scores, labels, "p_low", "low") >= 0.65
 
 
+def test_review_model_builds_the_fact_once(spark, sf_small, monkeypatch):
+    seen = []
+    monkeypatch.setattr(models, "review_score_model", lambda wh, *_: (None, seen.append(wh["fact_sales"])))
+    runs.review_score_model_run(spark, sf_small)
+    assert seen[0].inputFiles() and not any(sf_small in f for f in seen[0].inputFiles())
+
+
 def test_late_model_auc_and_saved_pipeline(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.01"
     wh = reporting_warehouse(spark, root)
