@@ -39,3 +39,40 @@ def test_incremental_load_restarts_after_a_stop(spark, sf_small, scratch, monkey
     assert counts[0] == counts[1] == counts[2]
 
     assert refresh.incremental_fact_load(spark, stg, scratch).count() == len(got)
+
+
+@pytest.fixture()
+def counted(spark):
+    """A function that passes text on, and the number of times it was called."""
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def pass_on(text):
+        calls.add(1)
+        return text
+
+    return pass_on, calls
+
+
+def test_new_members_are_looked_for_once(spark, counted):
+    pass_on, calls = counted
+    existing = spark.createDataFrame([(7, "a")], "seller_key int, seller_id string")
+    sellers = spark.createDataFrame([("c", "x"), ("a", "y"), ("b", "z")], "seller_id string, city string")
+    new = refresh._append_members(existing, sellers.withColumn("seller_id", pass_on("seller_id")), "seller_id", "seller_key")
+    assert sorted(tuple(r) for r in new.select("seller_key", "seller_id", "city").collect()) == [(8, "b", "z"), (9, "c", "x")]
+    assert calls.value == 3
+
+
+def test_upsert_reads_its_batch_once(spark, scratch, counted):
+    pass_on, calls = counted
+    columns = "customer_key int, customer_id string, customer_unique_id string, zip_prefix string, city string, state string"
+    existing = spark.createDataFrame([(1, "a", "p", "01", "x", "SP"), (2, "b", "q", "02", "y", "RJ")], columns)
+    batch = spark.createDataFrame([("b", "q", "03", "z", "RJ"), ("d", "s", "04", "w", "BA"), ("c", "r", "05", "v", "SP"),
+                                   ("c", "r", "05", "v", "SP"), (None, "t", "06", "u", "SP")],
+                                  "customer_id string, customer_unique_id string, customer_zip_code_prefix string, "
+                                  "customer_city string, customer_state string")
+    batch = batch.filter("customer_id is not null").withColumn("customer_city", pass_on("customer_city"))
+    merged = refresh.upsert_customers(spark, existing, batch, scratch)
+    assert calls.value == 4
+    assert sorted((r["customer_key"], r["customer_id"], r["city"]) for r in merged.collect()) == [
+        (1, "a", "x"), (2, "b", "z"), (3, "c", "v"), (4, "d", "w")]
