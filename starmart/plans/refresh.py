@@ -328,9 +328,10 @@ def incremental_fact_load(spark: SparkSession, stg: dict[str, DataFrame],
                                       F.col("payment_type").alias("label")), "label")
     grain = ["order_id", "order_item_id"]
     stored_fact = stored("fact_sales")
-    ensure_checkpoint_root(spark)
-    new_items = stg["order_items"].join(stored_fact.select(*grain), grain, "left_anti").checkpoint()
-    new_orders = new_items.select("order_id").distinct()
+    # Stored as files, so that Spark knows their size: a few new orders are broadcast
+    # to the orders, payments and reviews instead of shuffling those.
+    new_items = pin(stg["order_items"].join(stored_fact.select(*grain), grain, "left_anti"), "new-items")
+    new_orders = pin(new_items.select("order_id").distinct(), "new-orders")
     batch = {**stg, "order_items": new_items,
              **{name: stg[name].join(new_orders, "order_id", "left_semi")
                 for name in ("purchases", "order_payments", "order_reviews")}}
