@@ -146,8 +146,11 @@ def fact_sales(stg: dict[str, DataFrame], dims: dict[str, DataFrame], *,
         orders = orders.join(F.broadcast(status_keys), "order_status")
     orders = orders.drop("order_status", *{"purchased_at"} - set(order_values))
     orders = orders.join(dims["dim_customer"].select("customer_id", "customer_key"), "customer_id")
-    items = stg["order_items"].select("order_id", "order_item_id", "product_id",
-                                      "seller_id", "price", "freight_value")
+    # Ids give way to keys first, so that items are shuffled to their orders without them.
+    items = (stg["order_items"].select("order_id", "order_item_id", "product_id",
+                                       "seller_id", "price", "freight_value")
+             .join(dims["dim_product"].select("product_id", "product_key"), "product_id")
+             .join(dims["dim_seller"].select("seller_id", "seller_key"), "seller_id"))
     fact = items.join(orders, "order_id")
     if "payment_key" in order_values:
         payment = dominant_payment(stg["order_payments"], F.broadcast(payment_labels),
@@ -155,18 +158,15 @@ def fact_sales(stg: dict[str, DataFrame], dims: dict[str, DataFrame], *,
         fact = fact.join(payment, "order_id", "left")
     if "review_score" in order_values:
         fact = fact.join(best_review(stg["order_reviews"]), "order_id", "left")
-    fact = (fact
-            .join(dims["dim_product"].select("product_id", "product_key"), "product_id")
-            .join(dims["dim_seller"].select("seller_id", "seller_key"), "seller_id")
-            .select("order_id", "order_item_id", "date_key", "customer_key",
-                    "product_key", "seller_key",
-                    *[c for c in ("status_key", "payment_key") if c in order_values],
-                    F.lit(1).alias("quantity"),
-                    F.col("price").alias("unit_price"),
-                    F.col("freight_value").alias("freight"),
-                    (F.col("price") + F.col("freight_value")).alias("total_amount"),
-                    "delivery_days", "days_late",
-                    *[c for c in ("review_score", "purchased_at") if c in order_values]))
+    fact = fact.select("order_id", "order_item_id", "date_key", "customer_key",
+                       "product_key", "seller_key",
+                       *[c for c in ("status_key", "payment_key") if c in order_values],
+                       F.lit(1).alias("quantity"),
+                       F.col("price").alias("unit_price"),
+                       F.col("freight_value").alias("freight"),
+                       (F.col("price") + F.col("freight_value")).alias("total_amount"),
+                       "delivery_days", "days_late",
+                       *[c for c in ("review_score", "purchased_at") if c in order_values])
     if not number_rows:
         return fact
     keyed = with_row_number(fact, ["order_id", "order_item_id"], "sales_key")

@@ -12,6 +12,7 @@ lost executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -257,19 +258,33 @@ def _max_key(df: DataFrame, key: str) -> int:
     return int(value or 0)
 
 
-def _append_members(existing: DataFrame, candidates: DataFrame, natural: str,
-                    key: str) -> DataFrame:
+def _append_members(existing: DataFrame, candidates: DataFrame, natural: str, key: str,
+                    rows: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Candidate rows whose natural key is new, keyed above the existing maximum.
 
-    A null natural key counts as a value, so it is appended once. The new rows
-    are found once and stored, as numbering reads them several times.
+    ``rows`` turns staged candidates into dimension rows; it is given the new
+    ones only, so the known ones are not searched for repeats. A null natural
+    key counts as a value, so it is appended once. The new rows are found once
+    and stored, as numbering reads them several times.
     """
     known = existing.select(F.col(natural).alias("_known"))
-    new = pin(candidates.join(known, candidates[natural].eqNullSafe(known["_known"]), "left_anti"), f"new-{natural}")
+    new = candidates.join(known, candidates[natural].eqNullSafe(known["_known"]), "left_anti")
+    new = pin(rows(new) if rows else new, f"new-{natural}")
     start = _max_key(existing, key) + 1
     return with_dense_key(new, [natural], key, start=start, key_type="long")
 
 
+def _member_candidates(stg: dict[str, DataFrame]) -> list[tuple]:
+    """Per dimension of members: its name, natural id, key, candidates and what makes them its rows.
+
+    Category labels depend on all products, so those are labelled beforehand.
+    """
+    return [("dim_customer", "customer_id", "customer_key", stg["buyers"], D.customer_rows),
+            ("dim_seller", "seller_id", "seller_key", stg["sellers"], D.seller_rows),
+            ("dim_product", "product_id", "product_key",
+             D.product_rows(stg["products"], stg["category_translation"]), None)]
+
+
 def incremental_fact_load(spark: SparkSession, stg: dict[str, DataFrame],
                           warehouse_root: str) -> DataFrame:
     """Append fact rows for items not yet in the stored fact, and new dimension members.
@@ -289,16 +304,8 @@ def incremental_fact_load(spark: SparkSession, stg: dict[str, DataFrame],
         return spark.read.parquet(table_path(warehouse_root, name))
 
     dims = {n: stored(n) for n in WAREHOUSE_TABLES if n.startswith("dim_")}
-    candidates = {
-        "dim_customer": D.customer_rows(stg["buyers"]),
-        "dim_seller": D.seller_rows(stg["sellers"]),
-        "dim_product": D.product_rows(stg["products"], stg["category_translation"]),
-    }
-    naturals = {"dim_customer": ("customer_id", "customer_key"),
-                "dim_seller": ("seller_id", "seller_key"),
-                "dim_product": ("product_id", "product_key")}
-    for name, (natural, key) in naturals.items():
-        new = _append_members(dims[name], candidates[name], natural, key)
+    for name, natural, key, candidates, rows in _member_candidates(stg):
+        new = _append_members(dims[name], candidates, natural, key, rows)
         conform(new, name).write.mode("append").parquet(table_path(warehouse_root, name))
 
     # Statuses and payment types: a group is new when no stored label matches it.
@@ -370,11 +377,8 @@ def load_order_changes(spark: SparkSession, stg: dict[str, DataFrame], warehouse
     ensure_checkpoint_root(spark)
     old = read_warehouse(spark, warehouse_root)
     dims = {"dim_date": old["dim_date"]}
-    for name, natural, key, rows in (
-            ("dim_customer", "customer_id", "customer_key", D.customer_rows(stg["buyers"])),
-            ("dim_seller", "seller_id", "seller_key", D.seller_rows(stg["sellers"])),
-            ("dim_product", "product_id", "product_key", D.product_rows(stg["products"], stg["category_translation"]))):
-        new = _append_members(old[name], rows, natural, key)
+    for name, natural, key, candidates, rows in _member_candidates(stg):
+        new = _append_members(old[name], candidates, natural, key, rows)
         dims[name] = old[name].unionByName(conform(new, name)).checkpoint()
     status_labels, payment_labels = D.status_labels(stg["purchases"]), D.payment_type_labels(stg["order_payments"])
     statuses = _refreshed_labels(old["dim_order_status"], status_labels, "status", "status_key")

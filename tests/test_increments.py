@@ -63,6 +63,20 @@ def test_new_members_are_looked_for_once(spark, counted):
     assert calls.value == 3
 
 
+def test_known_members_are_not_searched_for_repeats(spark):
+    existing = spark.createDataFrame([(7, "a")], "seller_key int, seller_id string")
+    sellers = spark.createDataFrame([("a", "y"), ("a", "y"), ("b", "z"), ("b", "z")], "seller_id string, city string")
+    given = []
+
+    def rows(candidates):
+        given.extend(r.seller_id for r in candidates.collect())
+        return candidates.distinct()
+
+    new = refresh._append_members(existing, sellers, "seller_id", "seller_key", rows)
+    assert given == ["b", "b"]
+    assert [tuple(r) for r in new.select("seller_key", "seller_id", "city").collect()] == [(8, "b", "z")]
+
+
 def test_upsert_reads_its_batch_once(spark, scratch, counted):
     pass_on, calls = counted
     columns = "customer_key int, customer_id string, customer_unique_id string, zip_prefix string, city string, state string"

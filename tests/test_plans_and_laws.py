@@ -44,6 +44,19 @@ def test_orders_are_never_shuffled_by_status(spark, sf_medium):
     assert joins == []
 
 
+def test_items_are_shuffled_to_their_orders_without_ids(spark, sf_medium):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(jobs.reporting_warehouse(spark, sf_medium)["fact_sales"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joins = [line for line in plan.splitlines() if "SortMergeJoin [" in line]
+    first = {key: next(i for i, line in enumerate(joins) if f"SortMergeJoin [{key}" in line)
+             for key in ("order_id", "seller_id", "product_id")}
+    assert first["order_id"] < first["seller_id"] < first["product_id"]
+
+
 def test_missing_columns_take_their_defaults(spark):
     row = spark.createDataFrame([("delivered", 1)], "status string, status_key int")
     assert conform(row, "dim_order_status").first()["is_delivered"] == 0
