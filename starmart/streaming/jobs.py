@@ -33,6 +33,8 @@ from starmart.sources.store import TableStore
 
 ARRIVAL = "_arrival"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+                  "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str,
@@ -62,9 +64,17 @@ def with_arrival(stream: DataFrame) -> DataFrame:
 
 
 def keep_state_on_disk(spark: SparkSession) -> None:
-    """Let streams started from now on keep their state in RocksDB, unless another store is set."""
+    """Let streams started from now on keep their state in RocksDB.
+
+    A micro-batch saves the changes it made to the state, not the state's
+    files, and writes a key without first reading it to count the keys. A
+    session's own settings for either are kept.
+    """
     if not spark.conf.get(STATE_STORE, "").endswith("RocksDBStateStoreProvider"):
         spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    for name, value in STATE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:

@@ -124,3 +124,12 @@ def test_a_replayed_batch_writes_only_what_is_missing(spark, scratch):
     write(batch, 0)
     write(batch, 0)
     assert sorted(r["k"] for r in spark.read.parquet(sink).collect()) == [0, 1, 2]
+
+
+def test_streams_save_changes_of_their_state_unless_set_otherwise(spark):
+    session = spark.newSession()
+    changes, counted = S.STATE_SETTINGS
+    session.conf.set(counted, "true")
+    S.keep_state_on_disk(session)
+    assert session.conf.get(changes) == "true"
+    assert session.conf.get(counted) == "true"
