@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 from starmart.llm.pins import with_columns
 from starmart.llm.words import row_chunks
+from starmart.session import limit_batch_bytes
 
 UNKNOWN = "und"
 _BREAK = 32
@@ -91,6 +92,7 @@ def learn_profiles(texts: DataFrame, length: int = 400) -> DataFrame:
                     waiting, size = {}, 0
         yield from (summed(*item) for item in waiting.items())
 
+    limit_batch_bytes(texts.sparkSession)
     counted = (texts.where("lang is not null").select("text", "lang")
                .mapInArrow(count, "lang string, gram bigint, n bigint")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
@@ -136,5 +138,6 @@ def identify_languages(texts: DataFrame, profiles: DataFrame, length: int = 400)
                 [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 [*batch.schema.names, "lang_pred", "score"])
 
+    limit_batch_bytes(texts.sparkSession)
     texts = texts.drop("lang_pred", "score")
     return texts.mapInArrow(predict, with_columns(texts, lang_pred=StringType(), score=DoubleType()))

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from starmart.llm.components import connected_components
 from starmart.llm.pins import pin
 from starmart.llm.words import distinct, mix, text_chunks
+from starmart.session import limit_batch_bytes
 
 SUFFIX_PARTS = 512
 #: Random orders that pivots come from.
@@ -49,7 +50,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     for chunk in text_chunks(column):
         words = chunk.hashes()
         rolled = np.zeros(len(words), dtype=np.uint64)
-        for j in range(width):
+        for j in range(min(width, len(words))):
             rolled[:len(words) - j] += words[j:] * _PLACES[j]
         rolled = mix(rolled + np.uint64(width))
         for lo, hi in zip(chunk.bounds[:-1], chunk.bounds[1:], strict=True):
@@ -241,6 +242,7 @@ def similar_text_groups(documents: DataFrame, id_col: str = "doc_id", text_col:
     with nothing; rows with a null id are left out; a repeated id counts once
     per row. Other columns are ignored.
     """
+    limit_batch_bytes(documents.sparkSession)
     docs = documents.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text")).where(
         "doc is not null")
     table = shingle_frequencies(docs.select("text"), width, table_bits)

@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from starmart.llm.pins import with_columns
 from starmart.llm.words import mix, row_chunks
+from starmart.session import limit_batch_bytes
 
 _WORD = re.compile(" +[^ ]*")
 LONG_WORD = 48
@@ -181,6 +182,7 @@ def encode_texts(texts: DataFrame, model_path: str, dropout: float = 0.1, seed:
                 yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, "pieces"])
 
     texts.sparkSession.sparkContext.addFile(model_path)
+    limit_batch_bytes(texts.sparkSession)
     texts = texts.drop("pieces")
     return texts.mapInArrow(encode, with_columns(texts, pieces=ArrayType(IntegerType())))
 

@@ -6,10 +6,12 @@ All texts, addresses and numbers here are made up for the tests.
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from starmart.llm.pieces import decode_texts, encode_texts
 from starmart.llm.source_mix import mix_sources
 from starmart.llm.suffix_tree import learn_suffix_tree, score_texts
 from starmart.llm.toxicity import score_toxicity, train_toxicity
+from starmart.session import BATCH_BYTES
 
 DOCS = "doc_id bigint, text string, lang string, source string, n bigint, i int, token string, line string"
 ODD = [None, "", "   ", "\n\t", "x", "é 漢字 🙂", "a" * 3000, "word " * 4000]
@@ -42,6 +45,32 @@ def _shingles(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
+def _largest_batch(spark) -> int:
+    """Bytes of the largest batch in which 300 texts of 100,000 letters each reach Python."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("a"), F.lit(100_000)).alias("text"))
+    return max(row.size for row in texts.mapInArrow(sizes, "size bigint").collect())
+
+
+@pytest.mark.parametrize("operator", [
+    learn_profiles, similar_text_groups, lambda docs: identify_languages(docs, docs.selectExpr("lang", "n gram", "i rank")),
+    lambda docs: encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))])
+def test_long_texts_reach_python_in_small_batches(spark, operator):
+    spark.conf.unset(BATCH_BYTES)
+    operator(_docs(spark, ["some words"]))
+    assert _largest_batch(spark) < 5_000_000
+
+
+def test_own_batch_size_is_kept(spark):
+    spark.conf.set(BATCH_BYTES, "1m")
+    learn_profiles(_docs(spark, ["some words"]))
+    assert spark.conf.get(BATCH_BYTES) == "1m"
+    spark.conf.unset(BATCH_BYTES)
+
+
 @pytest.mark.parametrize("joined_texts", [50, 2])
 def test_similar_texts_match_brute_force(spark, monkeypatch, joined_texts):
     monkeypatch.setattr(ngram_join, "JOINED_TEXTS", joined_texts)
