@@ -12,7 +12,7 @@ Beside it stands a unigram model over whole words, as a base to compare with.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -120,34 +120,72 @@ def _counted(parts: list[np.ndarray]) -> pa.RecordBatch:
 
 @dataclass
 class SuffixTree:
-    """State 0 is a dead end, 1 the root; deeper contexts have higher numbers.
-
-    ``column`` gives each sign its column in both tables; signs never seen
-    share one, as they are equally likely everywhere. ``rare`` has the
-    contexts that are not in the tables; ``longer`` has its last state where
-    one of them begins.
+    """State 0 is a dead end, 1 the root; then come the contexts with longer ones, then all others.
+
+    ``column`` gives each sign its column; signs never seen share one, as they
+    are equally likely everywhere. ``longer`` leads from a state and the sign
+    before its context to the next state, and has rows only for states that
+    lead somewhere. Only next signs seen after a context have a log probability
+    of their own (``values``): ``seen`` marks their columns, 64 to a number, and
+    ``first`` is the place of the first one marked there. Others take that of
+    the state one sign shorter (``up``), lowered by ``step``. ``rare`` has the
+    contexts that are not in the tables; ``longer`` has the number of states
+    where one of them begins.
     """
 
     depth: int
     weight: float
     column: np.ndarray
     longer: np.ndarray
-    logs: np.ndarray
+    seen: np.ndarray
+    first: np.ndarray
+    values: np.ndarray
+    up: np.ndarray
+    step: np.ndarray
     rare: DataFrame | None = None
 
+    @property
+    def logs(self) -> np.ndarray:
+        """Log probability of every column after every state, as one full table."""
+        states, columns = np.indices((len(self.up), self.longer.shape[1]))
+        return self._log10(states.ravel(), columns.ravel()).reshape(states.shape)
+
+    def _log10(self, state: np.ndarray, column: np.ndarray) -> np.ndarray:
+        """Log probability of each column after the state beside it."""
+        cell = state * self.seen.shape[1] + (column >> 6)
+        mark = np.left_shift(np.uint64(1), (column & 63).astype(np.uint64))
+        seen = self.seen.ravel()[cell]
+        own = (seen & mark) != 0
+        place = self.first.ravel()[cell] + np.bitwise_count(seen & (mark - np.uint64(1)))
+        logs = self.values[np.where(own, place, 0)].astype(np.float64)
+        other = np.flatnonzero(~own)
+        if len(other):
+            state = state[other]
+            logs[other] = self.step[state] + self._log10(self.up[state], column[other])
+        return logs
+
+    def _walk(self, older: Iterable[np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The longest context in the tables for each of ``n`` signs, and where a rare one is longer.
+
+        ``older`` has the columns of the signs before them, latest first.
+        """
+        best = here = np.ones(n, dtype=np.int32)
+        rare = np.zeros(n, dtype=bool)
+        for before in older:
+            here = self.longer[np.where(here < len(self.longer), here, 0), before]
+            begins = here == len(self.up)
+            rare |= begins
+            best = np.where((here > 0) & ~begins, here, best)
+        return best, rare
+
     def log10_probabilities(self, signs: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         """Log probability of each text that ``text_signs`` gave, and its signs that rare contexts score.
 
         Those are left out of the sum and listed by their codes.
         """
-        here = np.ones(len(signs) - self.depth, dtype=np.int32)
-        best, rare = here, np.zeros(len(here), dtype=bool)
         columns = self.column[signs]
-        for before in _older(columns, ends, self.depth, self.column[END]):
-            here = self.longer[here, before]
-            rare |= here == len(self.logs)
-            best = np.maximum(best, np.where(here < len(self.logs), here, 0))
-        logs = self.logs[best, columns[self.depth:]].astype(np.float64)
+        best, rare = self._walk(_older(columns, ends, self.depth, self.column[END]), len(signs) - self.depth)
+        logs = self._log10(best, columns[self.depth:])
         at = np.flatnonzero(rare)
         code = signs[self.depth:][at].astype(np.int64)
         if len(at):
@@ -160,11 +198,8 @@ class SuffixTree:
 
     def log10_of(self, code: np.ndarray) -> np.ndarray:
         """Log probability of each code's next sign after the longest of its contexts in the tables."""
-        best = here = np.ones(len(code), dtype=np.int32)
-        for back in range(1, self.depth + 1):
-            here = self.longer[here, self.column[code >> (8 * back) & 255]]
-            best = np.maximum(best, np.where(here < len(self.logs), here, 0))
-        return self.logs[best, self.column[code & 255]].astype(np.float64)
+        older = (self.column[code >> (8 * back) & 255] for back in range(1, self.depth + 1))
+        return self._log10(self._walk(older, len(code))[0], self.column[code & 255])
 
 
 @dataclass
@@ -207,7 +242,7 @@ def _long_contexts(texts: DataFrame, depth: int, last: _Level, min_count: int, m
     """Contexts kept of more than ``SHORT`` signs.
 
     One row each: length ``d``, ``context``, occurrences of it (``total``) and
-    of the context one sign shorter (``above``), next signs and their chances.
+    of the context one sign shorter (``above``), next signs and their log probabilities.
     """
     shared = texts.sparkSession.sparkContext.broadcast((last.codes, last.chances))
 
@@ -237,18 +272,18 @@ def _long_contexts(texts: DataFrame, depth: int, last: _Level, min_count: int, m
                 [pa.array(np.full(len(contexts), d, np.int32)), pa.array(contexts),
                  pa.array(level.totals[keep].astype(np.int64)), pa.array(above.astype(np.int64)),
                  pa.ListArray.from_arrays(cuts, pa.array(_signs(level.codes[inside], 1).astype(np.int16))),
-                 pa.ListArray.from_arrays(cuts, pa.array(level.chances[inside]))],
-                ["d", "context", "total", "above", "next", "chances"])
+                 pa.ListArray.from_arrays(cuts, pa.array(np.log10(level.chances[inside]).astype(np.float32)))],
+                ["d", "context", "total", "above", "next", "logs"])
             for first in range(0, out.num_rows, 10_000):
                 yield out.slice(first, 10_000)
 
     # Contexts that end in the same signs meet in one task, with all they need but the short ones.
     return count_contexts(texts, depth, SHORT + 1).mapInArrow(
-        learn, "d int, context bigint, total bigint, above bigint, next array<smallint>, chances array<double>")
+        learn, "d int, context bigint, total bigint, above bigint, next array<smallint>, logs array<float>")
 
 
 def learn_suffix_tree(texts: DataFrame, depth: int = 6, min_count: int = 30, min_gain: float = 10.0,
-                      weight: float = 10.0, shared: int = 100_000) -> SuffixTree:
+                      weight: float = 10.0, shared: int = 1_000_000) -> SuffixTree:
     """Learn the tree from all ``texts`` (one text column).
 
     A context is kept if it occurs at least ``min_count`` times, so the tree
@@ -266,14 +301,14 @@ def learn_suffix_tree(texts: DataFrame, depth: int = 6, min_count: int = 30, min
     column = np.full(256, len(met), dtype=np.uint8 if len(met) < 256 else np.int16)
     column[met] = np.arange(len(met))
     if not len(codes):
-        return SuffixTree(depth, weight, column, np.zeros((2, len(met) + 1), np.int32),
-                          np.full((2, len(met) + 1), np.log10(1 / 256), np.float32))
+        none = np.zeros(0, dtype=np.int64)
+        return _tree(depth, weight, column, [(np.zeros(1, np.int64), np.zeros(1), np.zeros(1, np.int64), none, none)])
 
     parts, last = [], None
     for d in range(min(SHORT, depth) + 1):
         last = _level(codes, counts, d, last and (last.codes, last.chances), weight)
-        parts.append((last.contexts, last.totals, last.sizes(), _signs(last.codes, 1), last.chances))
-    rare, begins = None, []
+        parts.append((last.contexts, last.totals, last.sizes(), _signs(last.codes, 1), np.log10(last.chances)))
+    rare, begins = None, None
     if depth > SHORT:
         kept = pin(_long_contexts(texts, depth, last, min_count, min_gain, weight), "kept")
         sizes = kept.groupBy("total").agg(F.count("*").alias("n")).orderBy(F.desc("total")).toArrow()
@@ -285,33 +320,67 @@ def learn_suffix_tree(texts: DataFrame, depth: int = 6, min_count: int = 30, min
             parts.append((rows.column("context").to_numpy(), rows.column("total").to_numpy(),
                           pc.list_value_length(rows.column("next")).to_numpy(),
                           pc.list_flatten(rows.column("next")).to_numpy(),
-                          pc.list_flatten(rows.column("chances")).to_numpy()))
+                          pc.list_flatten(rows.column("logs")).to_numpy()))
         if (upto > shared).any():
             rare = kept.where(F.col("total") < least)
             first = rare.where((F.col("d") == SHORT + 1) | (F.col("above") >= least)).select("d", "context").toArrow()
-            begins = [first.column(c).to_numpy() for c in ("d", "context")]
+            begins = first.column("d").to_numpy(), first.column("context").to_numpy()
+
+    return _tree(depth, weight, column, parts, begins, rare)
+
 
+def _tree(depth: int, weight: float, column: np.ndarray, parts: list[tuple[np.ndarray, ...]],
+          begins: tuple[np.ndarray, np.ndarray] | None = None, rare: DataFrame | None = None) -> SuffixTree:
+    """The tree's tables from its contexts of each length.
+
+    ``parts`` has, by length, the sorted contexts, their occurrences, how many
+    next signs each has, those signs and their log probabilities; ``begins``
+    the lengths and contexts at which ``rare`` ones begin.
+    """
+    width = int(column.max()) + 1
     states = 1 + sum(len(part[0]) for part in parts)
-    longer = np.zeros((states + 1, len(met) + 1), dtype=np.int32)
-    logs = np.zeros((states, len(met) + 1), dtype=np.float32)
-    logs[0] = np.log10(1 / 256)
+    up, step = np.zeros(states, dtype=np.int32), np.zeros(states, dtype=np.float32)
+    # The dead end has all signs, so that a search for a sign ends there at the latest.
+    owners, columns, values = [np.zeros(width, np.int64)], [np.arange(width)], [np.full(width, np.log10(1 / 256))]
+    links = []
     start, above = 1, 0
-    for d, (contexts, totals, sizes, following, chances) in enumerate(parts):
+    for d, (contexts, totals, sizes, following, logs) in enumerate(parts):
         own = np.arange(start, start + len(contexts))
-
-        def shorter(children: np.ndarray, d: int = d, above: int = above) -> np.ndarray:
-            return above + np.searchsorted(parts[d - 1][0], _signs(children, d - 1))
-
-        up = shorter(contexts) if d else np.zeros(1, dtype=np.int64)
-        logs[own] = logs[up] + np.log10(weight / (totals + weight))[:, None]
-        logs[np.repeat(own, sizes), column[following]] = np.log10(chances)
+        step[own] = np.log10(weight / (totals + weight))
+        owners.append(np.repeat(own, sizes))
+        columns.append(column[following].astype(np.int64))
+        values.append(logs)
         if d:
-            longer[up, column[contexts >> 8 * (d - 1)]] = own
-            if rare is not None:
+            children, to = contexts, own
+            if begins is not None:
                 new = begins[1][begins[0] == d]
-                longer[shorter(new), column[new >> 8 * (d - 1)]] = states
+                children, to = np.concatenate([contexts, new]), np.append(own, np.full(len(new), states))
+            shorter = above + np.searchsorted(parts[d - 1][0], _signs(children, d - 1))
+            up[own] = shorter[:len(own)]
+            links.append((shorter, column[children >> 8 * (d - 1)], to))
         start, above = start + len(contexts), start
-    return SuffixTree(depth, weight, column, longer, logs, rare)
+
+    words = (width + 63) // 64
+    owner, place = np.concatenate(owners), np.concatenate(columns)
+    cell = owner * words + (place >> 6)
+    heads = np.flatnonzero(np.diff(cell, prepend=-1))
+    seen, first = np.zeros(states * words, dtype=np.uint64), np.zeros(states * words, dtype=np.int32)
+    seen[cell[heads]] = np.bitwise_or.reduceat(np.left_shift(np.uint64(1), (place & 63).astype(np.uint64)), heads)
+    first[cell[heads]] = heads
+
+    # States that lead to others come first, as only they have a row in ``longer``.
+    leads = np.zeros(states, dtype=bool)
+    leads[:2] = True
+    for shorter, _, _ in links:
+        leads[shorter] = True
+    order = np.argsort(~leads, kind="stable")
+    number = np.full(states + 1, states, dtype=np.int32)
+    number[order] = np.arange(states)
+    longer = np.zeros((int(leads.sum()), width), dtype=np.int32)
+    for shorter, before, to in links:
+        longer[number[shorter], before] = number[to]
+    return SuffixTree(depth, weight, column, longer, seen.reshape(-1, words)[order], first.reshape(-1, words)[order],
+                      np.concatenate(values).astype(np.float32), number[up[order]], step[order], rare)
 
 
 def _rare_scores(scored: DataFrame, rare: DataFrame, shared: Broadcast) -> DataFrame:
@@ -329,9 +398,9 @@ def _rare_scores(scored: DataFrame, rare: DataFrame, shared: Broadcast) -> DataF
               .withColumn("context", F.expr("shiftright(code, 8) & (shiftleft(1L, 8 * d) - 1)")))
     place = F.array_position("next", F.expr("cast(code & 255 as smallint)")).cast("int")
     met = levels.join(rare, ["d", "context"]).select(
-        "code", "base", F.struct("d", "total", F.get("chances", place - 1).alias("chance")).alias("step"))
+        "code", "base", F.struct("d", "total", F.get("logs", place - 1).cast("double").alias("log")).alias("step"))
     score = F.aggregate(F.array_sort(F.collect_list("step")), F.min("base"), lambda score, step: F.coalesce(
-        F.log10(step.chance), score + F.log10(weight / (step.total + weight))))
+        step.log, score + F.log10(weight / (step.total + weight))))
     # From a file, whose size tells Spark whether to send the scores to every task.
     scores = pin(met.groupBy("code").agg(score.alias("score")), "rare")
     return signs.join(scores, "code").groupBy("row").agg(F.sum("score").alias("rare_score"))

@@ -11,6 +11,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -269,6 +270,17 @@ def test_contexts_stay_as_the_corpus_grows_and_score_alike_when_joined(spark):
     assert two == pytest.approx(one, rel=1e-5)
 
 
+def test_tables_of_many_contexts_hold_only_the_signs_seen_after_them(spark):
+    rnd = random.Random(7)
+    words = ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=7)) for _ in range(300)]
+    docs = _docs(spark, [_sentence(rnd, words, 400) for _ in range(100)])
+    tree = learn_suffix_tree(docs.select("text"))
+    states, columns = tree.logs.shape
+    assert tree.rare is None and states > 1000
+    sent = sum(part.nbytes for part in vars(tree).values() if isinstance(part, np.ndarray))
+    assert sent < 4 * states * columns  # a full table of log probabilities
+
+
 def test_languages_of_unseen_texts(spark):
     rnd = random.Random(5)
     words = {"aa": ["tara", "rata", "atar", "tarra"], "bb": ["lomo", "molo", "omlo", "lommo"]}
